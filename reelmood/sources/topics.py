@@ -21,16 +21,21 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)
 
 
-def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a topic landing; each new file is new records.
+def stream_topic(
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streaming read of a topic landing folder; each new file is new records.
 
-    ``max_files_per_trigger`` bounds a micro-batch so a large backlog is
-    consumed in steps instead of one giant first batch.
+    ``file_glob`` keeps only matching file names (a landing that shares its
+    folder with other tables). ``max_files_per_trigger`` bounds a micro-batch
+    so a large backlog is consumed in steps instead of one giant first batch.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def kafka_topic(
