@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.functions import jsondoc as J
 from reelmood.operators import aggregates as A
 from reelmood.operators import movies as M
 from reelmood.functions.measures import release_month, release_year
@@ -149,3 +150,25 @@ def movie_release_periods(spark: SparkSession, tables: str) -> DataFrame:
         release_year("release_date").alias("year"),
         release_month("release_date").alias("month"),
     )
+
+
+def infer_schema(messages: DataFrame) -> DataFrame:
+    """Parse a batch of JSON documents with one schema inferred from the whole batch.
+
+    The schema is merged across all records by ``schema_of_variant_agg``, a
+    distributed aggregate whose only output is the schema string; records are
+    then decoded with it. Records that are not one JSON object give nulls.
+    """
+    docs = M.distinct_records(messages.select("msg_offset", "msg_value")).select(
+        "msg_offset", J.parse_object("msg_value").alias("doc")
+    )
+    schema = docs.agg(F.schema_of_variant_agg("doc")).first()[0]
+    if not schema or not schema.startswith("OBJECT<"):
+        return docs.select("msg_offset")
+    ddl = schema.replace("OBJECT<", "STRUCT<").replace(": VOID", ": STRING")
+    return docs.select("msg_offset", F.try_variant_get("doc", "$", ddl).alias("r")).select("msg_offset", "r.*")
+
+
+def infer_scored_schema(spark: SparkSession, tables: str) -> DataFrame:
+    """Scored documents decoded with a schema inferred from the batch, for the archive."""
+    return infer_schema(scored_topic(spark, tables))

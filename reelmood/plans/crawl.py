@@ -186,3 +186,24 @@ def catalog_movies_missing_from_topic(spark: SparkSession, tables: str) -> DataF
     from reelmood.plans.topics import raw_topic
 
     return missing_from_topic(_catalog(spark, tables), _reviews(spark, tables), raw_topic(spark, tables))
+
+
+# DuckDB statement of ``rejected_api_responses``, used as a cross-check. A body is
+# usable when it is valid JSON whose top level is an object with a ``results`` array.
+REJECTED_API_RESPONSES_SQL = """
+WITH r AS (
+  SELECT 'catalog' AS source, response_id, http_status, body FROM catalog_pages
+  UNION ALL
+  SELECT 'review' AS source, request_id AS response_id, http_status, body FROM review_pages
+), judged AS (
+  SELECT source, response_id, http_status,
+         CASE WHEN http_status IS NULL THEN 'no_answer'
+              WHEN http_status <> 200 THEN 'http_error'
+              WHEN body IS NULL OR NOT json_valid(body) THEN 'bad_body'
+              WHEN json_type(body) <> 'OBJECT' THEN 'bad_body'
+              WHEN coalesce(json_type(body, '$.results'), '') <> 'ARRAY' THEN 'bad_body'
+         END AS reason
+  FROM r
+)
+SELECT source, response_id, http_status, reason FROM judged WHERE reason IS NOT NULL
+"""

@@ -26,3 +26,29 @@ def convert_array_dump_to_ndjson(spark: SparkSession, tables: str) -> DataFrame:
 def publish_dump_slice(spark: SparkSession, tables: str) -> DataFrame:
     """The first hundred repaired documents of each array dump file."""
     return D.first_lines(D.repair_array_dump(_lines(spark, tables)), 100)
+
+
+# DuckDB statements of the array-dump repairs over ``dump_lines``, used as cross-checks.
+CONVERT_ARRAY_DUMP_TO_NDJSON_SQL = r"""
+SELECT file_path, line_no, line
+FROM (
+  SELECT file_path, line_no, regexp_replace(regexp_replace(line, '\s+$', ''), '\s*,$', '') AS line
+  FROM dump_lines
+  WHERE file_path LIKE '%.json'
+) AS fixed
+WHERE line NOT IN ('', '[', ']')
+"""
+
+PUBLISH_DUMP_SLICE_SQL = r"""
+SELECT file_path, line_no, CAST(rank AS INTEGER) AS rank, line
+FROM (
+  SELECT file_path, line_no, line, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS rank
+  FROM (
+    SELECT file_path, line_no, regexp_replace(regexp_replace(line, '\s+$', ''), '\s*,$', '') AS line
+    FROM dump_lines
+    WHERE file_path LIKE '%.json'
+  ) AS fixed
+  WHERE line NOT IN ('', '[', ']')
+) AS ranked
+WHERE rank <= 100
+"""

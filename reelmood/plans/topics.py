@@ -97,3 +97,11 @@ def first_copies(messages: DataFrame) -> DataFrame:
     )
     agg = keyed.groupBy("digest").agg(F.min("rec").alias("first"), F.count(F.lit(1)).alias("n_copies"))
     return agg.select(F.col("first.msg_offset").alias("msg_offset"), F.col("first.msg_value").alias("msg_value"), "n_copies")
+
+
+# DuckDB statement of ``nonblank_messages`` over the raw topic table, used as a cross-check.
+NONBLANK_MESSAGES_SQL = """
+SELECT msg_offset, msg_value
+FROM movie_messages
+WHERE msg_value IS NOT NULL AND trim(msg_value, ' ' || chr(13) || chr(10)) <> ''
+"""
