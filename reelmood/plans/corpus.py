@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators import model as ML
 from reelmood.operators import text as TX
-from reelmood.session import shared_dir
+from reelmood.session import code_fingerprint, shared_dir
 from reelmood.sources import corpus as C
 from reelmood.sources.tables import read_table
 
@@ -107,7 +107,7 @@ def model_path(spark: SparkSession, tables: str) -> str:
     """Where the model trained from this corpus is kept, below the shared folder."""
     corpus = _corpus(spark, tables)
     key = hashlib.sha256("\n".join(sorted(corpus.inputFiles())).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/reelmood/models/{key}"
+    return f"{shared_dir(spark)}/reelmood/models/{code_fingerprint()}/{key}"
 
 
 def trained_model(spark: SparkSession, tables: str) -> DataFrame:

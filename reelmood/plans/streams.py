@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.operators import aggregates as A
-from reelmood.session import shared_dir
+from reelmood.session import code_fingerprint, shared_dir
 from reelmood.sources.tables import read_table
 from reelmood.sources.topics import stream_topic
 from reelmood.streaming import jobs as JB
@@ -24,7 +24,7 @@ from reelmood.streaming import sinks
 
 def job_dir(spark: SparkSession, job: str, tables: str) -> str:
     key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/reelmood/streams/{job}/{key}"
+    return f"{shared_dir(spark)}/reelmood/streams/{code_fingerprint()}/{job}/{key}"
 
 
 def _scored_stream(spark: SparkSession, tables: str) -> DataFrame:

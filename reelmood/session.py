@@ -39,3 +39,21 @@ def local_session(app: str = "reelmood", cores: str = "*", shuffle_partitions: i
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+
+
+def code_fingerprint() -> str:
+    """Short digest of this library's source, to key derived state to the code that made it.
+
+    Jobs that keep results between runs (saved models, drained streams) put
+    this in their folder names, so a changed library never reuses results
+    computed by an older version.
+    """
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent
+    h = hashlib.sha256()
+    for p in sorted(root.rglob("*.py")):
+        h.update(str(p.relative_to(root)).encode())
+        h.update(p.read_bytes())
+    return h.hexdigest()[:12]
