@@ -108,16 +108,17 @@ def start_archive(messages: DataFrame, out: str, counts_out: str, checkpoint: st
     run_id = run_id_for(checkpoint)
 
     def write(df: DataFrame, batch_id: int) -> None:
+        if df.isEmpty():
+            return
         obs = Observation(f"archive_{batch_id}")
         rows = df.select("msg_offset", "msg_ts", "msg_value").dropDuplicates(["msg_offset"]).observe(
             obs, F.count(F.lit(1)).alias("n_rows")
         )
-        if sinks.write_batch(rows, out, batch_id):
-            n = obs.get["n_rows"]
-            stats = df.sparkSession.createDataFrame(
-                [(run_id, batch_id, n)], "run_id string, batch_id_ bigint, n_rows bigint"
-            ).select("run_id", F.col("batch_id_").alias("batch"), F.current_timestamp().alias("ts"), "n_rows")
-            sinks.write_batch(stats, counts_out, batch_id, skip_empty=False)
+        sinks.write_batch(rows, out, batch_id, skip_empty=False)
+        stats = df.sparkSession.createDataFrame(
+            [(run_id, batch_id, obs.get["n_rows"])], "run_id string, batch bigint, n_rows bigint"
+        ).select("run_id", "batch", F.current_timestamp().alias("ts"), "n_rows")
+        sinks.write_batch(stats, counts_out, batch_id, skip_empty=False)
 
     w = messages.writeStream.foreachBatch(write)
     return _start(w, checkpoint, kw.get("available_now", True), kw.get("every", "2 seconds"))
