@@ -19,7 +19,7 @@ Rules (the same for every job that reads documents):
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a message before it is judged.
@@ -51,19 +51,36 @@ def is_blank(value: Column | str) -> Column:
     return F.coalesce(trimmed(value) == F.lit(""), F.lit(True))
 
 
-def _wrapped(value: Column | str) -> Column:
+def parse_wrapped(value: Column | str) -> Column:
+    """The trimmed value parsed as ``[value, end-marker]``; null when that is not valid JSON."""
     return F.try_parse_json(F.concat(F.lit("["), trimmed(value), F.lit("," + _END_MARKER_JSON + "]")))
 
 
-def parse_object(value: Column | str) -> Column:
-    """VARIANT of the document when the trimmed value is one JSON object, else null."""
-    w = _wrapped(value)
-    whole = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER)) & F.variant_get(
-        w, "$[2]", "variant"
-    ).isNull()
-    doc = F.variant_get(w, "$[0]", "variant")
+def unwrap_object(w: Column) -> Column:
+    """The document inside a ``parse_wrapped`` value when it is one whole JSON object, else null."""
+    whole = (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARKER)) & F.variant_get(w, "$[2]", "variant").isNull()
     is_object = F.try_variant_get(w, "$[0]", "struct<id:variant>").isNotNull()
-    return F.when(whole & is_object, doc)
+    return F.when(whole & is_object, F.variant_get(w, "$[0]", "variant"))
+
+
+def parse_object(value: Column | str) -> Column:
+    """VARIANT of the document when the trimmed value is one JSON object, else null.
+
+    As a bare expression the parse may be repeated wherever the optimizer
+    inlines it; jobs use ``with_document`` to parse each row exactly once.
+    """
+    return unwrap_object(parse_wrapped(value))
+
+
+def with_document(df: DataFrame, value_col: str, name: str = "doc") -> DataFrame:
+    """Add the parsed document (or null) as column ``name``, parsing each row once.
+
+    The parse is the output of a one-element ``explode``: a generator is a
+    barrier the optimizer does not inline through, so every later check reads
+    the parsed binary value instead of parsing the text again.
+    """
+    tmp = df.select("*", F.explode(F.array(parse_wrapped(value_col))).alias("_wrapped"))
+    return tmp.select(*[F.col(c) for c in df.columns], unwrap_object(F.col("_wrapped")).alias(name))
 
 
 def vtype(v: Column, path: str = "$") -> Column:

@@ -15,23 +15,13 @@ from reelmood.functions import jsondoc as J
 def with_documents(messages: DataFrame, scored: bool = True, value_col: str = "msg_value") -> DataFrame:
     """Add ``blank``, ``doc`` (VARIANT or null), ``valid`` and ``reason`` to each message.
 
-    The document is parsed exactly once per message: the parse sits below a
-    one-element ``explode`` so the optimizer cannot copy the parse into every
-    expression that reads the document.
+    The document is parsed exactly once per message (see ``jsondoc.with_document``).
     """
-    parsed = messages.select(
-        "*",
-        F.explode(F.array(F.struct(J.is_blank(value_col).alias("blank"), J.parse_object(value_col).alias("doc")))).alias(
-            "_p"
-        ),
+    parsed = J.with_document(messages, value_col).withColumn("blank", J.is_blank(value_col))
+    valid = J.is_valid_movie(F.col("doc"), scored)
+    return parsed.select(*messages.columns, "blank", "doc", valid.alias("valid")).withColumn(
+        "reason", J.rejection_reason(F.col("doc"), F.col("valid"))
     )
-    valid = J.is_valid_movie(F.col("_p.doc"), scored)
-    return parsed.select(
-        *[c for c in messages.columns],
-        F.col("_p.blank").alias("blank"),
-        F.col("_p.doc").alias("doc"),
-        valid.alias("valid"),
-    ).withColumn("reason", J.rejection_reason(F.col("doc"), F.col("valid")))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
@@ -40,8 +30,15 @@ def distinct_records(df: DataFrame) -> DataFrame:
     Call it after projecting the few columns a job needs, so the shuffle
     moves small rows instead of whole documents; the map side drops copies
     that land in the same partition before anything is shuffled.
+
+    On a batch, copies are whole-row duplicates (the topic promises that
+    rows sharing an offset are equal), so ``distinct`` does it with a
+    hash aggregate on the projected columns. On a stream, state is keyed by
+    the offset alone.
     """
-    return df.dropDuplicates(["msg_offset"])
+    if df.isStreaming:
+        return df.dropDuplicates(["msg_offset"])
+    return df.distinct()
 
 
 def valid_movies(messages: DataFrame, *fields, scored: bool = True, dedupe: bool = True) -> DataFrame:

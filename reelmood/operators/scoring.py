@@ -25,9 +25,7 @@ from reelmood.operators import text as TX
 
 def with_scorable(messages: DataFrame) -> DataFrame:
     """Non-blank messages with ``doc`` and ``reason`` (null when scorable)."""
-    parsed = messages.where(~J.is_blank("msg_value")).select(
-        "*", F.explode(F.array(J.parse_object("msg_value"))).alias("doc")
-    )
+    parsed = J.with_document(messages.where(~J.is_blank("msg_value")), "msg_value")
     reviews = J.as_array(F.col("doc"), "$.comments")
     ok = F.coalesce(F.forall(reviews, lambda r: J.is_string(r, "$.content")), F.lit(False))
     reason = F.when(F.col("doc").isNull(), F.lit("malformed")).when(~ok, F.lit("no_scorable_comments"))

@@ -159,8 +159,8 @@ def infer_schema(messages: DataFrame) -> DataFrame:
     distributed aggregate whose only output is the schema string; records are
     then decoded with it. Records that are not one JSON object give nulls.
     """
-    docs = M.distinct_records(messages.select("msg_offset", "msg_value")).select(
-        "msg_offset", J.parse_object("msg_value").alias("doc")
+    docs = J.with_document(M.distinct_records(messages.select("msg_offset", "msg_value")), "msg_value").select(
+        "msg_offset", "doc"
     )
     schema = docs.agg(F.schema_of_variant_agg("doc")).first()[0]
     if not schema or not schema.startswith("OBJECT<"):

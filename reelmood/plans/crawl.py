@@ -172,7 +172,7 @@ def missing_from_topic(catalog_pages: DataFrame, review_pages: DataFrame, raw_me
     reviewed = R.latest_review_pages(review_pages, with_results=False).where(F.col("n_results") > 0).select(
         "movie_id", F.col("n_results").cast("int").alias("n_reviews")
     )
-    topic_docs = raw_messages.select(F.explode(F.array(J.parse_object("msg_value"))).alias("doc"))
+    topic_docs = J.with_document(raw_messages.select("msg_value"), "msg_value")
     topic_ids = (
         topic_docs.where(J.is_whole_long(F.col("doc"), "$.id"))
         .select(F.variant_get("doc", "$.id", "bigint").alias("movie_id"))

@@ -58,11 +58,7 @@ def republished(messages: DataFrame) -> DataFrame:
     Distinct values are counted on SHA-256 digests of the untrimmed text, so
     the shuffle carries 32-byte digests instead of whole documents.
     """
-    parsed = messages.select(
-        "msg_ts",
-        "msg_value",
-        F.explode(F.array(J.parse_object("msg_value"))).alias("doc"),
-    )
+    parsed = J.with_document(messages.select("msg_ts", "msg_value"), "msg_value")
     ids = parsed.where(J.is_whole_long(F.col("doc"), "$.id")).select(
         F.variant_get("doc", "$.id", "bigint").alias("movie_id"),
         "msg_ts",

@@ -53,7 +53,7 @@ def first_lines(repaired: DataFrame, n: int = 100) -> DataFrame:
 def classify_ndjson(lines: DataFrame) -> DataFrame:
     """Non-blank NDJSON lines with ``accepted`` (one JSON object) and the movie id if whole."""
     kept = ndjson_lines(lines).where(~J.is_blank("line"))
-    parsed = kept.select("*", F.explode(F.array(J.parse_object("line"))).alias("doc"))
+    parsed = J.with_document(kept, "line")
     return parsed.select(
         *[c for c in kept.columns],
         F.col("doc").isNotNull().alias("accepted"),

@@ -20,7 +20,7 @@ FIRST_PAGE, LAST_PAGE = 1, 999
 
 def with_body(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed body or null), ``results`` (ARRAY<VARIANT> or null) and ``ok``."""
-    parsed = responses.select("*", F.explode(F.array(J.parse_object("body"))).alias("doc"))
+    parsed = J.with_document(responses, "body")
     results = J.as_array(F.col("doc"), "$.results")
     return parsed.select(
         "*",

@@ -233,10 +233,10 @@ def start_analyzed(messages: DataFrame, out: str, checkpoint: str, **kw) -> Stre
 
 def drain_counts(messages: DataFrame) -> DataFrame:
     """One row of record counts by kind over the distinct records read."""
-    recs = messages.select(
+    recs = J.with_document(messages.select("msg_offset", "msg_value"), "msg_value").select(
         "msg_offset",
         J.is_blank("msg_value").alias("blank"),
-        J.parse_object("msg_value").isNotNull().alias("parsed"),
+        F.col("doc").isNotNull().alias("parsed"),
     ).dropDuplicates(["msg_offset"])
     return recs.agg(
         F.count(F.lit(1)).alias("n_records"),
