@@ -5,9 +5,17 @@ The model is a table ``term, df, idf, weight`` with one extra row whose
 when ``sum(value * weight) + intercept > 0``; a text without vocabulary
 terms gets the intercept alone.
 
-Training uses ``pyspark.ml.classification.LinearSVC`` (hinge loss, L2
-penalty) with ``regParam = 1 / (C * N)``, which matches a soft-margin SVM
-with penalty ``C`` over ``N`` training documents.
+Two trainers are provided:
+
+* ``train_svm`` minimises the squared-hinge soft-margin objective
+  ``1/2 |w|^2 + 1/2 b^2 + C * sum(max(0, 1 - y (w.x + b))^2)`` (the intercept
+  is a feature with constant value 1, so it is penalised like a weight).
+  Spark computes the loss and gradient in every iteration: documents stay
+  cached on the executors as sparse blocks, each task reduces its block with
+  NumPy, and the partial sums are combined by a tree reduction. Only the
+  model-sized weight vector lives on the driver, where L-BFGS updates it.
+* ``train_linear_svm`` uses ``pyspark.ml.classification.LinearSVC`` (hinge
+  loss) with ``regParam = 1 / (C * N)``.
 """
 
 from __future__ import annotations
@@ -99,6 +107,139 @@ def train_linear_svm(
     return terms.unionByName(intercept)
 
 
+def _sparse_rows(features: DataFrame, labelled: DataFrame, indexed: DataFrame) -> DataFrame:
+    """``y`` (+1/-1) and the document's sorted feature indices and values, one row per document."""
+    entries = features.join(indexed.select("term", "index"), "term").select("doc_id", F.struct("index", "x").alias("e"))
+    per_doc = entries.groupBy("doc_id").agg(F.array_sort(F.collect_list("e")).alias("es"))
+    return labelled.join(per_doc, "doc_id", "left").select(
+        F.when(F.col("label") == "positive", 1.0).otherwise(-1.0).alias("y"),
+        F.coalesce(F.col("es.index"), F.array().cast("array<int>")).alias("idx"),
+        F.coalesce(F.col("es.x"), F.array().cast("array<double>")).alias("val"),
+    )
+
+
+def _blocks(rows: DataFrame):
+    """Cache each partition's documents as one compressed sparse block of NumPy arrays.
+
+    This is the one place the library uses the RDD API: every optimizer step
+    runs a NumPy reduction over each cached block and combines the partial
+    sums with ``treeReduce``, the same scheme Spark's own ML optimizers use.
+    """
+    import numpy as np
+
+    def to_block(it):
+        ys, idx, val, ptr = [], [], [], [0]
+        for r in it:
+            ys.append(r["y"])
+            idx.extend(r["idx"])
+            val.extend(r["val"])
+            ptr.append(len(idx))
+        if ys:
+            yield (np.asarray(ys, dtype=np.float64), np.asarray(idx, dtype=np.int64), np.asarray(val, dtype=np.float64), np.diff(ptr))
+
+    n_docs = rows.count()
+    parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism * 4, n_docs // 20000 + 1))
+    return rows.coalesce(parts).rdd.mapPartitions(to_block).cache()
+
+
+def _loss_and_gradient(blocks, w, c: float):
+    """Squared-hinge loss and gradient at ``w`` (last entry: intercept), reduced across executors."""
+    import numpy as np
+
+    bw = blocks.context.broadcast(w)
+    n_features = len(w) - 1
+
+    def partial(block):
+        y, idx, val, lens = block
+        wv = bw.value
+        doc = np.repeat(np.arange(len(y)), lens)
+        margin = np.bincount(doc, weights=wv[idx] * val, minlength=len(y)) + wv[n_features]
+        a = np.maximum(0.0, 1.0 - y * margin)
+        coef = -2.0 * c * a * y
+        grad = np.bincount(idx, weights=np.repeat(coef, lens) * val, minlength=n_features + 1)
+        grad[n_features] += coef.sum()
+        return c * float(a @ a), grad
+
+    depth = 2 if blocks.getNumPartitions() > 16 else 1
+    loss, grad = blocks.map(partial).treeReduce(lambda p, q: (p[0] + q[0], p[1] + q[1]), depth=depth)
+    bw.unpersist()
+    return loss + 0.5 * float(w @ w), grad + w
+
+
+def _lbfgs(fg, x0, max_iter: int, tol: float, memory: int = 10):
+    """Limited-memory BFGS with a backtracking (Armijo) line search."""
+    import numpy as np
+
+    x = x0.copy()
+    f, g = fg(x)
+    hist = []
+    for _ in range(max_iter):
+        q = g.copy()
+        alphas = []
+        for s, y in reversed(hist):
+            rho = 1.0 / (y @ s)
+            a = rho * (s @ q)
+            q -= a * y
+            alphas.append((rho, a, s, y))
+        gamma = (hist[-1][0] @ hist[-1][1]) / (hist[-1][1] @ hist[-1][1]) if hist else 1.0 / max(1.0, np.linalg.norm(g))
+        r = gamma * q
+        for rho, a, s, y in reversed(alphas):
+            r += s * (a - rho * (y @ r))
+        d = -r
+        slope = g @ d
+        if slope >= 0:
+            d, slope, hist = -g, -(g @ g), []
+        t = 1.0
+        while True:
+            xn = x + t * d
+            fn, gn = fg(xn)
+            if fn <= f + 1e-4 * t * slope or t < 1e-10:
+                break
+            t *= 0.5
+        s, y = xn - x, gn - g
+        if y @ s > 1e-12:
+            hist.append((s, y))
+            hist = hist[-memory:]
+        converged = abs(f - fn) <= tol * max(1.0, abs(fn))
+        x, f, g = xn, fn, gn
+        if converged:
+            break
+    return x
+
+
+def train_svm(
+    features: DataFrame,
+    labelled: DataFrame,
+    vocabulary: DataFrame,
+    c: float = 1000.0,
+    max_iter: int = 200,
+    tol: float = 1e-9,
+) -> DataFrame:
+    """Fit the squared-hinge linear SVM and return the model table.
+
+    ``features``: ``doc_id, term, x``; ``labelled``: ``doc_id, label`` for every
+    training document, with or without terms; ``vocabulary``: ``term, df, idf``.
+    """
+    import numpy as np
+
+    spark = features.sparkSession
+    indexed = dense_index(vocabulary).cache()
+    size = indexed.count()
+    blocks = _blocks(_sparse_rows(features, labelled, indexed))
+    w = _lbfgs(lambda v: _loss_and_gradient(blocks, v, c), np.zeros(size + 1), max_iter, tol)
+    blocks.unpersist()
+    weights = spark.createDataFrame(
+        [(i, float(v)) for i, v in enumerate(w[:size])],
+        T.StructType([T.StructField("index", T.IntegerType()), T.StructField("weight", T.DoubleType())]),
+    )
+    terms = indexed.join(weights, "index").select("term", "df", "idf", "weight")
+    intercept = spark.createDataFrame([(None, None, None, float(w[size]))], "term string, df bigint, idf double, weight double")
+    out = terms.unionByName(intercept).cache()
+    out.count()
+    indexed.unpersist()
+    return out
+
+
 def intercept_of(model: DataFrame) -> float:
     row = model.where(F.col("term").isNull()).select("weight").first()
     return float(row[0]) if row and row[0] is not None else 0.0

@@ -25,7 +25,7 @@ EVAL_SPLIT = "train"
 MIN_DF = 3
 MAX_DF = 0.95
 SVM_C = 1000.0
-SVM_MAX_ITER = 200
+SVM_MAX_ITER = 100
 
 # Hand-set cue words for the fixed-weight scorer: +1 for the first list, -1 for the second.
 POSITIVE_CUES = ("good", "great", "brilliant", "wonderful", "superb")
@@ -95,7 +95,7 @@ def train_model(docs: DataFrame) -> DataFrame:
     train = docs.where(F.col("split") == TRAIN_SPLIT).cache()
     vocab = TX.fit_vocabulary(TX.term_counts(train), train.count(), MIN_DF, MAX_DF).cache()
     features = TX.tfidf(TX.term_counts(train), vocab)
-    model = ML.train_linear_svm(features, train.select("doc_id", "label"), vocab, SVM_C, SVM_MAX_ITER)
+    model = ML.train_svm(features, train.select("doc_id", "label"), vocab, SVM_C, SVM_MAX_ITER)
     return model
 
 
@@ -104,10 +104,14 @@ def model_params(n_train: int) -> dict:
 
 
 def model_path(spark: SparkSession, tables: str) -> str:
-    """Where the model trained from this corpus is kept, below the shared folder."""
+    """Where the model trained from this corpus is kept, below the shared folder.
+
+    The folder is keyed by the library version, the application and the
+    corpus files, so all jobs of one application share one trained model.
+    """
     corpus = _corpus(spark, tables)
     key = hashlib.sha256("\n".join(sorted(corpus.inputFiles())).encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/reelmood/models/{code_fingerprint()}/{key}"
+    return f"{shared_dir(spark)}/reelmood/models/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}"
 
 
 def trained_model(spark: SparkSession, tables: str) -> DataFrame:

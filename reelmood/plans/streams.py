@@ -2,9 +2,11 @@
 
 Each job streams its topic from the landing folder, keeps its checkpoint and
 outputs below the shared folder (``spark.checkpoint.dir``) in a place keyed
-by the job and the input folder, drains what is there (``availableNow``) and
-reads the result back. Running it again resumes from the checkpoint, so
-nothing is counted or written twice.
+by the library version, the application and the input folder, drains what
+is there (``availableNow``) and reads the result back. Running it again in
+the same application resumes from the checkpoint, so nothing is counted or
+written twice; a long-running deployment passes its own folders to
+``streaming.jobs``.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from reelmood.streaming import sinks
 
 def job_dir(spark: SparkSession, job: str, tables: str) -> str:
     key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/reelmood/streams/{code_fingerprint()}/{job}/{key}"
+    return f"{shared_dir(spark)}/reelmood/streams/{code_fingerprint()}/{spark.sparkContext.applicationId}/{job}/{key}"
 
 
 def _scored_stream(spark: SparkSession, tables: str) -> DataFrame:

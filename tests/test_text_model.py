@@ -116,12 +116,13 @@ def _made_up_reviews(n, seed):
     return rows
 
 
-def test_training_generalises_and_round_trips(spark, scratch):
+@pytest.mark.parametrize("trainer", [ML.train_svm, ML.train_linear_svm], ids=["squared_hinge", "linear_svc"])
+def test_training_generalises_and_round_trips(spark, scratch, trainer):
     rows = _made_up_reviews(240, 7)
     train = spark.createDataFrame([r for r in rows if r[0] % 5], "doc_id bigint, label string, text string")
     held = spark.createDataFrame([r for r in rows if r[0] % 5 == 0], "doc_id bigint, label string, text string")
     vocab = TX.fit_vocabulary(TX.term_counts(train), train.count())
-    model = ML.train_linear_svm(TX.tfidf(TX.term_counts(train), vocab), train.select("doc_id", "label"), vocab, 1000.0, 100)
+    model = trainer(TX.tfidf(TX.term_counts(train), vocab), train.select("doc_id", "label"), vocab, 1000.0, 100)
     model = model.cache()
     scored = ML.score_documents(held, TX.term_counts(held), model).withColumnRenamed("label", "predicted")
     recall = {r.label: r.recall for r in ML.recall_by_label(scored.join(held.select("doc_id", "label"), "doc_id")).collect()}
