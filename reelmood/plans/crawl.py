@@ -207,3 +207,27 @@ WITH r AS (
 )
 SELECT source, response_id, http_status, reason FROM judged WHERE reason IS NOT NULL
 """
+
+
+def ingest(
+    catalog_pages: DataFrame,
+    review_pages: DataFrame,
+    landing: str,
+    rejected: str,
+    snapshot: str | None = None,
+) -> DataFrame:
+    """Build movie documents, publish them unkeyed to a topic landing and report failures.
+
+    With ``snapshot`` the published documents also overwrite an NDJSON
+    snapshot. Returns the published documents (read back from a cached copy,
+    so the documents are built once for all outputs).
+    """
+    from reelmood.sources.topics import publish_to_landing
+
+    docs = movie_documents(catalog_pages, review_pages).cache()
+    ordered = docs.withColumn("_order", F.struct("release_year", "page", "position"))
+    publish_to_landing(ordered, landing, "document", "_order")
+    if snapshot:
+        docs.orderBy("release_year", "page", "position").select("document").write.mode("overwrite").text(snapshot)
+    rejected_responses(catalog_pages, review_pages).write.mode("append").parquet(rejected)
+    return docs

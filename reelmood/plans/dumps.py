@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmood.sources import dumps as D
 from reelmood.sources.tables import read_table
+from reelmood.sources.topics import publish_to_landing
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,3 +53,43 @@ FROM (
 ) AS ranked
 WHERE rank <= 100
 """
+
+
+def replay_ndjson_dump(lines: DataFrame, landing: str, rejected: str) -> None:
+    """Publish accepted NDJSON lines unchanged to a topic landing; write the others with a reason.
+
+    A line repeated in the files is published each time. Lines keep their
+    file order in the offsets they receive.
+    """
+    classified = D.classify_ndjson(lines).cache()
+    accepted = classified.where("accepted").select("file_path", "line_no", F.col("line").alias("document"))
+    publish_to_landing(accepted.withColumn("_order", F.struct("file_path", "line_no")), landing, "document", "_order")
+    bad = classified.where(~F.col("accepted")).select(
+        "line_id", "file_path", "line_no", F.lit("not_one_json_object").alias("reason"), "line"
+    )
+    bad.write.mode("append").parquet(rejected)
+    classified.unpersist()
+
+
+def write_ndjson_files(repaired: DataFrame, out: str) -> None:
+    """Write repaired lines as one NDJSON text file per input file, in line order.
+
+    Lines are hash-partitioned by file and sorted within each partition, and
+    the output is partitioned by a file key, so each input file becomes one
+    text file without any single task handling other files' lines.
+    """
+    keyed = repaired.withColumn("file", F.regexp_replace("file_path", r"\.json$", ".ndjson"))
+    (
+        keyed.repartition("file")
+        .sortWithinPartitions("file", "line_no")
+        .select("file", "line")
+        .write.mode("overwrite")
+        .partitionBy("file")
+        .text(out)
+    )
+
+
+def replay_dump_slice(lines: DataFrame, landing: str, n: int = 100) -> None:
+    """Publish the first ``n`` repaired lines of each array dump file to a topic landing."""
+    sliced = D.first_lines(D.repair_array_dump(lines), n)
+    publish_to_landing(sliced.withColumn("_order", F.struct("file_path", "line_no")), landing, "line", "_order")
