@@ -287,10 +287,10 @@ def recall_by_label(scored: DataFrame) -> DataFrame:
 
 
 def save_model(model: DataFrame, path: str, params: dict) -> None:
-    """Write the model table and a one-row parameter table next to it."""
+    """Write the model table and a one-row parameter table next to it (to a new folder)."""
     spark = model.sparkSession
-    model.write.mode("overwrite").parquet(f"{path}/weights")
-    spark.createDataFrame([params]).write.mode("overwrite").parquet(f"{path}/params")
+    model.write.parquet(f"{path}/weights")
+    spark.createDataFrame([params]).write.parquet(f"{path}/params")
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:

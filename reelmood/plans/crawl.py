@@ -7,6 +7,8 @@ the stored answers into movie documents and report on the crawl.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,9 +220,10 @@ def ingest(
 ) -> DataFrame:
     """Build movie documents, publish them unkeyed to a topic landing and report failures.
 
-    With ``snapshot`` the published documents also overwrite an NDJSON
-    snapshot. Returns the published documents (read back from a cached copy,
-    so the documents are built once for all outputs).
+    With ``snapshot`` the published documents are also written as a new NDJSON
+    snapshot version, ``<snapshot>/version=<ms>``, which replaces the older
+    versions for readers (``latest_snapshot_path``) without deleting them.
+    Returns the published documents (built once, cached, for all outputs).
     """
     from reelmood.sources.topics import publish_to_landing
 
@@ -228,6 +231,13 @@ def ingest(
     ordered = docs.withColumn("_order", F.struct("release_year", "page", "position"))
     publish_to_landing(ordered, landing, "document", "_order")
     if snapshot:
-        docs.orderBy("release_year", "page", "position").select("document").write.mode("overwrite").text(snapshot)
+        version = int(time.time() * 1000)
+        docs.orderBy("release_year", "page", "position").select("document").write.text(f"{snapshot}/version={version}")
     rejected_responses(catalog_pages, review_pages).write.mode("append").parquet(rejected)
     return docs
+
+
+def latest_snapshot_path(spark: SparkSession, snapshot: str) -> str:
+    """Folder of the newest NDJSON snapshot version written by ``ingest``."""
+    versions = spark.read.text(snapshot).select(F.max("version")).first()[0]
+    return f"{snapshot}/version={versions}"

@@ -72,7 +72,7 @@ def replay_ndjson_dump(lines: DataFrame, landing: str, rejected: str) -> None:
 
 
 def write_ndjson_files(repaired: DataFrame, out: str) -> None:
-    """Write repaired lines as one NDJSON text file per input file, in line order.
+    """Write repaired lines as one NDJSON text file per input file, in line order, to a new folder.
 
     Lines are hash-partitioned by file and sorted within each partition, and
     the output is partitioned by a file key, so each input file becomes one
@@ -83,8 +83,7 @@ def write_ndjson_files(repaired: DataFrame, out: str) -> None:
         keyed.repartition("file")
         .sortWithinPartitions("file", "line_no")
         .select("file", "line")
-        .write.mode("overwrite")
-        .partitionBy("file")
+        .write.partitionBy("file")
         .text(out)
     )
 

@@ -125,7 +125,7 @@ def stream_batch_counts(spark: SparkSession, tables: str) -> DataFrame:
     base = job_dir(spark, "batch_counts", tables)
     q = JB.start_batch_counts(_scored_stream(spark, tables), f"{base}/counts", f"{base}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/counts").drop(sinks.BATCH_COL).withColumnRenamed("batch", "batch_id")
+    return sinks.read_appended(spark, f"{base}/counts").drop(sinks.BATCH_COL).withColumnRenamed("batch", "batch_id")
 
 
 def drain_scored_backlog(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,8 +4,8 @@ Each ``start_*`` function takes a streaming DataFrame of topic messages
 (``msg_offset, msg_ts, msg_key, msg_value``), an output folder and a
 checkpoint folder, starts the query and returns the ``StreamingQuery``.
 Restarting with the same checkpoint resumes where the last run stopped;
-outputs are written per micro-batch id, so a replayed batch overwrites its
-own output instead of adding to it.
+outputs are written once per micro-batch id (see ``sinks``), so a replayed
+batch adds nothing.
 
 With ``available_now=True`` the query drains everything present at start
 and stops (the stop is decided on source offsets, so a backlog of only bad
@@ -108,7 +108,7 @@ def start_archive(messages: DataFrame, out: str, counts_out: str, checkpoint: st
     run_id = run_id_for(checkpoint)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
+        if sinks.is_committed(df.sparkSession, out, batch_id) or df.isEmpty():
             return
         obs = Observation(f"archive_{batch_id}")
         rows = df.select("msg_offset", "msg_ts", "msg_value").dropDuplicates(["msg_offset"]).observe(
@@ -126,7 +126,7 @@ def start_archive(messages: DataFrame, out: str, counts_out: str, checkpoint: st
 
 def read_archive(spark, out: str) -> DataFrame:
     """The archive with one row per record (copies re-delivered in later batches collapse)."""
-    return spark.read.parquet(out).drop(sinks.BATCH_COL).dropDuplicates(["msg_offset"])
+    return sinks.read_appended(spark, out).drop(sinks.BATCH_COL).dropDuplicates(["msg_offset"])
 
 
 def start_batch_counts(messages: DataFrame, out: str, checkpoint: str, **kw) -> StreamingQuery:

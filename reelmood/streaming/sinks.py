@@ -1,35 +1,61 @@
 """Idempotent micro-batch outputs for Structured Streaming jobs.
 
-Every writer here is a ``foreachBatch`` function that writes micro-batch
-``N`` to its own folder ``<out>/batch_id=N`` with overwrite. If a batch is
-retried after a failure (Spark replays it with the same id from the
-checkpoint), it rewrites the same folder, so no row is ever written twice.
-
-Readers rebuild the current table from those folders:
-
-* ``latest_snapshot`` reads only the newest batch (for complete snapshots);
+Every writer here is a ``foreachBatch`` function. Micro-batch ``N`` is
+written to a fresh folder ``<out>/batch_id=N/attempt=<id>``; when the write
+has finished, a marker ``<out>/_commits/batch_id=N/attempt=<id>`` records it.
+If Spark replays batch ``N`` after a failure (it does so with the same id,
+from the checkpoint), the writer sees the marker and writes nothing; an
+attempt that died half-way has no marker and is never read. Nothing is ever
+deleted or overwritten.
+
+Readers rebuild the current table from the committed attempts:
+
+* ``read_appended`` reads every batch (append-only archives);
+* ``latest_snapshot`` reads only the newest batch (complete snapshots);
 * ``merged_latest`` keeps, per key, the row of the newest batch that touched
-  the key (a merge-on-read table for update-mode streams);
-* ``read_appended`` reads every batch (for append-only archives).
+  the key (a merge-on-read table for update-mode streams).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
+ATTEMPT_COL = "attempt"
+COMMITS = "_commits"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
 
 
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out.rstrip('/')}/{BATCH_COL}={batch_id}"
+def is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
+    return _exists(spark, f"{out.rstrip('/')}/{COMMITS}/{BATCH_COL}={batch_id}")
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", skip_empty: bool = True) -> bool:
-    """Overwrite this batch's folder with ``df``; empty batches write nothing. Returns whether it wrote."""
+    """Write this batch once; a replayed or empty batch writes nothing. Returns whether it wrote."""
+    spark = df.sparkSession
+    out = out.rstrip("/")
+    if is_committed(spark, out, batch_id):
+        return False
     if skip_empty and df.isEmpty():
         return False
-    df.write.mode("overwrite").format(fmt).save(batch_folder(out, batch_id))
+    attempt = "a" + uuid.uuid4().hex
+    df.write.format(fmt).save(f"{out}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
+    spark.createDataFrame([(attempt,)], "committed string").write.parquet(
+        f"{out}/{COMMITS}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}"
+    )
     return True
 
 
@@ -39,14 +65,14 @@ def snapshot_writer(out: str, order_by: list | None = None, limit: int | None =
     def write(df: DataFrame, batch_id: int) -> None:
         snap = df.orderBy(*order_by) if order_by else df
         if limit is not None:
-            snap = snap.limit(limit)
-        write_batch(snap.coalesce(1) if limit is not None else snap, out, batch_id, skip_empty=False)
+            snap = snap.limit(limit).coalesce(1)
+        write_batch(snap, out, batch_id, skip_empty=False)
 
     return write
 
 
 def append_writer(out: str, fmt: str = "parquet"):
-    """foreachBatch function that appends each non-empty batch as its own folder."""
+    """foreachBatch function that appends each non-empty batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
         write_batch(df, out, batch_id, fmt)
@@ -54,31 +80,28 @@ def append_writer(out: str, fmt: str = "parquet"):
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_appended(spark: SparkSession, out: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """All batches of an append-only output, with their ``batch_id``."""
-    if not _exists(spark, out):
-        return spark.createDataFrame([], schema) if schema else spark.createDataFrame([], "batch_id int")
-    reader = spark.read.format(fmt)
-    return reader.load(out)
+    """All committed batches of an output, with their ``batch_id``."""
+    out = out.rstrip("/")
+    if not _exists(spark, f"{out}/{COMMITS}"):
+        if schema:
+            return spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(None).cast("int"))
+        return spark.createDataFrame([], f"{BATCH_COL} int")
+    commits = spark.read.parquet(f"{out}/{COMMITS}").groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+    data = spark.read.format(fmt).load(out)
+    return data.join(commits, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete snapshot written by ``snapshot_writer``."""
-    df = spark.read.parquet(out)
+    df = read_appended(spark, out)
     newest = df.agg(F.max(BATCH_COL)).first()[0]
     return df.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
 
 
 def merged_latest(spark: SparkSession, out: str, keys: list) -> DataFrame:
     """Per key, the row from the newest batch that updated it (merge-on-read)."""
-    df = spark.read.parquet(out)
+    df = read_appended(spark, out)
     others = [c for c in df.columns if c not in keys and c != BATCH_COL]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(BATCH_COL)).alias("_row"))
     return latest.select(*keys, "_row.*")

@@ -20,7 +20,7 @@ def test_ingest_publishes_documents_and_rejects(spark, data_root, scratch):
     topic = read_topic(spark, f"{scratch}/topic").collect()
     assert sorted(json.dumps(json.loads(r.msg_value), sort_keys=True) for r in topic) == sent
     assert len({r.msg_offset for r in topic}) == len(topic) and all(r.msg_key is None for r in topic)
-    snap = spark.read.text(f"{scratch}/snapshot").collect()
+    snap = spark.read.text(C.latest_snapshot_path(spark, f"{scratch}/snapshot")).collect()
     assert sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in snap) == sent
     assert spark.read.parquet(f"{scratch}/rejected").count() == C.rejected_api_responses(spark, tables).count()
 

@@ -53,15 +53,15 @@ def test_archive_and_side_outputs_have_no_repeats(spark, scratch):
         JB.start_drain(_stream(spark, topic), f"{scratch}/drain", f"{scratch}/ck5").awaitTermination()
     arch = JB.read_archive(spark, f"{scratch}/archive")
     assert sorted(r.msg_offset for r in arch.collect()) == list(range(len(vals)))
-    counts = spark.read.parquet(f"{scratch}/counts").collect()
+    counts = sinks.read_appended(spark, f"{scratch}/counts").collect()
     assert sorted(r.n_rows for r in counts) == [5, 5]
     raw = spark.read.json(f"{scratch}/raw").collect()
     assert sorted(r.msg_offset for r in raw) == sorted(list(range(len(vals))) + [1])
     first = {r.msg_value: (r.msg_offset, r.n_copies) for r in JB.read_first_copies(spark, f"{scratch}/first").collect()}
     assert first[vals[1]] == (1, 2) and len(first) == len(vals)
-    rej = {r.msg_offset: r.reason for r in spark.read.parquet(f"{scratch}/rej").collect()}
+    rej = {r.msg_offset: r.reason for r in sinks.read_appended(spark, f"{scratch}/rej").collect()}
     assert rej == {7: "malformed", 8: "schema"}
-    drain = spark.read.parquet(f"{scratch}/drain").orderBy(F.col("batch_id").desc()).first()
+    drain = sinks.latest_snapshot(spark, f"{scratch}/drain").first()
     assert (drain.n_records, drain.n_blank, drain.n_malformed, drain.n_parsed, drain.max_offset) == (9, 1, 1, 7, 8)
 
 
