@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmood.operators.text import sublinear_weight
+from reelmood.operators.text import by_term_side, sublinear_weight
 
 
 def dense_index(vocabulary: DataFrame, order_col: str = "term") -> DataFrame:
@@ -109,7 +109,9 @@ def train_linear_svm(
 
 def _sparse_rows(features: DataFrame, labelled: DataFrame, indexed: DataFrame) -> DataFrame:
     """``y`` (+1/-1) and the document's sorted feature indices and values, one row per document."""
-    entries = features.join(indexed.select("term", "index"), "term").select("doc_id", F.struct("index", "x").alias("e"))
+    entries = features.join(by_term_side(indexed.select("term", "index")), "term").select(
+        "doc_id", F.struct("index", "x").alias("e")
+    )
     per_doc = entries.groupBy("doc_id").agg(F.array_sort(F.collect_list("e")).alias("es"))
     return labelled.join(per_doc, "doc_id", "left").select(
         F.when(F.col("label") == "positive", 1.0).otherwise(-1.0).alias("y"),
@@ -256,7 +258,7 @@ def margins(counts: DataFrame, model: DataFrame, keys: list, intercept: float) -
     normalised TF-IDF vector is never materialised.
     """
     w = sublinear_weight("tf", "idf")
-    joined = counts.join(term_weights(model), "term", "inner").select(*keys, w.alias("v"), "weight")
+    joined = counts.join(by_term_side(term_weights(model)), "term", "inner").select(*keys, w.alias("v"), "weight")
     agg = joined.groupBy(*keys).agg(
         F.sum(F.col("v") * F.col("weight")).alias("dot"), F.sum(F.col("v") * F.col("v")).alias("ss")
     )
