@@ -241,3 +241,25 @@ def latest_snapshot_path(spark: SparkSession, snapshot: str) -> str:
     """Folder of the newest NDJSON snapshot version written by ``ingest``."""
     versions = spark.read.text(snapshot).select(F.max("version")).first()[0]
     return f"{snapshot}/version={versions}"
+
+
+def review_coverage(review_pages: DataFrame) -> DataFrame:
+    """Per movie, reviews fetched on the stored first page against the service's total.
+
+    The crawl asked only for the first page of reviews; ``n_missing`` is what
+    further pages would have added (null when the total is unknown).
+    """
+    latest = R.latest_review_pages(review_pages, with_results=False)
+    return latest.select(
+        "movie_id",
+        F.col("n_results").cast("int").alias("n_fetched"),
+        "total_results",
+        F.when(F.col("total_results").isNotNull(), F.greatest(F.col("total_results") - F.col("n_results"), F.lit(0)))
+        .cast("int")
+        .alias("n_missing"),
+    )
+
+
+def review_page_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews fetched per movie versus the total the service reported."""
+    return review_coverage(_reviews(spark, tables))

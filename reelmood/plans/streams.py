@@ -179,3 +179,10 @@ def score_movie_stream(spark: SparkSession, tables: str) -> DataFrame:
     q = JB.start_scoring(_raw_stream(spark, tables), model, f"{base}/scored", f"{base}/rejected", f"{base}/checkpoint")
     q.awaitTermination()
     return sinks.read_appended(spark, f"{base}/scored").select("msg_offset", "n_reviews", "n_positive", "document")
+
+
+def stream_positive_rate_by_language_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Running positive rate per original language and release year."""
+    return _metric(
+        spark, tables, "positive_rate_by_language_year", A.positive_rate_by_language_year, ["original_language", "year"]
+    )
