@@ -1,8 +1,9 @@
 """Jobs over the labelled review corpus: features, training, evaluation and scoring.
 
 The classifier is trained on the corpus's ``test`` folder and evaluated on
-its ``train`` folder (the two sets are swapped relative to their names, as
-the original training script did; they are still disjoint).
+its ``train`` folder: the sets are used the other way round from their
+names, which keeps them disjoint and matches how the model has always been
+fitted and scored.
 """
 
 from __future__ import annotations

@@ -4,7 +4,6 @@ import json
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from reelmood.functions.measures import release_month, release_year

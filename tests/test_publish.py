@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 import brute
 from reelmood.plans import crawl as C

@@ -2,10 +2,8 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from reelmood.operators import aggregates as A
-from reelmood.plans import topics as T
 from reelmood.sources.topics import TOPIC_SCHEMA, stream_topic
 from reelmood.streaming import jobs as JB
 from reelmood.streaming import sinks
