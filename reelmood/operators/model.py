@@ -227,7 +227,11 @@ def train_svm(
     spark = features.sparkSession
     indexed = dense_index(vocabulary).cache()
     size = indexed.count()
-    blocks = _blocks(_sparse_rows(features, labelled, indexed))
+    # Reliable checkpoint (to the shared checkpoint folder): every optimizer step
+    # reads these rows, so a lost executor re-reads them instead of recomputing
+    # the whole feature pipeline.
+    rows = _sparse_rows(features, labelled, indexed).checkpoint(eager=True)
+    blocks = _blocks(rows)
     w = _lbfgs(lambda v: _loss_and_gradient(blocks, v, c), np.zeros(size + 1), max_iter, tol)
     blocks.unpersist()
     weights = spark.createDataFrame(
