@@ -41,3 +41,17 @@ def unlabelled_documents(review_corpus: DataFrame) -> DataFrame:
     """``doc_id, split, text`` for files in ``unsup`` folders."""
     files = corpus_files(review_corpus).where(F.col("folder") == "unsup")
     return files.select("doc_id", "split", clean_text("body").alias("text"))
+
+
+def read_corpus_files(spark, root: str) -> DataFrame:
+    """Corpus files from disk with the corpus table's columns.
+
+    ``root`` is the folder that holds ``corpus/``; ``file_path`` is relative to
+    it and ``doc_id`` is a 64-bit hash of that path. Spark's binary file source
+    lists the tree recursively and skips hidden and ``_`` files itself.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root.rstrip('/')}/corpus")
+    rel = F.regexp_extract("path", r"(corpus/.*)$", 1)
+    return files.select(
+        F.xxhash64(rel).alias("doc_id"), rel.alias("file_path"), F.col("content").alias("body"), F.col("modificationTime").alias("modified_at")
+    )

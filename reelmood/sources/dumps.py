@@ -59,3 +59,13 @@ def classify_ndjson(lines: DataFrame) -> DataFrame:
         F.col("doc").isNotNull().alias("accepted"),
         F.when(J.is_whole_int(F.col("doc"), "$.id"), F.variant_get("doc", "$.id", "int")).alias("movie_id"),
     )
+
+
+def read_ndjson_files(spark, path: str) -> DataFrame:
+    """NDJSON files read line by line (splittable, so large files spread over many tasks).
+
+    Returns non-blank lines as ``file_path, line``; pass them to
+    ``operators.movies.with_documents`` (as ``msg_value``) to type and check them.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    return lines.where(~J.is_blank("line"))

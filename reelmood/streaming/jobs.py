@@ -25,6 +25,7 @@ from reelmood.functions.measures import word_count
 from reelmood.operators import aggregates as A
 from reelmood.operators import movies as M
 from reelmood.operators import scoring as S
+from reelmood.sources.topics import publish_to_kafka
 from reelmood.streaming import sinks
 
 
@@ -88,14 +89,19 @@ def start_scoring(
 
     The model table is loaded once when the query starts; each micro-batch
     joins its review terms to it (a broadcast join when the model is small).
-    Unscorable records go to ``rejected_out`` with a reason.
+    Unscorable records go to ``rejected_out`` with a reason. With
+    ``kafka=(bootstrap_servers, topic)`` each committed batch is also sent,
+    unkeyed, to that Kafka topic (at least once: a batch that fails after the
+    send is sent again).
     """
     model = model.cache()
+    kafka = kw.get("kafka")
 
     def write(df: DataFrame, batch_id: int) -> None:
         batch = df.select("msg_offset", "msg_value").repartition("msg_offset").cache()
         scored, rejected = S.score_messages(batch, model)
-        sinks.write_batch(scored, out, batch_id)
+        if sinks.write_batch(scored, out, batch_id) and kafka:
+            publish_to_kafka(sinks.read_batch(df.sparkSession, out, batch_id), kafka[0], kafka[1])
         sinks.write_batch(rejected, rejected_out, batch_id)
         batch.unpersist()
 

@@ -92,6 +92,11 @@ def read_appended(spark: SparkSession, out: str, schema: str | None = None, fmt:
     return data.join(commits, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
 
 
+def read_batch(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
+    """The committed rows of one batch."""
+    return read_appended(spark, out).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+
+
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete snapshot written by ``snapshot_writer``."""
     df = read_appended(spark, out)

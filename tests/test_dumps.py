@@ -68,3 +68,12 @@ def test_first_lines_keeps_a_hundred_per_file(spark):
     assert sum(1 for r in out if r.file_path == "a.json") == 100
     assert max(r.line_no for r in out if r.file_path == "a.json") == 99
     assert {r.line for r in out if r.file_path == "b.json"} == {'{"id": 0}', '{"id": 1}', '{"id": 2}'}
+
+
+def test_ndjson_files_read_line_by_line(spark, scratch):
+    # Made-up dump file with a blank line, a CR line and a malformed line.
+    path = f"{scratch}/dump.ndjson"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"id": 1}\n\n\r\n{"id": 2}\n{bad\n')
+    got = sorted(r.line for r in SD.read_ndjson_files(spark, path).collect())
+    assert got == ['{"id": 1}', '{"id": 2}', "{bad"]

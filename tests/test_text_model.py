@@ -145,3 +145,19 @@ def test_text_without_known_terms_gets_the_intercept(spark):
     docs = spark.createDataFrame([(1, "good good"), (2, "nothing known"), (3, "")], "doc_id bigint, text string")
     got = {r.doc_id: (r.margin, r.label) for r in ML.score_documents(docs, TX.term_counts(docs), model).collect()}
     assert got == {1: (1.75, "positive"), 2: (-0.25, "negative"), 3: (-0.25, "negative")}
+
+
+def test_corpus_files_from_disk(spark, scratch):
+    from reelmood.sources import corpus as C
+
+    # Made-up corpus tree, including a hidden file and an unlabelled folder.
+    files = {"corpus/train/pos/1_9.txt": b"great film", "corpus/train/neg/2_1.txt": b"dull \xff film",
+             "corpus/train/pos/.swp": b"x", "corpus/test/unsup/3_0.txt": b"ok"}
+    import os
+    for rel, body in files.items():
+        os.makedirs(os.path.dirname(f"{scratch}/{rel}"), exist_ok=True)
+        with open(f"{scratch}/{rel}", "wb") as fh:
+            fh.write(body)
+    docs = {r.file_path: r.text for r in C.labelled_documents(C.read_corpus_files(spark, scratch)).select("doc_id", "text", F.lit(1)).join(
+        C.read_corpus_files(spark, scratch).select("doc_id", "file_path"), "doc_id").collect()}
+    assert docs == {"corpus/train/pos/1_9.txt": "great film", "corpus/train/neg/2_1.txt": "dull  film"}
