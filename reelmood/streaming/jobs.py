@@ -87,8 +87,9 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score every review of each raw document and publish the scored documents.
 
-    The model table is loaded once when the query starts; each micro-batch
-    joins its review terms to it (a broadcast join when the model is small).
+    The model table is loaded once when the query starts. When its counted
+    size allows, it is broadcast and every review is labelled inside its own
+    row (no shuffle per batch); a larger model is joined relationally.
     Unscorable records go to ``rejected_out`` with a reason. With
     ``kafka=(bootstrap_servers, topic)`` each committed batch is also sent,
     unkeyed, to that Kafka topic (at least once: a batch that fails after the
@@ -96,10 +97,14 @@ def start_scoring(
     """
     model = model.cache()
     kafka = kw.get("kafka")
+    labeller = S.review_labeller(model) if model.count() <= S.IN_ROW_MAX_TERMS else None
 
     def write(df: DataFrame, batch_id: int) -> None:
-        batch = df.select("msg_offset", "msg_value").repartition("msg_offset").cache()
-        scored, rejected = S.score_messages(batch, model)
+        batch = df.select("msg_offset", "msg_value")
+        if labeller is None:
+            batch = batch.repartition("msg_offset")
+        batch = batch.cache()
+        scored, rejected = S.score_messages(batch, model, labeller)
         if sinks.write_batch(scored, out, batch_id) and kafka:
             publish_to_kafka(sinks.read_batch(df.sparkSession, out, batch_id), kafka[0], kafka[1])
         sinks.write_batch(rejected, rejected_out, batch_id)
