@@ -1,15 +1,13 @@
-"""Aggregates over the scored topic: counts and positive-review rates.
+"""Metrics over the scored movies: counts and positive-review rates.
 
-Each function takes a topic DataFrame (batch or streaming) and returns the
-aggregate. Every one follows the same plan shape:
-
-1. parse and validate each message once, keeping only the few typed values
-   the aggregate needs (a handful of small columns per record);
-2. collapse copies of a record (rows sharing ``msg_offset``) — a shuffle of
-   those small rows, never of the documents;
-3. group by the metric key. Spark aggregates partially on the map side, so a
-   key that holds a third of all rows (``en``, a popular year) is combined
-   before the shuffle and cannot overload one task.
+Every function takes a *movie table* — one row per distinct valid scored
+record, as built by ``operators.movies.movie_table`` — batch or streaming,
+and returns the metric. The movie table already holds only small typed
+values (the review texts are reduced to their word and character counts), so
+each metric reads a few narrow columns and groups by its key. Spark
+aggregates partially on the map side, so a key that holds a third of all
+rows (``en``, a popular year) is combined before the shuffle and cannot
+overload one task.
 
 Rates are summed as ``(positives, reviews)`` and divided only at the end, so
 per-batch or per-partition results combine exactly.
@@ -20,32 +18,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.measures import positive_rate, release_month, release_year, word_count
-from reelmood.operators.movies import movie_columns, pick, reviews_col, valid_movies
-
-
-def _M():
-    return movie_columns()
+from reelmood.functions.measures import positive_rate, release_month, release_year
 
 
+# Review fields are read as ``reviews.<field>`` (one array per field) so Parquet
+# scans of the movie table read only the nested fields a metric uses.
 def _sentiments():
-    return F.transform(reviews_col("sentiment:int"), lambda r: r["sentiment"])
+    return F.col("reviews.sentiment")
 
 
-def _n_positive(sentiments):
-    return F.aggregate(sentiments, F.lit(0).cast("bigint"), lambda acc, s: acc + s.cast("bigint"))
+def _n_positive():
+    return F.aggregate(_sentiments(), F.lit(0).cast("bigint"), lambda acc, s: acc + s.cast("bigint"))
 
 
-def _rate_per_record(messages: DataFrame, key_exprs: dict) -> DataFrame:
-    """Per distinct valid record: the key columns, its positives and review count."""
-    s = _sentiments()
-    fields = [e.alias(k) for k, e in key_exprs.items()]
-    return valid_movies(
-        messages,
-        *fields,
-        _n_positive(s).alias("n_positive"),
-        F.size(s).cast("bigint").alias("n_reviews"),
-    )
+def _n_reviews():
+    return F.size(_sentiments()).cast("bigint")
 
 
 def _rates(per_record: DataFrame, keys: list) -> DataFrame:
@@ -57,26 +44,24 @@ def _rates(per_record: DataFrame, keys: list) -> DataFrame:
     return out.select(*keys, "n_positive", "n_reviews", positive_rate("n_positive", "n_reviews").alias("positive_rate"))
 
 
-def movies_by_language(messages: DataFrame) -> DataFrame:
-    recs = valid_movies(messages, *pick("original_language"))
-    return recs.groupBy("original_language").agg(F.count(F.lit(1)).alias("n_movies"))
+def _per_record(movies: DataFrame, **keys) -> DataFrame:
+    return movies.select(*[e.alias(k) for k, e in keys.items()], _n_positive().alias("n_positive"), _n_reviews().alias("n_reviews"))
 
 
-def reviews_by_sentiment(messages: DataFrame) -> DataFrame:
-    recs = valid_movies(messages, _sentiments().alias("sentiments"))
+def movies_by_language(movies: DataFrame) -> DataFrame:
+    return movies.groupBy("original_language").agg(F.count(F.lit(1)).alias("n_movies"))
+
+
+def reviews_by_sentiment(movies: DataFrame) -> DataFrame:
     return (
-        recs.select(F.explode("sentiments").alias("sentiment"))
+        movies.select(F.explode(_sentiments()).alias("sentiment"))
         .groupBy("sentiment")
         .agg(F.count(F.lit(1)).alias("n_reviews"))
     )
 
 
-def reviews_by_month(messages: DataFrame) -> DataFrame:
-    recs = valid_movies(
-        messages,
-        release_month(_M()["release_date"]).alias("month"),
-        F.size(reviews_col("sentiment:int")).cast("bigint").alias("n"),
-    )
+def reviews_by_month(movies: DataFrame) -> DataFrame:
+    recs = movies.select(release_month("release_date").alias("month"), _n_reviews().alias("n"))
     return (
         recs.where(F.col("month").isNotNull())
         .groupBy("month")
@@ -85,137 +70,117 @@ def reviews_by_month(messages: DataFrame) -> DataFrame:
     )
 
 
-def positive_rate_by_month(messages: DataFrame) -> DataFrame:
-    recs = _rate_per_record(messages, {"month": release_month(_M()["release_date"])})
+def positive_rate_by_month(movies: DataFrame) -> DataFrame:
+    recs = _per_record(movies, month=release_month("release_date"))
     return _rates(recs.where(F.col("month").isNotNull()), ["month"])
 
 
-def positive_rate_by_year(messages: DataFrame) -> DataFrame:
-    recs = _rate_per_record(messages, {"year": release_year(_M()["release_date"])})
+def positive_rate_by_year(movies: DataFrame) -> DataFrame:
+    recs = _per_record(movies, year=release_year("release_date"))
     return _rates(recs.where(F.col("year").isNotNull()), ["year"])
 
 
-def positive_rate_by_language_year(messages: DataFrame) -> DataFrame:
-    recs = _rate_per_record(
-        messages,
-        {"original_language": _M()["original_language"], "year": release_year(_M()["release_date"])},
-    )
+def positive_rate_by_language_year(movies: DataFrame) -> DataFrame:
+    recs = _per_record(movies, original_language=F.col("original_language"), year=release_year("release_date"))
     return _rates(recs.where(F.col("year").isNotNull()), ["original_language", "year"])
 
 
-def positive_rate_by_genre_list(messages: DataFrame) -> DataFrame:
+def positive_rate_by_genre_list(movies: DataFrame) -> DataFrame:
     """Keyed by the whole ordered list: ``[18, 28]`` and ``[28, 18]`` are different groups."""
-    recs = _rate_per_record(messages, {"genre_ids": _M()["genre_ids"]})
-    return _rates(recs, ["genre_ids"])
+    return _rates(_per_record(movies, genre_ids=F.col("genre_ids")), ["genre_ids"])
 
 
-def positive_rate_by_genre(messages: DataFrame) -> DataFrame:
+def positive_rate_by_genre(movies: DataFrame) -> DataFrame:
     """Each review counts once under every element of its movie's genre list."""
-    recs = _rate_per_record(messages, {"genre_ids": _M()["genre_ids"]})
+    recs = _per_record(movies, genre_ids=F.col("genre_ids"))
     per_genre = recs.select(F.explode("genre_ids").alias("genre_id"), "n_positive", "n_reviews")
     return _rates(per_genre, ["genre_id"])
 
 
-def movies_by_genre_id(messages: DataFrame) -> DataFrame:
+def movies_by_genre_id(movies: DataFrame) -> DataFrame:
     """Counts (movie, genre) pairs: every list element, repeats included."""
-    recs = valid_movies(messages, *pick("genre_ids"))
-    return recs.select(F.explode("genre_ids").alias("genre_id")).groupBy("genre_id").agg(F.count(F.lit(1)).alias("n_movies"))
+    return (
+        movies.select(F.explode("genre_ids").alias("genre_id"))
+        .groupBy("genre_id")
+        .agg(F.count(F.lit(1)).alias("n_movies"))
+    )
 
 
-def movies_by_genre_name(messages: DataFrame, genre_names: DataFrame) -> DataFrame:
+def movies_by_genre_name(movies: DataFrame, genre_names: DataFrame) -> DataFrame:
     """Pairs per named genre; ids missing from the genre table are dropped.
 
     Pairs are counted per id first, so the join sees one row per distinct id
     and Spark (with adaptive execution) picks a broadcast or a shuffle join
     from the measured sizes of both sides.
     """
-    by_id = movies_by_genre_id(messages)
+    by_id = movies_by_genre_id(movies)
     names = genre_names.select(F.col("genre_id").cast("bigint").alias("gid"), "genre_name")
     joined = by_id.join(names, by_id["genre_id"].cast("bigint") == names["gid"], "inner")
     return joined.groupBy("genre_name").agg(F.sum("n_movies").alias("n_movies"))
 
 
-def sentiment_by_language(messages: DataFrame) -> DataFrame:
-    recs = valid_movies(messages, *pick("original_language"), _sentiments().alias("sentiments"))
+def sentiment_by_language(movies: DataFrame) -> DataFrame:
     return (
-        recs.select("original_language", F.explode("sentiments").alias("sentiment"))
+        movies.select("original_language", F.explode(_sentiments()).alias("sentiment"))
         .groupBy("original_language", "sentiment")
         .agg(F.count(F.lit(1)).alias("n_reviews"))
     )
 
 
-def analyzed_movie_word_counts(messages: DataFrame) -> DataFrame:
+def analyzed_movie_word_counts(movies: DataFrame) -> DataFrame:
     """Each valid record with the total word count of its reviews (``comment_words``)."""
-    words = F.transform(reviews_col("content:string"), lambda r: word_count(r["content"]).cast("bigint"))
-    total = F.aggregate(words, F.lit(0).cast("bigint"), lambda acc, w: acc + w)
-    return valid_movies(messages, *pick("movie_id"), total.alias("comment_words"))
+    words = F.aggregate(F.col("reviews.words"), F.lit(0).cast("bigint"), lambda acc, w: acc + w)
+    return movies.select("msg_offset", "movie_id", words.alias("comment_words"))
 
 
-def review_length_by_sentiment(messages: DataFrame) -> DataFrame:
-    per_review = F.transform(
-        reviews_col("content:string,sentiment:int"),
-        lambda r: F.struct(r["sentiment"].alias("sentiment"), word_count(r["content"]).cast("bigint").alias("words")),
-    )
-    recs = valid_movies(messages, per_review.alias("reviews"))
+def review_length_by_sentiment(movies: DataFrame) -> DataFrame:
+    pairs = F.arrays_zip(F.col("reviews.sentiment").alias("sentiment"), F.col("reviews.words").alias("words"))
     return (
-        recs.select(F.inline("reviews"))
+        movies.select(F.inline(pairs))
         .groupBy("sentiment")
         .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("words").alias("total_words"))
         .select("sentiment", "n_reviews", "total_words", (F.col("total_words") / F.col("n_reviews")).alias("avg_words"))
     )
 
 
-def top_reviewed_movies(messages: DataFrame, n: int = 20) -> DataFrame:
+def top_reviewed_movies(movies: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` movies with most distinct review ids over all their valid records.
 
-    Copies and republished documents add nothing because review ids are
-    de-duplicated per movie; the (movie, review) pairs are shuffled by both
-    keys, so one movie with a huge review list still spreads over many tasks.
-    Spark plans the ordered limit as a per-partition top-n and a merge.
+    Republished documents add nothing because review ids are de-duplicated
+    per movie; the (movie, review) pairs are shuffled by both keys, so one
+    movie with a huge review list still spreads over many tasks. Spark plans
+    the ordered limit as a per-partition top-n and a merge.
     """
-    recs = valid_movies(
-        messages, *pick("movie_id"), F.transform(reviews_col("id:string"), lambda r: r["id"]).alias("ids"), dedupe=False
-    )
-    pairs = recs.select("movie_id", F.explode("ids").alias("review_id")).distinct()
+    pairs = movies.select("movie_id", F.explode("reviews.id").alias("review_id")).distinct()
     counts = pairs.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_reviews"))
     top = counts.orderBy(F.col("n_reviews").desc(), F.col("movie_id").asc()).limit(n)
     w = Window.orderBy(F.col("n_reviews").desc(), F.col("movie_id").asc())
     return top.select(F.row_number().over(w).alias("rank"), "movie_id", "n_reviews")
 
 
-def approx_distinct_authors_by_language(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_authors_by_language(movies: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct review authors per language.
 
     ``rsd`` is the relative standard deviation of the sketch. Languages whose
     records hold no review give 0.
     """
-    recs = valid_movies(
-        messages,
-        *pick("original_language"),
-        F.transform(reviews_col("author:string"), lambda r: r["author"]).alias("authors"),
-        dedupe=False,
-    )
     return (
-        recs.select("original_language", F.explode_outer("authors").alias("author"))
+        movies.select("original_language", F.explode_outer("reviews.author").alias("author"))
         .groupBy("original_language")
         .agg(F.approx_count_distinct("author", rsd).cast("double").alias("n_authors"))
     )
 
 
-def approx_review_length_quantiles(messages: DataFrame, accuracy: int = 100000) -> DataFrame:
+def approx_review_length_quantiles(movies: DataFrame, accuracy: int = 100000) -> DataFrame:
     """Exact review counts and approximate median and 90th percentile of review length.
 
     Length counts Unicode characters. ``percentile_approx`` keeps a bounded
     sketch per group (rank error about ``1/accuracy``), merged across tasks.
     """
-    per_review = F.transform(
-        reviews_col("content:string,sentiment:int"),
-        lambda r: F.struct(r["sentiment"].alias("sentiment"), F.length(r["content"]).alias("len")),
-    )
-    recs = valid_movies(messages, per_review.alias("reviews"))
-    q = F.percentile_approx("len", [0.5, 0.9], accuracy)
+    q = F.percentile_approx("chars", [0.5, 0.9], accuracy)
+    pairs = F.arrays_zip(F.col("reviews.sentiment").alias("sentiment"), F.col("reviews.chars").alias("chars"))
     return (
-        recs.select(F.inline("reviews"))
+        movies.select(F.inline(pairs))
         .groupBy("sentiment")
         .agg(F.count(F.lit(1)).alias("n_reviews"), q.alias("q"))
         .select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions import jsondoc as J
+from reelmood.functions.measures import word_count
 
 
 def with_documents(messages: DataFrame, scored: bool = True, value_col: str = "msg_value") -> DataFrame:
@@ -92,3 +93,27 @@ def explode_genres(movies: DataFrame, genres: str = "genre_ids") -> DataFrame:
     """One row per genre list element, repeats included; an empty list gives no rows."""
     others = [c for c in movies.columns if c != genres]
     return movies.select(*others, F.posexplode(genres).alias("position", "genre_id"))
+
+
+def movie_table(messages: DataFrame) -> DataFrame:
+    """One row per distinct valid scored record: the typed fields every metric needs.
+
+    Columns ``msg_offset, movie_id, title, release_date, original_language,
+    genre_ids, reviews``; each review keeps ``id, author, sentiment`` and the
+    ``words`` and ``chars`` of its text instead of the text itself, so the
+    table is a small fraction of the topic and metrics read narrow columns.
+    Works on a batch or a stream.
+    """
+    reviews = F.transform(
+        reviews_col("id:string,author:string,content:string,sentiment:int"),
+        lambda r: F.struct(
+            r["id"].alias("id"),
+            r["author"].alias("author"),
+            r["sentiment"].alias("sentiment"),
+            word_count(r["content"]).cast("bigint").alias("words"),
+            F.length(r["content"]).alias("chars"),
+        ),
+    )
+    return valid_movies(
+        messages, *pick("movie_id", "title", "release_date", "original_language", "genre_ids"), reviews.alias("reviews")
+    )

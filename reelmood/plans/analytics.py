@@ -6,6 +6,8 @@ Each job takes the folder that holds the topic landings and dimension tables
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from reelmood.functions import jsondoc as J
 from reelmood.operators import aggregates as A
 from reelmood.operators import movies as M
 from reelmood.functions.measures import release_month, release_year
+from reelmood.session import code_fingerprint, shared_dir
 from reelmood.sources.tables import read_table
+from reelmood.streaming import sinks
 from reelmood.sources.topics import read_topic
 from reelmood.sources.tables import table_path
 
@@ -22,91 +26,112 @@ def scored_topic(spark: SparkSession, tables: str) -> DataFrame:
     return read_topic(spark, table_path(tables, "scored_messages"))
 
 
+def scored_movies(spark: SparkSession, tables: str) -> DataFrame:
+    """The movie table of the scored topic, written once per application and reused.
+
+    Parsing and validating every document is the expensive part of every
+    metric; doing it once and writing the narrow typed result to the shared
+    folder lets all metrics of a run read a small Parquet table (with column
+    pruning) and cuts their lineage, so a lost executor re-reads the table
+    instead of re-parsing the topic.
+    """
+    key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark)}/reelmood/tables/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}/scored_movies"
+    if not sinks.is_committed(spark, path, 0):
+        sinks.write_batch(M.movie_table(scored_topic(spark, tables)), path, 0, skip_empty=False)
+    return sinks.read_appended(spark, path).drop(sinks.BATCH_COL)
+
+
 def movies_by_language(spark: SparkSession, tables: str) -> DataFrame:
     """Valid movie records per original language."""
-    return A.movies_by_language(scored_topic(spark, tables))
+    return A.movies_by_language(scored_movies(spark, tables))
 
 
 def reviews_by_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews per sentiment class."""
-    return A.reviews_by_sentiment(scored_topic(spark, tables))
+    return A.reviews_by_sentiment(scored_movies(spark, tables))
 
 
 def reviews_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews per release month of their movie, all years pooled."""
-    return A.reviews_by_month(scored_topic(spark, tables))
+    return A.reviews_by_month(scored_movies(spark, tables))
 
 
 def positive_rate_by_month(spark: SparkSession, tables: str) -> DataFrame:
     """Positive share of reviews per release month."""
-    return A.positive_rate_by_month(scored_topic(spark, tables))
+    return A.positive_rate_by_month(scored_movies(spark, tables))
 
 
 def positive_rate_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """Positive share of reviews per release year (the headline chart)."""
-    return A.positive_rate_by_year(scored_topic(spark, tables))
+    return A.positive_rate_by_year(scored_movies(spark, tables))
 
 
 def positive_rate_by_language_year(spark: SparkSession, tables: str) -> DataFrame:
     """Positive share of reviews per original language and release year."""
-    return A.positive_rate_by_language_year(scored_topic(spark, tables))
+    return A.positive_rate_by_language_year(scored_movies(spark, tables))
 
 
 def movies_by_genre_id(spark: SparkSession, tables: str) -> DataFrame:
     """(movie, genre) pairs per genre id, known or not."""
-    return A.movies_by_genre_id(scored_topic(spark, tables))
+    return A.movies_by_genre_id(scored_movies(spark, tables))
 
 
 def positive_rate_by_genre_list(spark: SparkSession, tables: str) -> DataFrame:
     """Positive share of reviews per whole ordered genre list."""
-    return A.positive_rate_by_genre_list(scored_topic(spark, tables))
+    return A.positive_rate_by_genre_list(scored_movies(spark, tables))
 
 
 def positive_rate_by_genre(spark: SparkSession, tables: str) -> DataFrame:
     """Positive share of reviews per single genre id."""
-    return A.positive_rate_by_genre(scored_topic(spark, tables))
+    return A.positive_rate_by_genre(scored_movies(spark, tables))
 
 
 def movies_by_genre_name(spark: SparkSession, tables: str) -> DataFrame:
     """(movie, genre) pairs per named genre."""
-    return A.movies_by_genre_name(scored_topic(spark, tables), read_table(spark, tables, "genre_names"))
+    return A.movies_by_genre_name(scored_movies(spark, tables), read_table(spark, tables, "genre_names"))
 
 
 def sentiment_by_language(spark: SparkSession, tables: str) -> DataFrame:
     """Positive and negative review counts per original language."""
-    return A.sentiment_by_language(scored_topic(spark, tables))
+    return A.sentiment_by_language(scored_movies(spark, tables))
 
 
 def analyzed_movie_word_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Total review word count of each valid record."""
-    return A.analyzed_movie_word_counts(scored_topic(spark, tables))
+    return A.analyzed_movie_word_counts(scored_movies(spark, tables))
 
 
 def review_length_by_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     """Review length in words, per sentiment class."""
-    return A.review_length_by_sentiment(scored_topic(spark, tables))
+    return A.review_length_by_sentiment(scored_movies(spark, tables))
 
 
 def top_reviewed_movies(spark: SparkSession, tables: str) -> DataFrame:
     """The twenty movies with most distinct reviews."""
-    return A.top_reviewed_movies(scored_topic(spark, tables), 20)
+    return A.top_reviewed_movies(scored_movies(spark, tables), 20)
 
 
 def approx_distinct_authors_by_language(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct review authors per original language."""
-    return A.approx_distinct_authors_by_language(scored_topic(spark, tables))
+    return A.approx_distinct_authors_by_language(scored_movies(spark, tables))
 
 
 def approx_review_length_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate median and 90th percentile of review length per sentiment."""
-    return A.approx_review_length_quantiles(scored_topic(spark, tables))
+    return A.approx_review_length_quantiles(scored_movies(spark, tables))
 
 
 def validate_scored_movies(spark: SparkSession, tables: str) -> DataFrame:
     """Valid scored records as a flat table."""
-    return M.valid_movies(
-        scored_topic(spark, tables),
-        *M.pick("movie_id", "title", "release_date", "original_language", "n_reviews", "n_genres"),
+    return scored_movies(spark, tables).select(
+        "msg_offset",
+        "movie_id",
+        "title",
+        "release_date",
+        "original_language",
+        F.size("reviews").alias("n_reviews"),
+        F.size("genre_ids").alias("n_genres"),
     )
 
 
@@ -118,12 +143,7 @@ def rejected_scored_messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def explode_reviews(spark: SparkSession, tables: str) -> DataFrame:
     """One flat row per review of a valid scored record."""
-    recs = M.valid_movies(
-        scored_topic(spark, tables),
-        *M.pick("movie_id", "release_date"),
-        M.reviews_col("id:string,author:string,sentiment:int").alias("reviews"),
-    )
-    flat = M.explode_reviews(recs)
+    flat = M.explode_reviews(scored_movies(spark, tables).select("msg_offset", "movie_id", "release_date", "reviews"))
     return flat.select(
         "msg_offset",
         "position",
@@ -137,14 +157,13 @@ def explode_reviews(spark: SparkSession, tables: str) -> DataFrame:
 
 def explode_genres(spark: SparkSession, tables: str) -> DataFrame:
     """One row per genre list element of a valid scored record."""
-    recs = M.valid_movies(scored_topic(spark, tables), *M.pick("genre_ids"))
+    recs = scored_movies(spark, tables).select("msg_offset", "genre_ids")
     return M.explode_genres(recs).select("msg_offset", "position", "genre_id")
 
 
 def movie_release_periods(spark: SparkSession, tables: str) -> DataFrame:
     """Release year and month cut from each valid record's date string."""
-    recs = M.valid_movies(scored_topic(spark, tables), *M.pick("release_date"))
-    return recs.select(
+    return scored_movies(spark, tables).select(
         "msg_offset",
         "release_date",
         release_year("release_date").alias("year"),

@@ -50,20 +50,20 @@ def start_metric(
     available_now: bool = True,
     every: str = "2 seconds",
 ) -> StreamingQuery:
-    """Running totals of ``metric`` (an aggregate from ``operators.aggregates``).
+    """Running totals of ``metric`` (a function of the movie table, from ``operators.aggregates``).
 
     Totals live in the state store, so they survive restarts and never count
     a record twice; after each batch the whole sorted series is published as
     a new snapshot.
     """
-    result = metric(messages)
+    result = metric(M.movie_table(messages))
     w = result.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(out, order_by, limit))
     return _start(w, checkpoint, available_now, every)
 
 
 def year_series(messages: DataFrame) -> DataFrame:
     """Positive rate by release year, for the live chart."""
-    return A.positive_rate_by_year(messages)
+    return A.positive_rate_by_year(M.movie_table(messages))
 
 
 def start_year_chart(messages: DataFrame, out: str, checkpoint: str, max_points: int = 200, **kw) -> StreamingQuery:

@@ -87,9 +87,17 @@ def read_appended(spark: SparkSession, out: str, schema: str | None = None, fmt:
         if schema:
             return spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(None).cast("int"))
         return spark.createDataFrame([], f"{BATCH_COL} int")
-    commits = spark.read.parquet(f"{out}/{COMMITS}").groupBy(BATCH_COL).agg(F.min(ATTEMPT_COL).alias(ATTEMPT_COL))
+    # One marker per committed batch (a batch is never committed twice), read
+    # on the driver: it becomes a filter on partition values, so only the
+    # committed attempt folders are listed and scanned.
+    chosen = {}
+    for r in spark.read.parquet(f"{out}/{COMMITS}").select(BATCH_COL, ATTEMPT_COL).collect():
+        b, a = r[BATCH_COL], r[ATTEMPT_COL]
+        chosen[b] = min(a, chosen.get(b, a))
+    keys = [f"{b}/{a}" for b, a in chosen.items()]
     data = spark.read.format(fmt).load(out)
-    return data.join(commits, [BATCH_COL, ATTEMPT_COL], "left_semi").drop(ATTEMPT_COL)
+    committed = F.concat_ws("/", F.col(BATCH_COL).cast("string"), F.col(ATTEMPT_COL)).isin(keys)
+    return data.where(committed).drop(ATTEMPT_COL)
 
 
 def read_batch(spark: SparkSession, out: str, batch_id: int) -> DataFrame:

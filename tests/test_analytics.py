@@ -8,6 +8,7 @@ import pytest
 import brute
 from reelmood.functions.measures import release_month, release_year
 from reelmood.operators import aggregates as A
+from reelmood.operators import movies as M
 from reelmood.plans import analytics as P
 
 SCALES = ["odd", "sf0.01"]
@@ -208,7 +209,7 @@ def _topic(spark, values, start=0):
 
 
 def test_six_movie_fixture(spark):
-    t = _topic(spark, SIX_MOVIES)
+    t = M.movie_table(_topic(spark, SIX_MOVIES))
     assert _as_dict(A.movies_by_language(t), ["original_language"], ["n_movies"]) == {("en",): (3,), ("fr",): (2,), ("ja",): (1,)}
     assert _as_dict(A.reviews_by_sentiment(t), ["sentiment"], ["n_reviews"]) == {(0,): (4,), (1,): (4,)}
     assert _as_dict(A.reviews_by_month(t), ["month"], ["n_reviews"]) == {("01",): (1,), ("02",): (1,), ("09",): (5,), ("12",): (1,)}
@@ -226,7 +227,7 @@ def test_six_movie_fixture(spark):
 def test_copies_of_a_record_count_once(spark):
     t = _topic(spark, SIX_MOVIES)
     doubled = t.unionByName(t.where("msg_offset = 2"))
-    years = _as_dict(A.positive_rate_by_year(doubled), ["year"], ["n_positive", "n_reviews"])
+    years = _as_dict(A.positive_rate_by_year(M.movie_table(doubled)), ["year"], ["n_positive", "n_reviews"])
     assert years[("1950",)] == (2, 4)
 
 

@@ -4,6 +4,7 @@ import json
 
 
 from reelmood.operators import aggregates as A
+from reelmood.operators import movies as M
 from reelmood.sources.topics import TOPIC_SCHEMA, stream_topic
 from reelmood.streaming import jobs as JB
 from reelmood.streaming import sinks
@@ -33,7 +34,8 @@ def test_rates_survive_a_restart(spark, scratch):
     _land(spark, topic, "part2", _rows(SIX_MOVIES[3:], 3) + [(2, None, None, SIX_MOVIES[2])])
     JB.start_metric(_stream(spark, topic), A.positive_rate_by_year, out, ck, ["year"]).awaitTermination()
     final = {r.year: (r.n_positive, r.n_reviews) for r in sinks.latest_snapshot(spark, out).collect()}
-    batch = {r.year: (r.n_positive, r.n_reviews) for r in A.positive_rate_by_year(spark.read.parquet(topic + "/*")).collect()}
+    movies = M.movie_table(spark.read.parquet(topic + "/*"))
+    batch = {r.year: (r.n_positive, r.n_reviews) for r in A.positive_rate_by_year(movies).collect()}
     assert final["1950"] == (2, 4)
     assert final == batch
 
