@@ -33,12 +33,15 @@ def scored_movies(spark: SparkSession, tables: str) -> DataFrame:
     metric; doing it once and writing the narrow typed result to the shared
     folder lets all metrics of a run read a small Parquet table (with column
     pruning) and cuts their lineage, so a lost executor re-reads the table
-    instead of re-parsing the topic.
+    instead of re-parsing the topic. The table is keyed by the topic's file
+    list, so new files on the topic give a new table.
     """
-    key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    topic = scored_topic(spark, tables)
+    files = "\n".join(sorted(topic.inputFiles()))
+    key = hashlib.sha256(files.encode()).hexdigest()[:16]
     path = f"{shared_dir(spark)}/reelmood/tables/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}/scored_movies"
     if not sinks.is_committed(spark, path, 0):
-        sinks.write_batch(M.movie_table(scored_topic(spark, tables)), path, 0, skip_empty=False)
+        sinks.write_batch(M.movie_table(topic), path, 0, skip_empty=False)
     return sinks.read_appended(spark, path).drop(sinks.BATCH_COL)
 
 

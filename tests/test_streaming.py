@@ -84,3 +84,34 @@ def test_backlog_of_bad_records_ends(spark, scratch):
     JB.start_drain(_stream(spark, topic), f"{scratch}/drain", f"{scratch}/ck").awaitTermination()
     r = sinks.latest_snapshot(spark, f"{scratch}/drain").first()
     assert (r.n_records, r.n_blank, r.n_malformed, r.n_parsed) == (3, 1, 2, 0)
+
+
+def _rows_of(df):
+    cols = sorted(df.columns)
+    return sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.select(*cols).collect()), key=repr)
+
+
+def test_stream_jobs_equal_batch_jobs(spark, data_root):
+    from reelmood.plans import analytics as P
+    from reelmood.plans import streams as ST
+
+    tables = f"{data_root}/odd"
+    pairs = [
+        (ST.stream_movies_by_language, P.movies_by_language),
+        (ST.stream_reviews_by_sentiment, P.reviews_by_sentiment),
+        (ST.stream_reviews_by_month, P.reviews_by_month),
+        (ST.stream_positive_rate_by_month, P.positive_rate_by_month),
+        (ST.stream_positive_rate_by_year, P.positive_rate_by_year),
+        (ST.stream_movies_by_genre_id, P.movies_by_genre_id),
+        (ST.stream_positive_rate_by_genre_list, P.positive_rate_by_genre_list),
+        (ST.stream_positive_rate_by_genre, P.positive_rate_by_genre),
+        (ST.stream_movies_by_genre_name, P.movies_by_genre_name),
+        (ST.stream_analyzed_movies, P.analyzed_movie_word_counts),
+    ]
+    for stream_job, batch_job in pairs:
+        assert _rows_of(stream_job(spark, tables)) == _rows_of(batch_job(spark, tables)), stream_job.__name__
+    chart = [(r["rank"], r["year"], r["positive_rate"]) for r in ST.year_series_chart_data(spark, tables).orderBy("rank").collect()]
+    years = sorted((r.year, r.positive_rate) for r in P.positive_rate_by_year(spark, tables).collect())[:200]
+    assert chart == [(i + 1, y, p) for i, (y, p) in enumerate(years)]
+    rej = {r.msg_offset: r.reason for r in ST.stream_rejected_messages(spark, tables).collect()}
+    assert rej == {r.msg_offset: r.reason for r in P.rejected_scored_messages(spark, tables).collect()}
