@@ -1,0 +1 @@
+"""Structured Streaming jobs and write-once micro-batch outputs."""

@@ -237,3 +237,23 @@ def test_release_periods_on_short_dates(spark):
     df = spark.createDataFrame([("2016-09-29",), ("2016",), ("",), ("20",)], "d string")
     got = [(r.y, r.m) for r in df.select(release_year("d").alias("y"), release_month("d").alias("m")).collect()]
     assert got == [("2016", "09"), ("2016", None), (None, None), (None, None)]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_totals_agree_and_records_partition(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
+    total = sum(r.n_reviews for r in P.reviews_by_sentiment(spark, tables).collect())
+    by_list = sum(r.n_reviews for r in P.positive_rate_by_genre_list(spark, tables).collect())
+    assert by_list == total
+    movies = P.validate_scored_movies(spark, tables)
+    dated = movies.where("length(release_date) >= 7")
+    assert sum(r.n_reviews for r in P.reviews_by_month(spark, tables).collect()) == sum(r.n_reviews for r in dated.collect())
+    year_dated = movies.where("length(release_date) >= 4")
+    assert sum(r.n_reviews for r in P.positive_rate_by_year(spark, tables).collect()) == sum(
+        r.n_reviews for r in year_dated.collect()
+    )
+    valid = {r.msg_offset for r in movies.collect()}
+    rejected = {r.msg_offset for r in P.rejected_scored_messages(spark, tables).collect()}
+    rows = spark.read.parquet(f"{tables}/scored_messages.parquet").collect()
+    nonblank = {r.msg_offset for r in rows if not brute.is_blank(r.msg_value)}
+    assert valid | rejected == nonblank and not (valid & rejected)
