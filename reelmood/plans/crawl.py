@@ -263,3 +263,50 @@ def review_coverage(review_pages: DataFrame) -> DataFrame:
 def review_page_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Reviews fetched per movie versus the total the service reported."""
     return review_coverage(_reviews(spark, tables))
+
+
+# DuckDB statement of ``catalog_crawl_report``, used as a cross-check.
+CATALOG_CRAWL_REPORT_SQL = """
+WITH r AS (
+  SELECT *, coalesce(http_status = 200 AND CASE WHEN body IS NOT NULL AND json_valid(body)
+                THEN json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.results'), '') = 'ARRAY'
+                ELSE false END, false) AS ok
+  FROM catalog_pages
+), counts AS (
+  SELECT release_year, count(*) AS n_responses, count(*) FILTER (WHERE NOT ok) AS n_failed
+  FROM r GROUP BY release_year
+), latest AS (
+  SELECT release_year, page, CASE WHEN ok THEN json_array_length(body, '$.results') END AS n,
+         row_number() OVER (PARTITION BY release_year, page ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM r WHERE ok AND page BETWEEN 1 AND 999
+), pages AS (
+  SELECT release_year, count(*) AS n_pages, sum(n) AS n_listings FROM latest WHERE rn = 1 GROUP BY release_year
+)
+SELECT c.release_year, c.n_responses, c.n_failed, coalesce(p.n_pages, 0) AS n_pages,
+       CAST(coalesce(p.n_listings, 0) AS BIGINT) AS n_listings, c.release_year BETWEEN 1950 AND 2016 AS in_range
+FROM counts c LEFT JOIN pages p USING (release_year)
+"""
+
+# DuckDB statement of ``flatten_review_pages``, used as a cross-check.
+FLATTEN_REVIEW_PAGES_SQL = """
+WITH ok AS (
+  SELECT movie_id, request_id, fetched_at, body
+  FROM review_pages
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
+), usable AS (
+  SELECT * FROM ok WHERE json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.results'), '') = 'ARRAY'
+), latest AS (
+  SELECT movie_id, body, row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM usable
+), reviews AS (
+  SELECT movie_id, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS i
+  FROM latest WHERE rn = 1
+)
+SELECT movie_id, CAST(i AS INTEGER) AS position,
+       CASE WHEN json_type(body, '$.results[' || i || '].id') = 'VARCHAR' THEN json_extract_string(body, '$.results[' || i || '].id') END AS review_id,
+       CASE WHEN json_type(body, '$.results[' || i || '].author') = 'VARCHAR' THEN json_extract_string(body, '$.results[' || i || '].author') END AS author,
+       CASE WHEN json_type(body, '$.results[' || i || '].url') = 'VARCHAR' THEN json_extract_string(body, '$.results[' || i || '].url') END AS url,
+       CASE WHEN json_type(body, '$.results[' || i || '].content') = 'VARCHAR' THEN json_extract_string(body, '$.results[' || i || '].content') END AS content,
+       CASE WHEN json_type(body, '$.total_results') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.total_results') AS INTEGER) END AS total_results
+FROM reviews
+"""
