@@ -42,12 +42,24 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def valid_movies(messages: DataFrame, *fields, scored: bool = True, dedupe: bool = True) -> DataFrame:
+def valid_movies(
+    messages: DataFrame, *fields, scored: bool = True, dedupe: bool = True, dedupe_within: str | None = None
+) -> DataFrame:
     """Valid documents as ``msg_offset`` plus the requested typed columns.
 
     ``fields`` are Column expressions over ``doc`` (see ``movie_columns``).
-    With ``dedupe`` the copies of a record collapse to one row.
+    With ``dedupe`` the copies of a record collapse to one row. On a stream,
+    ``dedupe_within`` (e.g. ``"1 day"``) bounds the state: copies are
+    recognised only while their publish time is within that delay of the
+    stream's watermark, and older offsets leave the state store.
     """
+    if dedupe_within and messages.isStreaming:
+        docs = with_documents(messages.select("msg_offset", "msg_ts", "msg_value"), scored=scored)
+        out = docs.where("valid").select("msg_offset", "msg_ts", *fields)
+        if not dedupe:
+            return out.drop("msg_ts")
+        bounded = out.withWatermark("msg_ts", dedupe_within).dropDuplicatesWithinWatermark(["msg_offset"])
+        return bounded.drop("msg_ts")
     docs = with_documents(messages.select("msg_offset", "msg_value"), scored=scored)
     out = docs.where("valid").select("msg_offset", *fields)
     return distinct_records(out) if dedupe else out
@@ -95,14 +107,14 @@ def explode_genres(movies: DataFrame, genres: str = "genre_ids") -> DataFrame:
     return movies.select(*others, F.posexplode(genres).alias("position", "genre_id"))
 
 
-def movie_table(messages: DataFrame) -> DataFrame:
+def movie_table(messages: DataFrame, dedupe_within: str | None = None) -> DataFrame:
     """One row per distinct valid scored record: the typed fields every metric needs.
 
     Columns ``msg_offset, movie_id, title, release_date, original_language,
     genre_ids, reviews``; each review keeps ``id, author, sentiment`` and the
     ``words`` and ``chars`` of its text instead of the text itself, so the
     table is a small fraction of the topic and metrics read narrow columns.
-    Works on a batch or a stream.
+    Works on a batch or a stream (see ``valid_movies`` for ``dedupe_within``).
     """
     reviews = F.transform(
         reviews_col("id:string,author:string,content:string,sentiment:int"),
@@ -115,5 +127,8 @@ def movie_table(messages: DataFrame) -> DataFrame:
         ),
     )
     return valid_movies(
-        messages, *pick("movie_id", "title", "release_date", "original_language", "genre_ids"), reviews.alias("reviews")
+        messages,
+        *pick("movie_id", "title", "release_date", "original_language", "genre_ids"),
+        reviews.alias("reviews"),
+        dedupe_within=dedupe_within,
     )

@@ -49,14 +49,17 @@ def start_metric(
     limit: int | None = None,
     available_now: bool = True,
     every: str = "2 seconds",
+    dedupe_within: str | None = None,
 ) -> StreamingQuery:
     """Running totals of ``metric`` (a function of the movie table, from ``operators.aggregates``).
 
     Totals live in the state store, so they survive restarts and never count
     a record twice; after each batch the whole sorted series is published as
-    a new snapshot.
+    a new snapshot. By default every offset seen is remembered, so totals are
+    exact however late a copy arrives; ``dedupe_within`` bounds that state
+    (see ``operators.movies.valid_movies``).
     """
-    result = metric(M.movie_table(messages))
+    result = metric(M.movie_table(messages, dedupe_within))
     w = result.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(out, order_by, limit))
     return _start(w, checkpoint, available_now, every)
 

@@ -115,3 +115,18 @@ def test_stream_jobs_equal_batch_jobs(spark, data_root):
     assert chart == [(i + 1, y, p) for i, (y, p) in enumerate(years)]
     rej = {r.msg_offset: r.reason for r in ST.stream_rejected_messages(spark, tables).collect()}
     assert rej == {r.msg_offset: r.reason for r in P.rejected_scored_messages(spark, tables).collect()}
+
+
+def test_bounded_copy_state_gives_the_same_totals(spark, scratch):
+    import datetime
+
+    topic = f"{scratch}/topic"
+    t0 = datetime.datetime(2026, 3, 1)
+    rows = [(i, t0 + datetime.timedelta(minutes=i), None, v) for i, v in enumerate(SIX_MOVIES)]
+    _land(spark, topic, "part1", rows[:3])
+    _land(spark, topic, "part2", rows[3:] + [rows[2]])
+    out, ck = f"{scratch}/series", f"{scratch}/ck"
+    for _ in range(2):
+        JB.start_metric(_stream(spark, topic), A.positive_rate_by_year, out, ck, ["year"], dedupe_within="1 hour").awaitTermination()
+    final = {r.year: (r.n_positive, r.n_reviews) for r in sinks.latest_snapshot(spark, out).collect()}
+    assert final == {"1950": (2, 4), "2000": (0, 1), "2016": (2, 3)}
