@@ -12,10 +12,13 @@ from reelmood.plans.corpus import trained_model
 def rescore(messages: DataFrame, model: DataFrame) -> tuple:
     """(scored, rejected) for every record of a topic; copies of a record collapse first.
 
-    Collapsing copies hash-partitions the messages by offset, the partitioning
-    the scorer's final join needs, so documents are shuffled only once.
+    Messages are hash-partitioned by offset once; collapsing copies, counting
+    each review's terms, summing margins per review and per document and the
+    final join back to the documents are all keyed by the offset, so they
+    reuse that partitioning instead of shuffling again, and the model is
+    broadcast into the term join.
     """
-    records = messages.select("msg_offset", "msg_value").dropDuplicates(["msg_offset"])
+    records = messages.select("msg_offset", "msg_value").repartition("msg_offset").distinct()
     return S.score_messages(records, model)
 
 
