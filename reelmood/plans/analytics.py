@@ -26,6 +26,11 @@ def scored_topic(spark: SparkSession, tables: str) -> DataFrame:
     return read_topic(spark, table_path(tables, "scored_messages"))
 
 
+# Movie tables already opened in this process, by folder (the folder names the
+# application and the topic files, and a written table never changes).
+_MOVIE_TABLES: dict = {}
+
+
 def scored_movies(spark: SparkSession, tables: str) -> DataFrame:
     """The movie table of the scored topic, written once per application and reused.
 
@@ -40,9 +45,11 @@ def scored_movies(spark: SparkSession, tables: str) -> DataFrame:
     files = "\n".join(sorted(topic.inputFiles()))
     key = hashlib.sha256(files.encode()).hexdigest()[:16]
     path = f"{shared_dir(spark)}/reelmood/tables/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}/scored_movies"
-    if not sinks.is_committed(spark, path, 0):
-        sinks.write_batch(M.movie_table(topic), path, 0, skip_empty=False)
-    return sinks.read_appended(spark, path).drop(sinks.BATCH_COL)
+    if path not in _MOVIE_TABLES:
+        if not sinks.is_committed(spark, path, 0):
+            sinks.write_batch(M.movie_table(topic), path, 0, skip_empty=False)
+        _MOVIE_TABLES[path] = sinks.read_appended(spark, path).drop(sinks.BATCH_COL)
+    return _MOVIE_TABLES[path]
 
 
 def movies_by_language(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,20 +80,35 @@ def append_writer(out: str, fmt: str = "parquet"):
     return write
 
 
+def committed_attempts(spark: SparkSession, out: str) -> dict:
+    """``{batch_id: attempt}`` of the committed batches, from the commit markers' folder names.
+
+    This is a file-system listing on the driver (no Spark job): one glob over
+    the marker folders, one entry per committed batch.
+    """
+    fs, hpath = _fs(spark, f"{out.rstrip('/')}/{COMMITS}/{BATCH_COL}=*/{ATTEMPT_COL}=*")
+    statuses = fs.globStatus(hpath) or []
+    chosen = {}
+    for st in statuses:
+        attempt_dir = st.getPath()
+        attempt = attempt_dir.getName().split("=", 1)[1]
+        batch = int(attempt_dir.getParent().getName().split("=", 1)[1])
+        chosen[batch] = min(attempt, chosen.get(batch, attempt))
+    return chosen
+
+
 def read_appended(spark: SparkSession, out: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """All committed batches of an output, with their ``batch_id``."""
+    """All committed batches of an output, with their ``batch_id``.
+
+    The committed (batch, attempt) pairs become a filter on partition values,
+    so only committed attempt folders are listed and scanned.
+    """
     out = out.rstrip("/")
-    if not _exists(spark, f"{out}/{COMMITS}"):
+    chosen = committed_attempts(spark, out)
+    if not chosen:
         if schema:
             return spark.createDataFrame([], schema).withColumn(BATCH_COL, F.lit(None).cast("int"))
         return spark.createDataFrame([], f"{BATCH_COL} int")
-    # One marker per committed batch (a batch is never committed twice), read
-    # on the driver: it becomes a filter on partition values, so only the
-    # committed attempt folders are listed and scanned.
-    chosen = {}
-    for r in spark.read.parquet(f"{out}/{COMMITS}").select(BATCH_COL, ATTEMPT_COL).collect():
-        b, a = r[BATCH_COL], r[ATTEMPT_COL]
-        chosen[b] = min(a, chosen.get(b, a))
     keys = [f"{b}/{a}" for b, a in chosen.items()]
     data = spark.read.format(fmt).load(out)
     committed = F.concat_ws("/", F.col(BATCH_COL).cast("string"), F.col(ATTEMPT_COL)).isin(keys)
@@ -107,9 +122,9 @@ def read_batch(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete snapshot written by ``snapshot_writer``."""
-    df = read_appended(spark, out)
-    newest = df.agg(F.max(BATCH_COL)).first()[0]
-    return df.where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+    chosen = committed_attempts(spark, out)
+    newest = max(chosen) if chosen else None
+    return read_appended(spark, out).where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
 
 
 def merged_latest(spark: SparkSession, out: str, keys: list) -> DataFrame:
