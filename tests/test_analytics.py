@@ -257,3 +257,13 @@ def test_totals_agree_and_records_partition(spark, data_root, scale):
     rows = spark.read.parquet(f"{tables}/scored_messages.parquet").collect()
     nonblank = {r.msg_offset for r in rows if not brute.is_blank(r.msg_value)}
     assert valid | rejected == nonblank and not (valid & rejected)
+
+
+def test_word_count_follows_single_space_splitting(spark):
+    from reelmood.functions.measures import word_count
+
+    cases = {"": 1, " ": 0, "   ": 0, "a": 1, "a b": 2, "a  b": 3, " a": 2, "a ": 1, "a\tb": 1, "a \n b ": 3}
+    df = spark.createDataFrame([(k,) for k in cases], "s string")
+    got = {r.s: r.n for r in df.select("s", word_count("s").alias("n")).collect()}
+    assert got == cases
+    assert all(brute.word_count(k) == v for k, v in cases.items())
