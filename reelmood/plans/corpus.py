@@ -18,6 +18,7 @@ from reelmood.operators import text as TX
 from reelmood.session import code_fingerprint, shared_dir
 from reelmood.sources import corpus as C
 from reelmood.sources.tables import read_table
+from reelmood.streaming import sinks
 
 TRAIN_SPLIT = "test"
 EVAL_SPLIT = "train"
@@ -46,27 +47,69 @@ def read_labelled_corpus(spark: SparkSession, tables: str) -> DataFrame:
     return labelled(spark, tables)
 
 
+# Corpus term tables already opened in this process, by folder.
+_TERM_TABLES: dict = {}
+
+
+def _corpus_key(spark: SparkSession, tables: str) -> str:
+    files = "\n".join(sorted(_corpus(spark, tables).inputFiles()))
+    return hashlib.sha256(files.encode()).hexdigest()[:16]
+
+
+def corpus_terms(spark: SparkSession, tables: str) -> DataFrame:
+    """Term counts of every corpus document, written once per application and reused.
+
+    Columns ``doc_id, split, label, term, tf``; ``label`` is null for
+    unlabelled files. Every corpus job (counts, vocabulary, features,
+    training, evaluation, scoring) reads this table instead of decoding and
+    tokenising the texts again, and its lineage ends at the written files.
+    """
+    path = (
+        f"{shared_dir(spark)}/reelmood/tables/{code_fingerprint()}/{spark.sparkContext.applicationId}/"
+        f"{_corpus_key(spark, tables)}/corpus_terms"
+    )
+    if path not in _TERM_TABLES:
+        if not sinks.is_committed(spark, path, 0):
+            corpus = _corpus(spark, tables)
+            unlabelled = C.unlabelled_documents(corpus).withColumn("label", F.lit(None).cast("string"))
+            docs = C.labelled_documents(corpus).unionByName(unlabelled)
+            sinks.write_batch(TX.term_counts(docs, ["doc_id", "split", "label"]), path, 0, skip_empty=False)
+        _TERM_TABLES[path] = sinks.read_appended(spark, path).drop(sinks.BATCH_COL)
+    return _TERM_TABLES[path]
+
+
+def _counts(spark: SparkSession, tables: str, split: str | None = None, labelled_only: bool = True) -> DataFrame:
+    terms = corpus_terms(spark, tables)
+    terms = terms.where(F.col("label").isNotNull()) if labelled_only else terms.where(F.col("label").isNull())
+    if split:
+        terms = terms.where(F.col("split") == split)
+    return terms.select("doc_id", "term", "tf")
+
+
+def _documents(spark: SparkSession, tables: str, split: str) -> DataFrame:
+    """``doc_id, label`` of the labelled documents of one split (with or without terms)."""
+    return labelled(spark, tables).where(F.col("split") == split).select("doc_id", "label")
+
+
 def corpus_term_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Term frequencies of every labelled document."""
-    return TX.term_counts(labelled(spark, tables))
+    return _counts(spark, tables)
 
 
-def training_vocabulary(docs: DataFrame) -> DataFrame:
-    """Vocabulary fitted on the training split of ``docs`` (``doc_id, split, ..., text``)."""
-    train = docs.where(F.col("split") == TRAIN_SPLIT)
-    n_docs = train.count()
-    return TX.fit_vocabulary(TX.term_counts(train), n_docs, MIN_DF, MAX_DF)
+def vocabulary_of(spark: SparkSession, tables: str) -> DataFrame:
+    """Vocabulary fitted on the training split; N counts all training documents."""
+    n_docs = _documents(spark, tables, TRAIN_SPLIT).count()
+    return TX.fit_vocabulary(_counts(spark, tables, TRAIN_SPLIT), n_docs, MIN_DF, MAX_DF)
 
 
 def fit_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF vocabulary of the training split."""
-    return training_vocabulary(labelled(spark, tables))
+    return vocabulary_of(spark, tables)
 
 
 def corpus_tfidf(spark: SparkSession, tables: str) -> DataFrame:
     """Normalised TF-IDF values of all labelled documents over the training vocabulary."""
-    docs = labelled(spark, tables)
-    return TX.tfidf(TX.term_counts(docs), training_vocabulary(docs))
+    return TX.tfidf(_counts(spark, tables), vocabulary_of(spark, tables))
 
 
 def fixed_weight_model(vocabulary: DataFrame) -> DataFrame:
@@ -85,19 +128,15 @@ def fixed_weight_model(vocabulary: DataFrame) -> DataFrame:
 
 def score_corpus_with_fixed_weights(spark: SparkSession, tables: str) -> DataFrame:
     """Margin and label of each evaluation document under the fixed cue-word model."""
-    docs = labelled(spark, tables)
-    model = fixed_weight_model(training_vocabulary(docs))
-    evaluation = docs.where(F.col("split") == EVAL_SPLIT)
-    return ML.score_documents(evaluation, TX.term_counts(evaluation), model)
+    model = fixed_weight_model(vocabulary_of(spark, tables))
+    return ML.score_documents(_documents(spark, tables, EVAL_SPLIT), _counts(spark, tables, EVAL_SPLIT), model)
 
 
-def train_model(docs: DataFrame) -> DataFrame:
-    """Train the sentiment model on the training split of labelled ``docs``."""
-    train = docs.where(F.col("split") == TRAIN_SPLIT).cache()
-    vocab = TX.fit_vocabulary(TX.term_counts(train), train.count(), MIN_DF, MAX_DF).cache()
-    features = TX.tfidf(TX.term_counts(train), vocab)
-    model = ML.train_svm(features, train.select("doc_id", "label"), vocab, SVM_C, SVM_MAX_ITER)
-    return model
+def train_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Train the sentiment model on the training split."""
+    vocab = vocabulary_of(spark, tables).cache()
+    features = TX.tfidf(_counts(spark, tables, TRAIN_SPLIT), vocab)
+    return ML.train_svm(features, _documents(spark, tables, TRAIN_SPLIT), vocab, SVM_C, SVM_MAX_ITER)
 
 
 def model_params(n_train: int) -> dict:
@@ -110,8 +149,7 @@ def model_path(spark: SparkSession, tables: str) -> str:
     The folder is keyed by the library version, the application and the
     corpus files, so all jobs of one application share one trained model.
     """
-    corpus = _corpus(spark, tables)
-    key = hashlib.sha256("\n".join(sorted(corpus.inputFiles())).encode()).hexdigest()[:16]
+    key = _corpus_key(spark, tables)
     return f"{shared_dir(spark)}/reelmood/models/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}"
 
 
@@ -126,13 +164,12 @@ def trained_model(spark: SparkSession, tables: str) -> DataFrame:
         return ML.load_model(spark, path)
     except Exception:
         pass
-    docs = labelled(spark, tables)
-    model = train_model(docs).cache()
-    n_train = docs.where(F.col("split") == TRAIN_SPLIT).count()
+    model = train_model(spark, tables).cache()
+    n_train = _documents(spark, tables, TRAIN_SPLIT).count()
     ML.save_model(model, path, model_params(n_train))
     reloaded = ML.load_model(spark, path)
-    evaluation = docs.where(F.col("split") == EVAL_SPLIT)
-    counts = TX.term_counts(evaluation)
+    evaluation = _documents(spark, tables, EVAL_SPLIT)
+    counts = _counts(spark, tables, EVAL_SPLIT)
     before = ML.score_documents(evaluation, counts, model)
     after = ML.score_documents(evaluation, counts, reloaded)
     diff = before.join(after.withColumnRenamed("margin", "m2").withColumnRenamed("label", "l2"), "doc_id", "full")
@@ -150,16 +187,16 @@ def train_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
 def evaluate_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
     """Per-label recall of the saved model on the evaluation split."""
     model = trained_model(spark, tables)
-    evaluation = labelled(spark, tables).where(F.col("split") == EVAL_SPLIT)
-    scored = ML.score_documents(evaluation, TX.term_counts(evaluation), model).withColumnRenamed("label", "predicted")
-    return ML.recall_by_label(scored.join(evaluation.select("doc_id", "label"), "doc_id"))
+    evaluation = _documents(spark, tables, EVAL_SPLIT)
+    scored = ML.score_documents(evaluation, _counts(spark, tables, EVAL_SPLIT), model).withColumnRenamed("label", "predicted")
+    return ML.recall_by_label(scored.join(evaluation, "doc_id"))
 
 
 def score_unlabelled_corpus(spark: SparkSession, tables: str) -> DataFrame:
     """Labels for the unlabelled corpus files from the saved model."""
     model = trained_model(spark, tables)
-    docs = C.unlabelled_documents(_corpus(spark, tables))
-    return ML.score_documents(docs, TX.term_counts(docs), model)
+    docs = C.unlabelled_documents(_corpus(spark, tables)).select("doc_id")
+    return ML.score_documents(docs, _counts(spark, tables, labelled_only=False), model)
 
 
 def duplicate_texts(docs: DataFrame) -> DataFrame:
