@@ -163,9 +163,6 @@ def rejection_reason(doc: Column, valid: Column) -> Column:
 
 # Typed views of a document that already passed ``is_valid_movie``.
 
-REVIEW_STRUCT = "struct<author:string,url:string,id:string,content:string,sentiment:int>"
-RAW_REVIEW_STRUCT = "struct<author:string,url:string,id:string,content:string>"
-
 
 def get_int(doc: Column, name: str) -> Column:
     return F.variant_get(doc, f"$.{name}", "int")

@@ -38,6 +38,7 @@ def agreement_by_language(messages: DataFrame, model: DataFrame) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
+    from reelmood.functions.measures import sentiment_code
     from reelmood.operators import model as ML
     from reelmood.operators import movies as M
     from reelmood.operators import text as TX
@@ -50,7 +51,7 @@ def agreement_by_language(messages: DataFrame, model: DataFrame) -> DataFrame:
     )
     keys = ["msg_offset", "position"]
     scored = ML.score_documents(reviews, TX.term_counts(reviews, keys), model, keys)
-    new = F.when(F.col("label") == "positive", 1).otherwise(0)
+    new = sentiment_code("label")
     joined = reviews.select(*keys, "original_language", "stored").join(scored.select(*keys, new.alias("new")), keys)
     return (
         joined.groupBy("original_language")

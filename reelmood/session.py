@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +20,6 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def new_subdir(spark: SparkSession, *parts: str) -> str:
-    """A fresh, unique folder below the shared folder."""
-    return "/".join([shared_dir(spark), *parts, uuid.uuid4().hex])
-
-
 def local_session(app: str = "reelmood", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests (UI off, AQE on, UTC)."""
     return (
