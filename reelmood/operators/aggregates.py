@@ -190,3 +190,23 @@ def approx_review_length_quantiles(movies: DataFrame, accuracy: int = 100000) ->
             F.col("q")[1].cast("double").alias("p90"),
         )
     )
+
+
+def authors_across_languages(movies: DataFrame) -> DataFrame:
+    """Review authors who wrote about movies in two or more original languages.
+
+    Reviews are counted per (author, language) first — a partial aggregate,
+    so one prolific author is combined map-side — and each author then
+    gathers at most one entry per language.
+    """
+    pairs = movies.select("original_language", F.explode("reviews.author").alias("author"))
+    per_lang = pairs.groupBy("author", "original_language").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_lang.groupBy("author")
+        .agg(
+            F.count(F.lit(1)).alias("n_languages"),
+            F.sum("n").alias("n_reviews"),
+            F.array_sort(F.collect_list(F.struct("original_language", F.col("n").alias("n_reviews")))).alias("languages"),
+        )
+        .where(F.col("n_languages") >= 2)
+    )

@@ -201,3 +201,8 @@ def infer_schema(messages: DataFrame) -> DataFrame:
 def infer_scored_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Scored documents decoded with a schema inferred from the batch, for the archive."""
     return infer_schema(scored_topic(spark, tables))
+
+
+def review_authors_across_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Authors reviewing movies in several original languages, with review counts per language."""
+    return A.authors_across_languages(scored_movies(spark, tables))

@@ -310,3 +310,30 @@ SELECT movie_id, CAST(i AS INTEGER) AS position,
        CASE WHEN json_type(body, '$.total_results') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.total_results') AS INTEGER) END AS total_results
 FROM reviews
 """
+
+
+def listing_changes(catalog_pages: DataFrame) -> DataFrame:
+    """Movies whose listing differs between successful fetches of the same (year, page).
+
+    Each listing is reduced to a SHA-256 digest of its JSON text before
+    grouping, so the shuffle carries digests, not listings.
+    """
+    ok = R.with_body(catalog_pages.where(R.in_crawl_range())).where("ok")
+    entries = ok.select("release_year", "page", "response_id", F.explode("results").alias("entry"))
+    keyed = entries.where(J.is_whole_long(F.col("entry"), "$.id")).select(
+        "release_year",
+        "page",
+        F.variant_get("entry", "$.id", "bigint").alias("movie_id"),
+        "response_id",
+        F.sha2(F.to_json("entry"), 256).alias("digest"),
+    )
+    return (
+        keyed.groupBy("release_year", "page", "movie_id")
+        .agg(F.countDistinct("response_id").alias("n_fetches"), F.countDistinct("digest").alias("n_versions"))
+        .where(F.col("n_versions") >= 2)
+    )
+
+
+def catalog_listing_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Catalog listings that changed between fetches of the same page."""
+    return listing_changes(_catalog(spark, tables))
