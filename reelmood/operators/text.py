@@ -22,7 +22,7 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 # A vocabulary or model table of at most this many terms is broadcast to the
 # tasks that join against it (its row count is checked first); larger ones go
 # through a shuffle join, where adaptive execution splits skewed term keys.
-BROADCAST_MAX_TERMS = 2_000_000
+BROADCAST_MAX_TERMS = 1_000_000
 
 
 def by_term_side(table: DataFrame) -> DataFrame:
