@@ -42,6 +42,7 @@ def test_rates_survive_a_restart(spark, scratch):
 
 def test_archive_and_side_outputs_have_no_repeats(spark, scratch):
     topic = f"{scratch}/topic"
+    # Made-up topic values: the six movies plus a blank, a malformed and an invalid record.
     vals = SIX_MOVIES + ["", "{'bad': 1}", '{"id": 1}']
     _land(spark, topic, "part1", _rows(vals[:5], 0))
     _land(spark, topic, "part2", _rows(vals[5:], 5) + [(1, None, None, vals[1])])
@@ -80,6 +81,7 @@ def test_latest_movie_per_id_is_merged_across_batches(spark, scratch):
 
 def test_backlog_of_bad_records_ends(spark, scratch):
     topic = f"{scratch}/topic"
+    # Made-up backlog holding only broken records.
     _land(spark, topic, "part1", _rows(["{", " ", "[1]"], 0))
     JB.start_drain(_stream(spark, topic), f"{scratch}/drain", f"{scratch}/ck").awaitTermination()
     r = sinks.latest_snapshot(spark, f"{scratch}/drain").first()
