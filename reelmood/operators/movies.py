@@ -132,3 +132,27 @@ def movie_table(messages: DataFrame, dedupe_within: str | None = None) -> DataFr
         reviews.alias("reviews"),
         dedupe_within=dedupe_within,
     )
+
+
+def raw_records(messages: DataFrame) -> DataFrame:
+    """One narrow row per raw-topic message: its outcome against the raw schema and its keys.
+
+    Columns ``msg_offset, msg_ts, blank, valid, reason, movie_id`` (when valid),
+    ``n_reviews`` (when valid), ``doc_id`` (the id whenever the value is one
+    JSON object with a whole-number id) and ``digest`` (SHA-256 of the
+    untrimmed value). Every raw-topic report reads these few columns instead
+    of parsing the documents again.
+    """
+    docs = with_documents(messages.select("msg_offset", "msg_ts", "msg_value"), scored=False)
+    d = F.col("doc")
+    return docs.select(
+        "msg_offset",
+        "msg_ts",
+        "blank",
+        "valid",
+        "reason",
+        F.when(F.col("valid"), J.get_int(d, "id")).alias("movie_id"),
+        F.when(F.col("valid"), J.review_count(d)).alias("n_reviews"),
+        F.when(J.is_whole_long(d, "$.id"), F.variant_get(d, "$.id", "bigint")).alias("doc_id"),
+        F.sha2("msg_value", 256).alias("digest"),
+    )

@@ -159,12 +159,13 @@ def catalog_crawl_report(spark: SparkSession, tables: str) -> DataFrame:
     return crawl_report(_catalog(spark, tables))
 
 
-def missing_from_topic(catalog_pages: DataFrame, review_pages: DataFrame, raw_messages: DataFrame) -> DataFrame:
+def missing_from_topic(catalog_pages: DataFrame, review_pages: DataFrame, raw_records: DataFrame) -> DataFrame:
     """Crawled movies with reviews whose id never appears on the raw topic.
 
-    Every usable in-range catalog response counts (not only the latest). The
-    topic side is reduced to distinct ids before the anti-join, so its shuffle
-    is one small row per movie.
+    Every usable in-range catalog response counts (not only the latest).
+    ``raw_records`` is ``operators.movies.raw_records`` of the topic; it is
+    reduced to distinct ids before the anti-join, so its shuffle is one small
+    row per movie.
     """
     ok = R.with_body(catalog_pages.where(R.in_crawl_range())).where("ok")
     entries = ok.select(F.explode("results").alias("entry"))
@@ -174,20 +175,15 @@ def missing_from_topic(catalog_pages: DataFrame, review_pages: DataFrame, raw_me
     reviewed = R.latest_review_pages(review_pages, with_results=False).where(F.col("n_results") > 0).select(
         "movie_id", F.col("n_results").cast("int").alias("n_reviews")
     )
-    topic_docs = J.with_document(raw_messages.select("msg_value"), "msg_value")
-    topic_ids = (
-        topic_docs.where(J.is_whole_long(F.col("doc"), "$.id"))
-        .select(F.variant_get("doc", "$.id", "bigint").alias("movie_id"))
-        .distinct()
-    )
+    topic_ids = raw_records.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("movie_id")).distinct()
     return ids.join(reviewed, "movie_id", "inner").join(topic_ids, "movie_id", "left_anti")
 
 
 def catalog_movies_missing_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Crawled, reviewed movies that never reached the raw topic."""
-    from reelmood.plans.topics import raw_topic
+    from reelmood.plans.topics import raw_table
 
-    return missing_from_topic(_catalog(spark, tables), _reviews(spark, tables), raw_topic(spark, tables))
+    return missing_from_topic(_catalog(spark, tables), _reviews(spark, tables), raw_table(spark, tables))
 
 
 # DuckDB statement of ``rejected_api_responses``, used as a cross-check. A body is

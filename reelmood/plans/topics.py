@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions import jsondoc as J
 from reelmood.operators import movies as M
+from reelmood.session import code_fingerprint, shared_dir
 from reelmood.sources.tables import table_path
 from reelmood.sources.topics import read_topic
+from reelmood.streaming import sinks
 
 
 def raw_topic(spark: SparkSession, tables: str) -> DataFrame:
@@ -25,47 +29,58 @@ def nonblank_messages(spark: SparkSession, tables: str) -> DataFrame:
     return nonblank(raw_topic(spark, tables)).select("msg_offset", "msg_value")
 
 
-def validate_raw(messages: DataFrame) -> DataFrame:
+# Raw record tables already opened in this process, by folder.
+_RAW_TABLES: dict = {}
+
+
+def raw_table(spark: SparkSession, tables: str) -> DataFrame:
+    """``operators.movies.raw_records`` of the raw topic, written once per application and reused.
+
+    Validation, review counts, republishing and crawl coverage reports all
+    read this narrow table, so the raw documents are parsed once per run and
+    the reports' lineage ends at the written files.
+    """
+    topic = raw_topic(spark, tables)
+    key = hashlib.sha256("\n".join(sorted(topic.inputFiles())).encode()).hexdigest()[:16]
+    path = f"{shared_dir(spark)}/reelmood/tables/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}/raw_records"
+    if path not in _RAW_TABLES:
+        if not sinks.is_committed(spark, path, 0):
+            sinks.write_batch(M.raw_records(topic), path, 0, skip_empty=False)
+        _RAW_TABLES[path] = sinks.read_appended(spark, path).drop(sinks.BATCH_COL)
+    return _RAW_TABLES[path]
+
+
+def validate_raw(records: DataFrame) -> DataFrame:
     """Each non-blank raw record marked valid or rejected (``malformed`` / ``schema``)."""
-    docs = M.with_documents(messages.select("msg_offset", "msg_value"), scored=False)
-    return docs.where(~F.col("blank")).select(
-        "msg_offset",
-        "valid",
-        "reason",
-        F.when(F.col("valid"), J.get_int(F.col("doc"), "id")).alias("movie_id"),
-    )
+    return records.where(~F.col("blank")).select("msg_offset", "valid", "reason", "movie_id")
 
 
 def validate_raw_movies(spark: SparkSession, tables: str) -> DataFrame:
     """Raw records checked against the raw movie schema (reviews need no sentiment)."""
-    return validate_raw(raw_topic(spark, tables))
+    return validate_raw(raw_table(spark, tables))
 
 
-def reviewed(messages: DataFrame) -> DataFrame:
+def reviewed(records: DataFrame) -> DataFrame:
     """Valid raw documents with at least one review; every republished copy gives a row."""
-    recs = M.valid_movies(messages, *M.pick("movie_id", "n_reviews"), scored=False, dedupe=False)
-    return recs.where(F.col("n_reviews") > 0)
+    return records.where(F.col("valid") & (F.col("n_reviews") > 0)).select("msg_offset", "movie_id", "n_reviews")
 
 
 def reviewed_movies(spark: SparkSession, tables: str) -> DataFrame:
     """Valid raw documents that have reviews, with their review count."""
-    return reviewed(raw_topic(spark, tables))
+    return reviewed(raw_table(spark, tables))
 
 
-def republished(messages: DataFrame) -> DataFrame:
+def republished(records: DataFrame) -> DataFrame:
     """Movie ids published in two or more records, with how often and over what span.
 
-    Distinct values are counted on SHA-256 digests of the untrimmed text, so
-    the shuffle carries 32-byte digests instead of whole documents.
+    Distinct values are counted on the SHA-256 digests of the untrimmed text,
+    so the shuffle carries 32-byte digests instead of whole documents; the
+    distinct count first groups by (id, digest), which spreads one heavily
+    republished movie over many tasks.
     """
-    parsed = J.with_document(messages.select("msg_ts", "msg_value"), "msg_value")
-    ids = parsed.where(J.is_whole_long(F.col("doc"), "$.id")).select(
-        F.variant_get("doc", "$.id", "bigint").alias("movie_id"),
-        "msg_ts",
-        F.sha2("msg_value", 256).alias("digest"),
-    )
+    ids = records.where(F.col("doc_id").isNotNull())
     return (
-        ids.groupBy("movie_id")
+        ids.groupBy(F.col("doc_id").alias("movie_id"))
         .agg(
             F.count(F.lit(1)).alias("n_records"),
             F.countDistinct("digest").alias("n_distinct_values"),
@@ -78,7 +93,7 @@ def republished(messages: DataFrame) -> DataFrame:
 
 def republished_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Raw documents published more than once."""
-    return republished(raw_topic(spark, tables))
+    return republished(raw_table(spark, tables))
 
 
 def first_copies(messages: DataFrame) -> DataFrame:

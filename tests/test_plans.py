@@ -36,11 +36,12 @@ def _no_python(plan):
 
 def test_documents_are_parsed_once(spark, data_root):
     tables = f"{data_root}/sf0.01"
-    for df in (M.movie_table(P.scored_topic(spark, tables)), T.validate_raw_movies(spark, tables)):
+    jobs = [(M.movie_table(P.scored_topic(spark, tables)), ["msg_key", "msg_ts"]), (M.raw_records(T.raw_topic(spark, tables)), ["msg_key"])]
+    for df, unread in jobs:
         plan = _plan(df)
         assert plan.count("parseJson") == 1 and _no_python(plan) and "SortAggregate" not in plan
         scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
-        assert scan and all("msg_key" not in s and "msg_ts" not in s for s in scan)
+        assert scan and all(c not in s for s in scan for c in unread)
 
 
 @pytest.mark.parametrize("job", METRICS, ids=lambda j: j.__name__)
