@@ -293,15 +293,32 @@ def recall_by_label(scored: DataFrame) -> DataFrame:
 
 
 def save_model(model: DataFrame, path: str, params: dict) -> None:
-    """Write the model table and a one-row parameter table next to it (to a new folder)."""
+    """Write the model table and a one-row parameter table below ``path``.
+
+    Both are written once with commit markers (see ``streaming.sinks``): a
+    save that died half-way is never read, and nothing is overwritten.
+    """
+    from reelmood.streaming import sinks
+
     spark = model.sparkSession
-    model.write.parquet(f"{path}/weights")
-    spark.createDataFrame([params]).write.parquet(f"{path}/params")
+    sinks.write_batch(model, f"{path}/weights", 0, skip_empty=False)
+    sinks.write_batch(spark.createDataFrame([params]), f"{path}/params", 0, skip_empty=False)
+
+
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """True when a complete model (weights and parameters) is saved at ``path``."""
+    from reelmood.streaming import sinks
+
+    return sinks.is_committed(spark, f"{path}/weights", 0) and sinks.is_committed(spark, f"{path}/params", 0)
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/weights")
+    from reelmood.streaming import sinks
+
+    return sinks.read_appended(spark, f"{path}/weights").drop(sinks.BATCH_COL)
 
 
 def load_params(spark: SparkSession, path: str) -> dict:
-    return spark.read.parquet(f"{path}/params").first().asDict()
+    from reelmood.streaming import sinks
+
+    return sinks.read_appended(spark, f"{path}/params").drop(sinks.BATCH_COL).first().asDict()

@@ -160,10 +160,8 @@ def trained_model(spark: SparkSession, tables: str) -> DataFrame:
     evaluation documents exactly as the in-memory model did.
     """
     path = model_path(spark, tables)
-    try:
+    if ML.is_saved(spark, path):
         return ML.load_model(spark, path)
-    except Exception:
-        pass
     model = train_model(spark, tables).cache()
     n_train = _documents(spark, tables, TRAIN_SPLIT).count()
     ML.save_model(model, path, model_params(n_train))
