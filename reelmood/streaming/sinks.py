@@ -14,6 +14,10 @@ Readers rebuild the current table from the committed attempts:
 * ``latest_snapshot`` reads only the newest batch (complete snapshots);
 * ``merged_latest`` keeps, per key, the row of the newest batch that touched
   the key (a merge-on-read table for update-mode streams).
+
+Batch jobs use the same write-once scheme with a single batch ``0`` for the
+tables they share within a run (the movie, raw-record and corpus term
+tables) and for saved models.
 """
 
 from __future__ import annotations
