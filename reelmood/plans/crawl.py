@@ -333,3 +333,42 @@ def listing_changes(catalog_pages: DataFrame) -> DataFrame:
 def catalog_listing_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Catalog listings that changed between fetches of the same page."""
     return listing_changes(_catalog(spark, tables))
+
+
+# DuckDB statement of ``attach_reviews_to_catalog``, used as a cross-check. A listing's
+# id counts when it is a whole number in the signed 32-bit range.
+ATTACH_REVIEWS_TO_CATALOG_SQL = """
+WITH cat AS (
+  SELECT response_id, release_year, page, fetched_at, body FROM catalog_pages
+  WHERE release_year BETWEEN 1950 AND 2016 AND page BETWEEN 1 AND 999
+    AND http_status = 200 AND body IS NOT NULL AND json_valid(body)
+), cat_ok AS (
+  SELECT * FROM cat WHERE json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.results'), '') = 'ARRAY'
+), cat_latest AS (
+  SELECT *, row_number() OVER (PARTITION BY release_year, page ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM cat_ok
+), positions AS (
+  SELECT release_year, page, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS i
+  FROM cat_latest WHERE rn = 1
+), listings AS (
+  SELECT release_year, page, i, json_extract(body, '$.results[' || i || ']') AS entry FROM positions
+), ids AS (
+  SELECT release_year, page, i,
+         CASE WHEN json_type(entry, '$.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                   AND CAST(json_extract(entry, '$.id') AS DOUBLE) = floor(CAST(json_extract(entry, '$.id') AS DOUBLE))
+                   AND CAST(json_extract(entry, '$.id') AS DOUBLE) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(CAST(json_extract(entry, '$.id') AS DOUBLE) AS INTEGER) END AS movie_id
+  FROM listings
+), rev_ok AS (
+  SELECT movie_id, request_id, fetched_at, body FROM review_pages
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body)
+), rev_usable AS (
+  SELECT * FROM rev_ok WHERE json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.results'), '') = 'ARRAY'
+), rev_latest AS (
+  SELECT movie_id, json_array_length(body, '$.results') AS n,
+         row_number() OVER (PARTITION BY movie_id ORDER BY fetched_at DESC, request_id DESC) AS rn
+  FROM rev_usable
+)
+SELECT l.release_year, l.page, CAST(l.i AS INTEGER) AS position, l.movie_id, CAST(r.n AS INTEGER) AS n_reviews
+FROM ids l JOIN rev_latest r ON r.rn = 1 AND CAST(l.movie_id AS BIGINT) = r.movie_id
+"""
