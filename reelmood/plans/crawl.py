@@ -372,3 +372,41 @@ WITH cat AS (
 SELECT l.release_year, l.page, CAST(l.i AS INTEGER) AS position, l.movie_id, CAST(r.n AS INTEGER) AS n_reviews
 FROM ids l JOIN rev_latest r ON r.rn = 1 AND CAST(l.movie_id AS BIGINT) = r.movie_id
 """
+
+
+# DuckDB statement of ``flatten_catalog_pages``, used as a cross-check.
+FLATTEN_CATALOG_PAGES_SQL = """
+WITH cat AS (
+  SELECT response_id, release_year, page, fetched_at, body FROM catalog_pages
+  WHERE release_year BETWEEN 1950 AND 2016 AND page BETWEEN 1 AND 999
+    AND http_status = 200 AND body IS NOT NULL AND json_valid(body)
+), cat_ok AS (
+  SELECT * FROM cat WHERE json_type(body) = 'OBJECT' AND coalesce(json_type(body, '$.results'), '') = 'ARRAY'
+), cat_latest AS (
+  SELECT *, row_number() OVER (PARTITION BY release_year, page ORDER BY fetched_at DESC, response_id DESC) AS rn
+  FROM cat_ok
+), positions AS (
+  SELECT release_year, page, body, unnest(range(CAST(json_array_length(body, '$.results') AS BIGINT))) AS i
+  FROM cat_latest WHERE rn = 1
+), listings AS (
+  SELECT release_year, page, i, json_extract(body, '$.results[' || i || ']') AS entry FROM positions
+), typed AS (
+  SELECT release_year, page, i, entry,
+         CASE WHEN json_type(entry, '$.genre_ids') = 'ARRAY' THEN json_extract(entry, '$.genre_ids[*]') END AS genres
+  FROM listings
+)
+SELECT release_year, page, CAST(i AS INTEGER) AS position,
+       CASE WHEN json_type(entry, '$.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND CAST(json_extract(entry, '$.id') AS DOUBLE) = floor(CAST(json_extract(entry, '$.id') AS DOUBLE))
+                 AND CAST(json_extract(entry, '$.id') AS DOUBLE) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(CAST(json_extract(entry, '$.id') AS DOUBLE) AS INTEGER) END AS movie_id,
+       CASE WHEN json_type(entry, '$.title') = 'VARCHAR' THEN json_extract_string(entry, '$.title') END AS title,
+       CASE WHEN json_type(entry, '$.release_date') = 'VARCHAR' THEN json_extract_string(entry, '$.release_date') END AS release_date,
+       CASE WHEN json_type(entry, '$.original_language') = 'VARCHAR' THEN json_extract_string(entry, '$.original_language') END AS original_language,
+       CASE WHEN genres IS NOT NULL AND coalesce(list_bool_and(list_transform(genres, lambda g:
+                 json_type(g) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                 AND CAST(g AS DOUBLE) = floor(CAST(g AS DOUBLE))
+                 AND CAST(g AS DOUBLE) BETWEEN -2147483648 AND 2147483647)), true)
+            THEN list_transform(genres, lambda g: CAST(CAST(g AS DOUBLE) AS INTEGER)) END AS genre_ids
+FROM typed
+"""
