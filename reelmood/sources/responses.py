@@ -72,7 +72,9 @@ def latest_review_pages(review_pages: DataFrame, with_results: bool = True) -> D
     """
     keep = {
         "n_results": F.size("results"),
-        "total_results": F.try_variant_get("doc", "$.total_results", "int"),
+        "total_results": F.when(
+            J.is_whole_int(F.col("doc"), "$.total_results"), F.try_variant_get("doc", "$.total_results", "int")
+        ),
     }
     if with_results:
         keep["results"] = F.col("results")
