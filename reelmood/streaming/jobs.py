@@ -265,3 +265,31 @@ def start_drain(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuer
     """Consume the backlog present at start, stop, and keep the counts of what was read."""
     w = drain_counts(messages).writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(out))
     return _start(w, checkpoint, True, "0 seconds")
+
+
+def start_scoring_to_topic(
+    messages: DataFrame, model: DataFrame, topic_out: str, rejected_out: str, checkpoint: str, **kw
+) -> tuple:
+    """Score the raw stream into a scored-topic landing other streams can read.
+
+    One stateless, shuffle-free streaming plan: each review is labelled in its
+    own row by the broadcast model, and the scored documents are appended
+    with Spark's file sink, whose commit log makes every file visible exactly
+    once to a downstream ``stream_topic`` reader. Unscorable records go to
+    ``rejected_out`` through a second query. Returns both queries.
+    """
+    labeller = S.review_labeller(model)
+    parsed = S.with_scorable(messages.select("msg_offset", "msg_value"))
+    ok = parsed.where(F.col("reason").isNull()).select("msg_offset", "doc")
+    scored = S.score_nested_in_row(ok, labeller).select(
+        "msg_offset",
+        F.current_timestamp().alias("msg_ts"),
+        F.lit(None).cast("string").alias("msg_key"),
+        F.col("document").alias("msg_value"),
+    )
+    w = scored.writeStream.format("parquet").option("path", topic_out).outputMode("append")
+    q1 = _start(w, f"{checkpoint}/scored", kw.get("available_now", True), kw.get("every", "2 seconds"))
+    rejected = parsed.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "msg_value")
+    w2 = rejected.writeStream.format("parquet").option("path", rejected_out).outputMode("append")
+    q2 = _start(w2, f"{checkpoint}/rejected", kw.get("available_now", True), kw.get("every", "2 seconds"))
+    return q1, q2

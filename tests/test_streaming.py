@@ -132,3 +132,27 @@ def test_bounded_copy_state_gives_the_same_totals(spark, scratch):
         JB.start_metric(_stream(spark, topic), A.positive_rate_by_year, out, ck, ["year"], dedupe_within="1 hour").awaitTermination()
     final = {r.year: (r.n_positive, r.n_reviews) for r in sinks.latest_snapshot(spark, out).collect()}
     assert final == {"1950": (2, 4), "2000": (0, 1), "2016": (2, 3)}
+
+
+def test_score_then_aggregate_across_a_restart(spark, data_root, scratch):
+    from reelmood.plans.corpus import trained_model
+
+    tables = f"{data_root}/sf0.01"
+    model = trained_model(spark, tables)
+    raw = spark.read.parquet(f"{tables}/movie_messages.parquet").orderBy("msg_offset").collect()
+    rows = [(r.msg_offset, r.msg_ts, r.msg_key, r.msg_value) for r in raw]
+    half = len(rows) // 2
+    topic, scored_topic, series = f"{scratch}/raw", f"{scratch}/scored", f"{scratch}/series"
+    _land(spark, topic, "part1", rows[:half])
+    for part in ("part2", None):
+        for q in JB.start_scoring_to_topic(_stream(spark, topic), model, scored_topic, f"{scratch}/rej", f"{scratch}/ck1"):
+            q.awaitTermination()
+        scored_stream = stream_topic(spark, scored_topic, max_files_per_trigger=1)
+        JB.start_metric(scored_stream, A.positive_rate_by_year, series, f"{scratch}/ck2", ["year"]).awaitTermination()
+        if part:
+            _land(spark, topic, part, rows[half:])
+    final = {r.year: (r.n_positive, r.n_reviews) for r in sinks.latest_snapshot(spark, series).collect()}
+    landed = spark.read.parquet(scored_topic)
+    assert landed.count() == landed.select("msg_offset").distinct().count()
+    batch = {r.year: (r.n_positive, r.n_reviews) for r in A.positive_rate_by_year(M.movie_table(landed)).collect()}
+    assert final == batch and final
