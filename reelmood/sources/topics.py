@@ -29,6 +29,8 @@ def stream_topic(
     ``file_glob`` keeps only matching file names (a landing that shares its
     folder with other tables). ``max_files_per_trigger`` bounds a micro-batch
     so a large backlog is consumed in steps instead of one giant first batch.
+    For a landing written by a streaming file sink, pass its folder itself:
+    Spark then reads only the files the sink's commit log lists.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
