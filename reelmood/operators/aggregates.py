@@ -210,3 +210,10 @@ def authors_across_languages(movies: DataFrame) -> DataFrame:
         )
         .where(F.col("n_languages") >= 2)
     )
+
+
+def positive_rate_by_decade(movies: DataFrame) -> DataFrame:
+    """Positive share of reviews per release decade (``"2010"`` for 2010 to 2019), by review."""
+    year = release_year("release_date")
+    recs = _per_record(movies, decade=F.when(year.isNotNull(), F.concat(F.substring(year, 1, 3), F.lit("0"))))
+    return _rates(recs.where(F.col("decade").isNotNull()), ["decade"])

@@ -206,3 +206,8 @@ def infer_scored_schema(spark: SparkSession, tables: str) -> DataFrame:
 def review_authors_across_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Authors reviewing movies in several original languages, with review counts per language."""
     return A.authors_across_languages(scored_movies(spark, tables))
+
+
+def review_sentiment_by_release_decade(spark: SparkSession, tables: str) -> DataFrame:
+    """Positive share of reviews per release decade, a coarser series than years."""
+    return A.positive_rate_by_decade(scored_movies(spark, tables))

@@ -103,3 +103,20 @@ def test_listing_changes_on_made_up_pages(spark):
     df = spark.createDataFrame(rows, "response_id bigint, release_year int, page int, fetched_at timestamp, http_status int, body string")
     got = [(r.release_year, r.page, r.movie_id, r.n_fetches, r.n_versions) for r in C.listing_changes(df).collect()]
     assert got == [(2000, 1, 7, 2, 2)]
+
+
+def test_review_sentiment_by_release_decade(spark, data_root):
+    from collections import defaultdict
+
+    tables = f"{data_root}/sf0.1"
+    rows = [(r.msg_offset, r.msg_value) for r in spark.read.parquet(f"{tables}/scored_messages.parquet").collect()]
+    rates = defaultdict(lambda: [0, 0])
+    for _, o in brute.valid_docs(rows):
+        d = o["release_date"]
+        if len(d) >= 4 and o["comments"]:
+            key = d[:3] + "0"
+            rates[key][0] += sum(r["sentiment"] for r in o["comments"])
+            rates[key][1] += len(o["comments"])
+    want = {k: (p, n, p / n) for k, (p, n) in rates.items()}
+    got = {r.decade: (r.n_positive, r.n_reviews, r.positive_rate) for r in P.review_sentiment_by_release_decade(spark, tables).collect()}
+    assert got == want and want
