@@ -22,7 +22,7 @@ from reelmood.sources.tables import read_table
 
 SPACE = "▁"
 #: Bytes of text whose words are looked up together, and characters of different words that are searched together.
-BATCH_BYTES, SEARCH_CHARS = 32 << 20, 1 << 20
+BATCH_BYTES, SEARCH_CHARS = 8 << 20, 1 << 19
 _NEVER = np.iinfo(np.int64).max
 
 
