@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 _TYPES = {"int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary()}
 #: Bytes of text in a batch.
-BATCH_BYTES = 20 << 20
+BATCH_BYTES = 8 << 20
 
 
 def table(columns: Iterable[Iterable[object]], schema: str) -> pa.Table:
