@@ -31,6 +31,15 @@ def table_of_rows(rows: list[tuple], schema: str) -> pa.Table:
     return table(zip(*rows, strict=True) if rows else [[]] * len(schema.split(", ")), schema)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Record batches cut to about ``most`` bytes of text each."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // most
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            yield batch.slice(a, b - a)
+
+
 def batch_count(docs: DataFrame) -> int:
     """Batches that hold BATCH_BYTES of text each on average."""
     return docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0] // BATCH_BYTES + 1

@@ -73,7 +73,7 @@ _SKETCH = "doc_id bigint, n_shingles bigint, digest binary, low binary, bands bi
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in lookup.small_batches(batches):
         shingles, sizes = shingle_sets(batch["text"], size)
         full = np.flatnonzero(sizes)
         low, bands, digest = ([b""] * len(sizes) for _ in range(3))
@@ -91,7 +91,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in lookup.small_batches(batches):
         shingles, sizes = shingle_sets(batch["text"], size)
         packed = [lookup.pack_keys(x) for x in np.split(shingles, np.cumsum(sizes)[:-1])]
         yield from lookup.table([batch["doc_id"], sizes, packed], "doc_id bigint, n int, keys binary").to_batches()

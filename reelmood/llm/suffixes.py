@@ -264,7 +264,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     dealt = docs.select("doc_id", F.col("text").cast("binary").alias("text"), lookup.batch_of(batches).alias("batch")).repartition("batch")
     groups = dealt.groupBy("batch")
     shared = groups.applyInArrow(_ask(batches), _ASKED).groupBy("part").applyInArrow(_find_shared, _SHARED)
-    segments = groups.cogroup(shared.groupBy("batch")).applyInArrow(_send(4 * batches), _SEGMENTS)
+    segments = groups.cogroup(shared.groupBy("batch")).applyInArrow(_send(16 * batches), _SEGMENTS)
     masks = segments.groupBy("part").applyInArrow(_compare, _MASKS)
     return groups.cogroup(masks.groupBy("batch")).applyInArrow(_cut, _KEPT)
 
