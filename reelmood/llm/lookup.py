@@ -32,12 +32,12 @@ def table_of_rows(rows: list[tuple], schema: str) -> pa.Table:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Record batches cut to about ``most`` bytes of text each."""
+    """Record batches cut to about ``most`` bytes of text each, as copies: string kernels misread long slices."""
     for batch in batches:
         part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // most
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            yield batch.slice(a, b - a)
+            yield batch.take(pa.array(np.arange(a, b)))
 
 
 def batch_count(docs: DataFrame) -> int:
