@@ -30,7 +30,7 @@ CHUNK = 1 << 17
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ASKED = "batch int, part int, n int, keys binary, many binary"
 _SHARED = "batch int, part int, n int, shared binary"
-_SEGMENTS = "batch int, part int, n int, keys binary, docs binary, sizes binary, text binary"
+_SEGMENTS = "batch int, part int, n int, keys binary, anchors binary, docs binary, sizes binary, text binary"
 _MASKS = "batch int, n int, keys binary, masks binary"
 _KEPT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, spans binary, kept binary"
 
@@ -150,7 +150,7 @@ def _send(parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             m = mine[s]
             size = batch.count[m] + PASSAGE - 1
             text = batch.data[np.arange(size.sum()) + np.repeat(batch.start[m] - (np.cumsum(size) - size), size)]
-            packed = (batch.key[m].tobytes(), batch.doc[m].tobytes(), batch.count[m].astype(np.uint8).tobytes(), text.tobytes())
+            packed = (batch.key[m].tobytes(), lookup.pack_keys(batch.anchor[m]), batch.doc[m].tobytes(), batch.count[m].astype(np.uint8).tobytes(), text.tobytes())
             rows.append((docs["batch"][0].as_py(), part, len(m), *packed))
         return lookup.table_of_rows(rows, _SEGMENTS)
 
@@ -186,6 +186,20 @@ def refine_buckets(text: np.ndarray, length: int) -> np.ndarray:
     return pointer
 
 
+def _seen_before(text: np.ndarray, begin: np.ndarray, count: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Bits that tell which passages of each segment also lie in a segment of an earlier document."""
+    size = count + PASSAGE - 1
+    base = np.cumsum(size) - size
+    pointer = refine_buckets(text[np.arange(size.sum()) + np.repeat(begin - base, size)], PASSAGE)
+    owner = np.repeat(np.arange(len(count)), count)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    passage = pointer[base[owner] + nth]
+    earliest = np.full(len(pointer), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, passage, docs[owner])
+    seen = earliest[passage] < docs[owner]
+    return np.bincount(owner, np.where(seen, 2.0**nth, 0.0), minlength=len(count)).astype(np.uint32)
+
+
 def _compare(segments: pa.Table) -> pa.Table:
     """For each segment, which of its passages a document before its own has, as bits."""
     rows = segments.to_pylist()
@@ -197,17 +211,14 @@ def _compare(segments: pa.Table) -> pa.Table:
     order = np.lexsort((docs, keys))  # equal segments are compared once, for their first document
     new = np.append(True, keys[order][1:] != keys[order][:-1])
     one = order[new]
+    anchors = np.concatenate([lookup.unpack_keys(r["anchors"], r["n"]) for r in rows])[one]
     copies = np.empty(len(keys), dtype=np.int64)
     copies[order] = np.cumsum(new) - 1
-    base = np.cumsum(size[one]) - size[one]
-    pointer = refine_buckets(text[np.arange(size[one].sum()) + np.repeat(begin[one] - base, size[one])], PASSAGE)
-    owner = np.repeat(np.arange(len(one)), counts[one])
-    nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts[one]) - counts[one], counts[one])
-    passage = pointer[base[owner] + nth]
-    earliest = np.full(len(pointer), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, passage, docs[one][owner])
-    seen = earliest[passage] < docs[one][owner]
-    mask = np.bincount(owner, np.where(seen, 2.0**nth, 0.0), minlength=len(one)).astype(np.uint32)
+    mask = np.zeros(len(one), dtype=np.uint32)
+    _, which, meet = np.unique(anchors, return_inverse=True, return_counts=True)
+    met = np.flatnonzero(meet[which] > 1)  # a segment that is alone at its anchor shares no passage
+    if len(met):
+        mask[met] = _seen_before(text, begin[one[met]], counts[one[met]], docs[one[met]])
     every = (2.0**counts - 1).astype(np.uint32)
     masks = np.where(docs > docs[one][copies], every, mask[copies])
     out, at = [], 0
@@ -238,10 +249,12 @@ def _cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         at = order[np.minimum(np.searchsorted(keys[order], different), len(keys) - 1)]
         told = np.where(keys[at] == different, masks[at], np.uint32(0))
         mask = np.where(batch.doc > batch.doc[first][which], np.uint32(2**LONGEST - 1), told[which])
-        for nth in range(LONGEST):
-            start = nth + batch.start[((mask >> np.uint32(nth)) & 1 > 0) & (batch.count > nth)]
-            change[: len(batch.data)] += np.bincount(start, minlength=len(batch.data)).astype(np.int32)
-            change[PASSAGE:] -= np.bincount(start, minlength=len(batch.data) + 1 - PASSAGE).astype(np.int32)
+        gone = np.flatnonzero(mask)
+        bits = (mask[gone, None] >> np.arange(LONGEST, dtype=np.uint32)) & 1 > 0
+        segment, nth = np.nonzero(bits & (np.arange(LONGEST) < batch.count[gone, None]))
+        start = batch.start[gone[segment]] + nth
+        change[start] = 1  # a passage has one place, so none starts twice
+        np.subtract.at(change, start + PASSAGE, 1)
     removed = np.cumsum(change[:-1]) > 0
     out = []
     for doc, size, end in zip(batch.ids.tolist(), batch.sizes.tolist(), batch.ends.tolist(), strict=True):
