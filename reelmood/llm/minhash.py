@@ -13,7 +13,7 @@ then, and only documents outside a band's largest part meet its other members.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,8 @@ MARGIN = 0.14
 CHUNK = 1 << 15
 #: Rows of bands that one task compares, unless a single band has more.
 ROWS_PER_TASK = 50_000
+#: Partners that a document meets in each band before all that are left.
+LIKELIEST = 3
 _FACTORS = lookup.mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -150,10 +152,11 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _rest(rows: pa.Table, threshold: float) -> pa.Table:
+def _rest(rows: pa.Table, threshold: float, best: int | None) -> pa.Table:
     """In each band, pairs of documents from different components whose bytes look alike, but for pairs within its largest one.
 
-    A pair that shares several bands is named in the first of them.
+    A pair that shares several bands is named in the first of them. With ``best``
+    each document outside the largest component only names its likeliest partners.
     """
     frame = rows.to_pandas().sort_values(["band", "doc_id"])
     out = []
@@ -168,11 +171,17 @@ def _rest(rows: pa.Table, threshold: float) -> pa.Table:
             others = np.flatnonzero((part != part[i]) & (~outside | (ids > ids[i])))
             same = low[others] == low[i]
             earlier = same.reshape(-1, BANDS, ROWS).all(2)[:, :nth].any(1)
-            close = others[(estimate(same.sum(1)) >= threshold - MARGIN) & ~earlier]
+            likely = estimate(same.sum(1))
+            fits = np.flatnonzero((likely >= threshold - MARGIN) & ~earlier)
+            close = others[fits if best is None else fits[np.argsort(-likely[fits], kind="stable")[:best]]]
             out += [(int(ids[i]), int(ids[j])) for j in close]
     return lookup.table_of_rows(out, "a bigint, b bigint")
 
 
+def _compare_bands(threshold: float, best: int | None) -> Callable[[pa.Table], pa.Table]:
+    return lambda rows: _rest(rows.select(["band", "nth", "doc_id", "component", "low"]), threshold, best)
+
+
 def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataFrame:
     """The group of each document (doc_id, text) by similarity of its word shingles.
 
@@ -203,18 +212,20 @@ def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataF
     members = banded.select("doc_id").distinct()
     sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, size), "doc_id bigint, n int, keys binary").checkpoint()
     links = _confirm(first, sets, threshold).checkpoint()
-    known = members.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    known = known.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
     parts = banded.count() // ROWS_PER_TASK + 1
-    placed = banded.select("band", "nth", "doc_id").join(known, "doc_id")
-    split = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("split")).where("split")
-    rest = (
-        placed.join(split, "band", "left_semi")
-        .join(low, "doc_id")
-        .groupBy(F.pmod(F.xxhash64("band"), F.lit(parts)).alias("task"))
-        .applyInArrow(lambda rows: _rest(rows.select(["band", "nth", "doc_id", "component", "low"]), threshold), "a bigint, b bigint")
-    )
-    groups = components(links.union(_confirm(rest, sets, threshold)))
+    for best in (LIKELIEST, None):  # the few likeliest partners connect most of a group; then no candidate is left out
+        known = members.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        known = known.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+        placed = banded.select("band", "nth", "doc_id").join(known, "doc_id")
+        split = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("split")).where("split")
+        rest = (
+            placed.join(split, "band", "left_semi")
+            .join(low, "doc_id")
+            .groupBy(F.pmod(F.xxhash64("band"), F.lit(parts)).alias("task"))
+            .applyInArrow(_compare_bands(threshold, best), "a bigint, b bigint")
+        )
+        links = links.union(_confirm(rest.distinct(), sets, threshold)).checkpoint()
+    groups = components(links)
     grouped = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return sketches.join(grouped, "digest", "left").select("doc_id", "n_shingles", own.alias("component_id"))
