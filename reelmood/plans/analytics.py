@@ -6,7 +6,6 @@ Each job takes the folder that holds the topic landings and dimension tables
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from reelmood.functions import jsondoc as J
 from reelmood.operators import aggregates as A
 from reelmood.operators import movies as M
 from reelmood.functions.measures import release_month, release_year
-from reelmood.session import code_fingerprint, shared_dir
+from reelmood.session import code_fingerprint, content_key, shared_dir
 from reelmood.sources.tables import read_table
 from reelmood.streaming import sinks
 from reelmood.sources.topics import read_topic
@@ -39,11 +38,10 @@ def scored_movies(spark: SparkSession, tables: str) -> DataFrame:
     folder lets all metrics of a run read a small Parquet table (with column
     pruning) and cuts their lineage, so a lost executor re-reads the table
     instead of re-parsing the topic. The table is keyed by the topic's file
-    list, so new files on the topic give a new table.
+    list, with sizes and times, so new or replaced files give a new table.
     """
     topic = scored_topic(spark, tables)
-    files = "\n".join(sorted(topic.inputFiles()))
-    key = hashlib.sha256(files.encode()).hexdigest()[:16]
+    key = content_key(topic)
     path = f"{shared_dir(spark)}/reelmood/tables/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}/scored_movies"
     if path not in _MOVIE_TABLES:
         if not sinks.is_committed(spark, path, 0):

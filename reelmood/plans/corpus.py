@@ -8,14 +8,13 @@ fitted and scored.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.operators import model as ML
 from reelmood.operators import text as TX
-from reelmood.session import code_fingerprint, shared_dir
+from reelmood.session import code_fingerprint, content_key, shared_dir
 from reelmood.sources import corpus as C
 from reelmood.sources.tables import read_table
 from reelmood.streaming import sinks
@@ -52,8 +51,7 @@ _TERM_TABLES: dict = {}
 
 
 def _corpus_key(spark: SparkSession, tables: str) -> str:
-    files = "\n".join(sorted(_corpus(spark, tables).inputFiles()))
-    return hashlib.sha256(files.encode()).hexdigest()[:16]
+    return content_key(_corpus(spark, tables))
 
 
 def corpus_terms(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions import jsondoc as J
+from reelmood.session import run_dir
 from reelmood.sources import responses as R
 from reelmood.sources.tables import read_table
 
@@ -111,8 +112,9 @@ def movie_documents(catalog_pages: DataFrame, review_pages: DataFrame) -> DataFr
 
 
 def ingest_movies_from_api_responses(spark: SparkSession, tables: str) -> DataFrame:
-    """Movie documents ready to publish to the raw topic."""
-    return movie_documents(_catalog(spark, tables), _reviews(spark, tables))
+    """Publish movie documents to a new raw-topic landing, report failed responses beside it, and return the documents."""
+    out = run_dir(spark, "ingest")
+    return ingest(_catalog(spark, tables), _reviews(spark, tables), f"{out}/topic", f"{out}/rejected", f"{out}/snapshot")
 
 
 def rejected_responses(catalog_pages: DataFrame, review_pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.session import run_dir
 from reelmood.sources import dumps as D
 from reelmood.sources.tables import read_table
 from reelmood.sources.topics import publish_to_landing
@@ -15,17 +16,22 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def publish_movies_from_ndjson_dump(spark: SparkSession, tables: str) -> DataFrame:
-    """NDJSON dump lines with whether each is accepted for publishing and its movie id."""
+    """Publish accepted NDJSON dump lines to a new landing, write the others with a reason, and return each line's outcome."""
+    out = run_dir(spark, "ndjson-dump")
+    replay_ndjson_dump(_lines(spark, tables), f"{out}/topic", f"{out}/rejected")
     return D.classify_ndjson(_lines(spark, tables)).select("line_id", "file_path", "line_no", "accepted", "movie_id")
 
 
 def convert_array_dump_to_ndjson(spark: SparkSession, tables: str) -> DataFrame:
-    """Array-dump lines repaired into NDJSON lines."""
-    return D.repair_array_dump(_lines(spark, tables))
+    """Repair array-dump lines into NDJSON, write one text file per input file, and return the lines."""
+    repaired = D.repair_array_dump(_lines(spark, tables))
+    write_ndjson_files(repaired, f"{run_dir(spark, 'array-dump')}/files")
+    return repaired
 
 
 def publish_dump_slice(spark: SparkSession, tables: str) -> DataFrame:
-    """The first hundred repaired documents of each array dump file."""
+    """Publish the first hundred repaired documents of each array dump file to a new landing, and return them."""
+    replay_dump_slice(_lines(spark, tables), f"{run_dir(spark, 'dump-slice')}/topic")
     return D.first_lines(D.repair_array_dump(_lines(spark, tables)), 100)
 
 

@@ -29,12 +29,13 @@ def job_dir(spark: SparkSession, job: str, tables: str) -> str:
     return f"{shared_dir(spark)}/reelmood/streams/{code_fingerprint()}/{spark.sparkContext.applicationId}/{job}/{key}"
 
 
+# A stream's source must be a folder or a pattern: as a pattern, the name fits a table in one file and in many.
 def _scored_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_topic(spark, tables, "scored_messages.parquet")
+    return stream_topic(spark, f"{tables.rstrip('/')}/scored_messages.parque[t]")
 
 
 def _raw_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_topic(spark, tables, "movie_messages.parquet")
+    return stream_topic(spark, f"{tables.rstrip('/')}/movie_messages.parque[t]")
 
 
 def _metric(spark: SparkSession, tables: str, job: str, metric, order_by: list) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions import jsondoc as J
 from reelmood.operators import movies as M
-from reelmood.session import code_fingerprint, shared_dir
+from reelmood.session import code_fingerprint, content_key, shared_dir
 from reelmood.sources.tables import table_path
 from reelmood.sources.topics import read_topic
 from reelmood.streaming import sinks
@@ -41,7 +40,7 @@ def raw_table(spark: SparkSession, tables: str) -> DataFrame:
     the reports' lineage ends at the written files.
     """
     topic = raw_topic(spark, tables)
-    key = hashlib.sha256("\n".join(sorted(topic.inputFiles())).encode()).hexdigest()[:16]
+    key = content_key(topic)
     path = f"{shared_dir(spark)}/reelmood/tables/{code_fingerprint()}/{spark.sparkContext.applicationId}/{key}/raw_records"
     if path not in _RAW_TABLES:
         if not sinks.is_committed(spark, path, 0):

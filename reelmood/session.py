@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -20,6 +23,32 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for what one run of a job publishes or writes."""
+    return f"{shared_dir(spark)}/reelmood/runs/{job}-{uuid.uuid4().hex}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its form."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
+
+
+def content_key(table: DataFrame) -> str:
+    """A digest of a table's files by path, size and time, which changes when a file is replaced in place."""
+    known = []
+    for name in sorted(table.inputFiles()):
+        fs, hpath = file_system(table.sparkSession, name)
+        status = fs.getFileStatus(hpath)
+        known.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(known).encode()).hexdigest()[:16]
+
+
 def local_session(app: str = "reelmood", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A local session for development and tests (UI off, AQE on, UTC)."""
     return (
@@ -41,7 +70,6 @@ def code_fingerprint() -> str:
     this in their folder names, so a changed library never reuses results
     computed by an older version.
     """
-    import hashlib
     import pathlib
 
     root = pathlib.Path(__file__).resolve().parent

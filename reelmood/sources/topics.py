@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.session import path_exists
+
 TOPIC_SCHEMA = "msg_offset BIGINT, msg_ts TIMESTAMP, msg_key STRING, msg_value STRING"
 
 
@@ -85,10 +87,9 @@ def publish_to_landing(values: DataFrame, path: str, value_col: str = "document"
     topic offsets may have; no single task numbers all rows.
     """
     spark = values.sparkSession
-    try:
+    start = None
+    if path_exists(spark, path):
         start = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("msg_offset")).first()[0]
-    except Exception:
-        start = None
     base = 0 if start is None else start + 1
     if order_col:
         values = values.orderBy(order_col)

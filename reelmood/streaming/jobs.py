@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,9 +94,9 @@ def start_scoring(
     size allows, it is broadcast and every review is labelled inside its own
     row (no shuffle per batch); a larger model is joined relationally.
     Unscorable records go to ``rejected_out`` with a reason. With
-    ``kafka=(bootstrap_servers, topic)`` each committed batch is also sent,
-    unkeyed, to that Kafka topic (at least once: a batch that fails after the
-    send is sent again).
+    ``kafka=(bootstrap_servers, topic)`` each batch is first sent, unkeyed, to
+    that Kafka topic and then committed (at least once: a batch that fails
+    before its commit is sent again).
     """
     model = model.cache()
     kafka = kw.get("kafka")
@@ -108,8 +108,9 @@ def start_scoring(
             batch = batch.repartition("msg_offset")
         batch = batch.cache()
         scored, rejected = S.score_messages(batch, model, labeller)
-        if sinks.write_batch(scored, out, batch_id) and kafka:
-            publish_to_kafka(sinks.read_batch(df.sparkSession, out, batch_id), kafka[0], kafka[1])
+        if kafka and not sinks.is_committed(df.sparkSession, out, batch_id):
+            publish_to_kafka(scored, kafka[0], kafka[1])
+        sinks.write_batch(scored, out, batch_id)
         sinks.write_batch(rejected, rejected_out, batch_id)
         batch.unpersist()
 
@@ -122,15 +123,13 @@ def start_archive(messages: DataFrame, out: str, counts_out: str, checkpoint: st
     run_id = run_id_for(checkpoint)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        if sinks.is_committed(df.sparkSession, out, batch_id) or df.isEmpty():
+        if sinks.is_committed(df.sparkSession, counts_out, batch_id) or df.isEmpty():
             return
-        obs = Observation(f"archive_{batch_id}")
-        rows = df.select("msg_offset", "msg_ts", "msg_value").dropDuplicates(["msg_offset"]).observe(
-            obs, F.count(F.lit(1)).alias("n_rows")
-        )
+        rows = df.select("msg_offset", "msg_ts", "msg_value").dropDuplicates(["msg_offset"])
         sinks.write_batch(rows, out, batch_id, skip_empty=False)
+        n_rows = sinks.read_batch(df.sparkSession, out, batch_id).count()
         stats = df.sparkSession.createDataFrame(
-            [(run_id, batch_id, obs.get["n_rows"])], "run_id string, batch bigint, n_rows bigint"
+            [(run_id, batch_id, n_rows)], "run_id string, batch bigint, n_rows bigint"
         ).select("run_id", "batch", F.current_timestamp().alias("ts"), "n_rows")
         sinks.write_batch(stats, counts_out, batch_id, skip_empty=False)
 

@@ -27,33 +27,28 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.session import file_system, path_exists
+
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
 COMMITS = "_commits"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
-
-
 def is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
-    return _exists(spark, f"{out.rstrip('/')}/{COMMITS}/{BATCH_COL}={batch_id}")
+    return path_exists(spark, f"{out.rstrip('/')}/{COMMITS}/{BATCH_COL}={batch_id}")
 
 
 def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", skip_empty: bool = True) -> bool:
-    """Write this batch once; a replayed or empty batch writes nothing. Returns whether it wrote."""
+    """Write this batch once; a replayed batch writes nothing. Returns whether it wrote.
+
+    An empty batch is skipped too, unless it is the first: then its columns are
+    written, so that an output without rows can be read.
+    """
     spark = df.sparkSession
     out = out.rstrip("/")
     if is_committed(spark, out, batch_id):
         return False
-    if skip_empty and df.isEmpty():
+    if skip_empty and df.isEmpty() and committed_attempts(spark, out):
         return False
     attempt = "a" + uuid.uuid4().hex
     df.write.format(fmt).save(f"{out}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
@@ -90,7 +85,7 @@ def committed_attempts(spark: SparkSession, out: str) -> dict:
     This is a file-system listing on the driver (no Spark job): one glob over
     the marker folders, one entry per committed batch.
     """
-    fs, hpath = _fs(spark, f"{out.rstrip('/')}/{COMMITS}/{BATCH_COL}=*/{ATTEMPT_COL}=*")
+    fs, hpath = file_system(spark, f"{out.rstrip('/')}/{COMMITS}/{BATCH_COL}=*/{ATTEMPT_COL}=*")
     statuses = fs.globStatus(hpath) or []
     chosen = {}
     for st in statuses:
