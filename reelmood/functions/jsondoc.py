@@ -88,13 +88,23 @@ def vtype(v: Column, path: str = "$") -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
+def _is_whole(v: Column, path: str, kind: str) -> Column:
+    """True for a number without a fraction that fits ``kind``; digits are compared, so none is rounded away."""
+    t = vtype(v, path)
+    decimal = t.startswith("DECIMAL") & F.try_variant_get(v, path, "string").rlike(r"^-?[0-9]+(\.0*)?$")
+    double = F.try_variant_get(v, path, "double")
+    binary = ((t == "DOUBLE") | (t == "FLOAT")) & (double == F.rint(double))
+    return F.coalesce(((t == "BIGINT") | decimal | binary) & F.try_variant_get(v, path, kind).isNotNull(), F.lit(False))
+
+
 def is_whole_int(v: Column, path: str = "$") -> Column:
     """True when the value at ``path`` is a whole number within the signed 32-bit range."""
-    t = vtype(v, path)
-    as_int = F.try_variant_get(v, path, "int")
-    exact = F.try_variant_get(v, path, "decimal(38,18)") == as_int.cast("decimal(38,18)")
-    numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
-    return F.coalesce(numeric & as_int.isNotNull() & ((t == "BIGINT") | exact), F.lit(False))
+    return _is_whole(v, path, "int")
+
+
+def is_whole_long(v: Column, path: str = "$") -> Column:
+    """True when the value at ``path`` is a whole number within the signed 64-bit range."""
+    return _is_whole(v, path, "bigint")
 
 
 def is_number(v: Column, path: str = "$") -> Column:
@@ -183,12 +193,3 @@ def get_reviews(doc: Column, fields: str = "author:string,url:string,id:string,c
 
 def review_count(doc: Column) -> Column:
     return F.size(as_array(doc, "$.comments"))
-
-
-def is_whole_long(v: Column, path: str = "$") -> Column:
-    """True when the value at ``path`` is a whole number within the signed 64-bit range."""
-    t = vtype(v, path)
-    as_long = F.try_variant_get(v, path, "bigint")
-    exact = F.try_variant_get(v, path, "decimal(38,18)") == as_long.cast("decimal(38,18)")
-    numeric = (t == "BIGINT") | t.startswith("DECIMAL") | (t == "DOUBLE") | (t == "FLOAT")
-    return F.coalesce(numeric & as_long.isNotNull() & ((t == "BIGINT") | exact), F.lit(False))

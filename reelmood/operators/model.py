@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmood.operators.text import by_term_side, sublinear_weight
+from reelmood.operators.text import sublinear_weight
 
 
 def dense_index(vocabulary: DataFrame, order_col: str = "term") -> DataFrame:
@@ -109,7 +109,7 @@ def train_linear_svm(
 
 def _sparse_rows(features: DataFrame, labelled: DataFrame, indexed: DataFrame) -> DataFrame:
     """``y`` (+1/-1) and the document's sorted feature indices and values, one row per document."""
-    entries = features.join(by_term_side(indexed.select("term", "index")), "term").select(
+    entries = features.join(indexed.select("term", "index"), "term").select(
         "doc_id", F.struct("index", "x").alias("e")
     )
     per_doc = entries.groupBy("doc_id").agg(F.array_sort(F.collect_list("e")).alias("es"))
@@ -120,28 +120,37 @@ def _sparse_rows(features: DataFrame, labelled: DataFrame, indexed: DataFrame) -
     )
 
 
-def _blocks(rows: DataFrame):
-    """Cache each partition's documents as one compressed sparse block of NumPy arrays.
+def _pack(batches):
+    """Each batch of documents as one row of four packed arrays."""
+    import numpy as np
+    import pyarrow as pa
+
+    for b in batches:
+        arrays = {
+            "y": b["y"].to_numpy(),
+            "idx": b["idx"].flatten().to_numpy(),
+            "val": b["val"].flatten().to_numpy(),
+            "sizes": np.diff(b["idx"].offsets.to_numpy()),
+        }
+        yield pa.RecordBatch.from_pydict({name: [a.tobytes()] for name, a in arrays.items()})
+
 
-    This is the one place the library uses the RDD API: every optimizer step
-    runs a NumPy reduction over each cached block and combines the partial
+def _blocks(rows: DataFrame):
+    """Cache the documents as sparse blocks of NumPy arrays.
+
+    Adaptive execution sizes the partitions by their bytes, and each Arrow
+    batch is one block, so blocks are bounded however large the corpus is.
+    The packed rows are checkpointed in the shared folder: every optimizer
+    step reads them, so a lost executor re-reads its blocks instead of
+    computing all features again. This is the one place the library uses the
+    RDD API: each step reduces the blocks with NumPy and combines the partial
     sums with ``treeReduce``, the same scheme Spark's own ML optimizers use.
     """
     import numpy as np
 
-    def to_block(it):
-        ys, idx, val, ptr = [], [], [], [0]
-        for r in it:
-            ys.append(r["y"])
-            idx.extend(r["idx"])
-            val.extend(r["val"])
-            ptr.append(len(idx))
-        if ys:
-            yield (np.asarray(ys, dtype=np.float64), np.asarray(idx, dtype=np.int64), np.asarray(val, dtype=np.float64), np.diff(ptr))
-
-    n_docs = rows.count()
-    parts = max(1, min(rows.sparkSession.sparkContext.defaultParallelism * 4, n_docs // 20000 + 1))
-    return rows.coalesce(parts).rdd.mapPartitions(to_block).cache()
+    packed = rows.hint("rebalance").mapInArrow(_pack, "y binary, idx binary, val binary, sizes binary").checkpoint()
+    kinds = (np.float64, np.int32, np.float64, np.int32)
+    return packed.rdd.map(lambda r: tuple(np.frombuffer(a, k) for a, k in zip(r, kinds, strict=True))).cache()
 
 
 def _loss_and_gradient(blocks, w, c: float):
@@ -168,14 +177,18 @@ def _loss_and_gradient(blocks, w, c: float):
     return loss + 0.5 * float(w @ w), grad + w
 
 
-def _lbfgs(fg, x0, max_iter: int, tol: float, memory: int = 10):
-    """Limited-memory BFGS with a backtracking (Armijo) line search."""
+def _lbfgs(fg, x, gap: float, memory: int = 60):
+    """Limited-memory BFGS with a backtracking (Armijo) line search.
+
+    Stops when ``f`` is proven to exceed its minimum by ``gap`` of its value at
+    most: the objective curves by 1 or more in every direction, so the excess
+    is never above half the squared gradient.
+    """
     import numpy as np
 
-    x = x0.copy()
     f, g = fg(x)
     hist = []
-    for _ in range(max_iter):
+    while 0.5 * (g @ g) > gap * f:
         q = g.copy()
         alphas = []
         for s, y in reversed(hist):
@@ -187,57 +200,41 @@ def _lbfgs(fg, x0, max_iter: int, tol: float, memory: int = 10):
         r = gamma * q
         for rho, a, s, y in reversed(alphas):
             r += s * (a - rho * (y @ r))
-        d = -r
-        slope = g @ d
-        if slope >= 0:
-            d, slope, hist = -g, -(g @ g), []
-        t = 1.0
-        while True:
-            xn = x + t * d
-            fn, gn = fg(xn)
-            if fn <= f + 1e-4 * t * slope or t < 1e-10:
-                break
+        t, slope = 1.0, -(g @ r)
+        xn = x - r
+        fn, gn = fg(xn)
+        while not fn <= f + 1e-4 * t * slope:
             t *= 0.5
+            if t < 1e-12:
+                raise ArithmeticError(f"training found no descent at objective {f}")
+            xn = x - t * r
+            fn, gn = fg(xn)
         s, y = xn - x, gn - g
         if y @ s > 1e-12:
-            hist.append((s, y))
-            hist = hist[-memory:]
-        converged = abs(f - fn) <= tol * max(1.0, abs(fn))
+            hist = [*hist, (s, y)][-memory:]
         x, f, g = xn, fn, gn
-        if converged:
-            break
     return x
 
 
 def train_svm(
-    features: DataFrame,
-    labelled: DataFrame,
-    vocabulary: DataFrame,
-    c: float = 1000.0,
-    max_iter: int = 200,
-    tol: float = 1e-9,
+    features: DataFrame, labelled: DataFrame, vocabulary: DataFrame, c: float = 1000.0, gap: float = 1e-3
 ) -> DataFrame:
     """Fit the squared-hinge linear SVM and return the model table.
 
     ``features``: ``doc_id, term, x``; ``labelled``: ``doc_id, label`` for every
     training document, with or without terms; ``vocabulary``: ``term, df, idf``.
+    The objective exceeds its minimum by the share ``gap`` at most.
     """
     import numpy as np
+    import pyarrow as pa
 
     spark = features.sparkSession
     indexed = dense_index(vocabulary).cache()
     size = indexed.count()
-    # Reliable checkpoint (to the shared checkpoint folder): every optimizer step
-    # reads these rows, so a lost executor re-reads them instead of recomputing
-    # the whole feature pipeline.
-    rows = _sparse_rows(features, labelled, indexed).checkpoint(eager=True)
-    blocks = _blocks(rows)
-    w = _lbfgs(lambda v: _loss_and_gradient(blocks, v, c), np.zeros(size + 1), max_iter, tol)
+    blocks = _blocks(_sparse_rows(features, labelled, indexed))
+    w = _lbfgs(lambda v: _loss_and_gradient(blocks, v, c), np.zeros(size + 1), gap)
     blocks.unpersist()
-    weights = spark.createDataFrame(
-        [(i, float(v)) for i, v in enumerate(w[:size])],
-        T.StructType([T.StructField("index", T.IntegerType()), T.StructField("weight", T.DoubleType())]),
-    )
+    weights = spark.createDataFrame(pa.table({"index": np.arange(size, dtype=np.int32), "weight": w[:size]}))
     terms = indexed.join(weights, "index").select("term", "df", "idf", "weight")
     intercept = spark.createDataFrame([(None, None, None, float(w[size]))], "term string, df bigint, idf double, weight double")
     out = terms.unionByName(intercept).cache()
@@ -262,7 +259,7 @@ def margins(counts: DataFrame, model: DataFrame, keys: list, intercept: float) -
     normalised TF-IDF vector is never materialised.
     """
     w = sublinear_weight("tf", "idf")
-    joined = counts.join(by_term_side(term_weights(model)), "term", "inner").select(*keys, w.alias("v"), "weight")
+    joined = counts.join(term_weights(model), "term").select(*keys, w.alias("v"), "weight")
     agg = joined.groupBy(*keys).agg(
         F.sum(F.col("v") * F.col("weight")).alias("dot"), F.sum(F.col("v") * F.col("v")).alias("ss")
     )

@@ -15,7 +15,6 @@ shuffled once (by offset) and no Python runs per row.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +58,8 @@ def _patched(docs: DataFrame, sentiments) -> DataFrame:
 def score_nested(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``msg_offset, n_reviews, n_positive, document`` for scorable ``docs`` (``msg_offset, doc``).
 
-    Relational path: reviews are unnested, scored by joining their terms to
-    the model, and the labels are joined back per document.
+    Reviews are unnested, scored by joining their terms to the model, and the
+    labels are joined back per document.
     """
     b = ML.intercept_of(model)
     default = 1 if b > 0 else 0
@@ -76,69 +75,9 @@ def score_nested(docs: DataFrame, model: DataFrame) -> DataFrame:
     return _patched(joined, sentiments)
 
 
-# Largest model (vocabulary terms) shipped to every task by the in-row scorer.
-IN_ROW_MAX_TERMS = 1_000_000
-
-
-def review_labeller(model: DataFrame):
-    """A vectorised (Arrow-batched) column function: ARRAY<STRING> of review texts -> ARRAY<INT> labels.
-
-    The model is counted, collected once and broadcast to the executors, so
-    scoring needs no shuffle: each task tokenises its reviews exactly as
-    ``operators.text`` does, looks terms up in the broadcast table and applies
-    ``b + sum(w * (1 + ln tf) * idf) / norm``. Use it for streams, where a
-    per-batch shuffle would cost latency; batch jobs use ``score_nested``.
-    """
-    import math
-
-    import regex
-
-    n_terms = model.count()
-    if n_terms > IN_ROW_MAX_TERMS:
-        raise ValueError(f"model has {n_terms} terms; score with score_nested instead")
-    b = ML.intercept_of(model)
-    table = {r["term"]: (r["idf"], r["weight"]) for r in ML.term_weights(model).collect()}
-    shared = model.sparkSession.sparkContext.broadcast((table, b))
-    pattern = regex.compile(TX.TERM_PATTERN)
-
-    def label(text):
-        weights, intercept = shared.value
-        tf = {}
-        for t in pattern.findall(text.lower()):
-            if t in weights:
-                tf[t] = tf.get(t, 0) + 1
-        if not tf:
-            return 1 if intercept > 0 else 0
-        dot = ss = 0.0
-        for t, n in tf.items():
-            idf, w = weights[t]
-            v = (1.0 + math.log(n)) * idf
-            dot += v * w
-            ss += v * v
-        return 1 if intercept + dot / math.sqrt(ss) > 0 else 0
-
-    @F.pandas_udf("array<int>")
-    def labels(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda arr: [label(t) for t in arr])
-
-    return labels
-
-
-def score_nested_in_row(docs: DataFrame, labeller) -> DataFrame:
-    """Like ``score_nested`` but labels each document's reviews inside its own row (no shuffle)."""
-    texts = F.transform(J.get_reviews(F.col("doc"), "content:string"), lambda r: r["content"])
-    with_labels = docs.select("msg_offset", "doc", labeller(texts).alias("_labels"))
-    return _patched(with_labels, F.col("_labels"))
-
-
-def score_messages(messages: DataFrame, model: DataFrame, labeller=None) -> tuple:
-    """(scored, rejected) for topic messages; rejected rows carry a reason.
-
-    With a ``labeller`` (from ``review_labeller``) reviews are scored in-row;
-    otherwise relationally.
-    """
+def score_messages(messages: DataFrame, model: DataFrame) -> tuple:
+    """(scored, rejected) for topic messages, each offset once; rejected rows carry a reason."""
     parsed = with_scorable(messages.select("msg_offset", "msg_value"))
-    ok = parsed.where(F.col("reason").isNull()).select("msg_offset", "doc")
-    scored = score_nested_in_row(ok, labeller) if labeller is not None else score_nested(ok, model)
+    scored = score_nested(parsed.where(F.col("reason").isNull()).select("msg_offset", "doc"), model)
     rejected = parsed.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "msg_value")
     return scored, rejected

@@ -7,9 +7,9 @@ term's value is ``(1 + ln tf) * idf`` divided by the document's Euclidean
 norm over vocabulary terms.
 
 Everything stays relational: counting is a grouped aggregate, the
-vocabulary is a table, and features meet the vocabulary in a join that
-Spark plans as a broadcast when the vocabulary is measured small and as a
-shuffle join otherwise.
+vocabulary is a table, and features meet the vocabulary in a join. Adaptive
+execution broadcasts a vocabulary of few bytes, and otherwise splits the rows
+of the most common terms among tasks.
 """
 
 from __future__ import annotations
@@ -19,23 +19,6 @@ from pyspark.sql import functions as F
 
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
-# A vocabulary or model table of at most this many terms is broadcast to the
-# tasks that join against it (its row count is checked first); larger ones go
-# through a shuffle join, where adaptive execution splits skewed term keys.
-BROADCAST_MAX_TERMS = 1_000_000
-
-
-def by_term_side(table: DataFrame) -> DataFrame:
-    """The table as the small side of a join on ``term``: broadcast when its counted size allows.
-
-    Common terms ("the") appear in nearly every document, so a shuffle join
-    on ``term`` sends all their rows to one task; broadcasting the table
-    avoids that hot key entirely. The table is cached so counting it does not
-    compute it twice.
-    """
-    table = table.cache()
-    return F.broadcast(table) if table.count() <= BROADCAST_MAX_TERMS else table
-
 
 def terms(text: Column | str) -> Column:
     """ARRAY<STRING> of the terms of a text, in order, repeats kept."""
@@ -79,7 +62,7 @@ def tfidf(counts: DataFrame, vocabulary: DataFrame, keys: list | None = None) ->
     vocabulary term have no rows.
     """
     keys = keys or ["doc_id"]
-    raw = counts.join(by_term_side(vocabulary.select("term", "idf")), "term", "inner").select(
+    raw = counts.join(vocabulary.select("term", "idf"), "term", "inner").select(
         *keys, "term", sublinear_weight("tf", "idf").alias("w")
     )
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*keys)))

@@ -8,7 +8,6 @@ fitted and scored.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +21,12 @@ from reelmood.streaming import sinks
 TRAIN_SPLIT = "test"
 EVAL_SPLIT = "train"
 
-# Model settings: document-frequency bounds of the vocabulary and the SVM penalty.
+# Model settings: document-frequency bounds of the vocabulary, the SVM penalty, and the largest
+# share by which the trained objective may exceed its minimum.
 MIN_DF = 3
 MAX_DF = 0.95
 SVM_C = 1000.0
-SVM_MAX_ITER = 100
+SVM_GAP = 1e-3
 
 # Hand-set cue words for the fixed-weight scorer: +1 for the first list, -1 for the second.
 POSITIVE_CUES = ("good", "great", "brilliant", "wonderful", "superb")
@@ -134,11 +134,11 @@ def train_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train the sentiment model on the training split."""
     vocab = vocabulary_of(spark, tables).cache()
     features = TX.tfidf(_counts(spark, tables, TRAIN_SPLIT), vocab)
-    return ML.train_svm(features, _documents(spark, tables, TRAIN_SPLIT), vocab, SVM_C, SVM_MAX_ITER)
+    return ML.train_svm(features, _documents(spark, tables, TRAIN_SPLIT), vocab, SVM_C, SVM_GAP)
 
 
 def model_params(n_train: int) -> dict:
-    return {"min_df": MIN_DF, "max_df": MAX_DF, "c": SVM_C, "max_iter": SVM_MAX_ITER, "n_train_docs": n_train}
+    return {"min_df": MIN_DF, "max_df": MAX_DF, "c": SVM_C, "gap": SVM_GAP, "n_train_docs": n_train}
 
 
 def model_path(spark: SparkSession, tables: str) -> str:

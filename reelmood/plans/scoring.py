@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmood.operators import scoring as S
 from reelmood.plans.analytics import scored_topic
 from reelmood.plans.corpus import trained_model
+from reelmood.session import run_dir
 
 
 def rescore(messages: DataFrame, model: DataFrame) -> tuple:
@@ -15,16 +16,19 @@ def rescore(messages: DataFrame, model: DataFrame) -> tuple:
     Messages are hash-partitioned by offset once; collapsing copies, counting
     each review's terms, summing margins per review and per document and the
     final join back to the documents are all keyed by the offset, so they
-    reuse that partitioning instead of shuffling again, and the model is
-    broadcast into the term join.
+    reuse that partitioning instead of shuffling again.
     """
     records = messages.select("msg_offset", "msg_value").repartition("msg_offset").distinct()
     return S.score_messages(records, model)
 
 
 def rescore_scored_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Scored documents with every review's sentiment replaced by the trained model's label."""
-    scored, _ = rescore(scored_topic(spark, tables), trained_model(spark, tables))
+    """Scored documents with every review's sentiment replaced by the trained model's label.
+
+    Records that can't be scored are written, with the reason, below the shared folder.
+    """
+    scored, rejected = rescore(scored_topic(spark, tables), trained_model(spark, tables))
+    rejected.write.parquet(f"{run_dir(spark, 'rescore')}/rejected")
     return scored
 
 

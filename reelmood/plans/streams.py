@@ -2,11 +2,11 @@
 
 Each job streams its topic from the landing folder, keeps its checkpoint and
 outputs below the shared folder (``spark.checkpoint.dir``) in a place keyed
-by the library version, the application and the input folder, drains what
-is there (``availableNow``) and reads the result back. Running it again in
-the same application resumes from the checkpoint, so nothing is counted or
-written twice; a long-running deployment passes its own folders to
-``streaming.jobs``.
+by the run and the input folder, drains what is there (``availableNow``) and
+reads the result back. Running it again in the same run resumes from the
+checkpoint, so nothing is counted or written twice. A run is one application,
+unless ``spark.reelmood.run`` names it: applications with the same name
+continue each other's streams.
 """
 
 from __future__ import annotations
@@ -17,25 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.operators import aggregates as A
-from reelmood.session import code_fingerprint, shared_dir
+from reelmood.session import shared_dir
 from reelmood.sources.tables import read_table
 from reelmood.sources.topics import stream_topic
 from reelmood.streaming import jobs as JB
 from reelmood.streaming import sinks
 
+# Topic files that one micro-batch reads at most; a longer backlog takes several batches.
+FILES_PER_BATCH = 1000
+
 
 def job_dir(spark: SparkSession, job: str, tables: str) -> str:
     key = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/reelmood/streams/{code_fingerprint()}/{spark.sparkContext.applicationId}/{job}/{key}"
+    run = spark.conf.get("spark.reelmood.run", spark.sparkContext.applicationId)
+    return f"{shared_dir(spark)}/reelmood/streams/{run}/{job}/{key}"
 
 
 # A stream's source must be a folder or a pattern: as a pattern, the name fits a table in one file and in many.
 def _scored_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_topic(spark, f"{tables.rstrip('/')}/scored_messages.parque[t]")
+    return stream_topic(spark, f"{tables.rstrip('/')}/scored_messages.parque[t]", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _raw_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return stream_topic(spark, f"{tables.rstrip('/')}/movie_messages.parque[t]")
+    return stream_topic(spark, f"{tables.rstrip('/')}/movie_messages.parque[t]", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def _metric(spark: SparkSession, tables: str, job: str, metric, order_by: list) -> DataFrame:
@@ -108,9 +112,10 @@ def year_series_chart_data(spark: SparkSession, tables: str) -> DataFrame:
 def archive_scored_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Every scored-topic record archived batch by batch, read back once per record."""
     base = job_dir(spark, "archive_scored", tables)
-    q = JB.start_archive(_scored_stream(spark, tables), f"{base}/archive", f"{base}/batch_counts", f"{base}/checkpoint")
+    archive = f"{base}/archive/run_id={JB.run_id_for(f'{base}/checkpoint')}"
+    q = JB.start_archive(_scored_stream(spark, tables), archive, f"{base}/batch_counts", f"{base}/checkpoint")
     q.awaitTermination()
-    return JB.read_archive(spark, f"{base}/archive")
+    return JB.read_archive(spark, archive)
 
 
 def archive_raw_stream(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,14 +177,15 @@ def stream_analyzed_movies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_movie_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Raw documents scored as they arrive, read back from the scored output."""
+    """Raw documents scored as they arrive, read back from the scored topic that the stream publishes."""
     from reelmood.plans.corpus import trained_model
 
     base = job_dir(spark, "score_stream", tables)
     model = trained_model(spark, tables)
     q = JB.start_scoring(_raw_stream(spark, tables), model, f"{base}/scored", f"{base}/rejected", f"{base}/checkpoint")
     q.awaitTermination()
-    return sinks.read_appended(spark, f"{base}/scored").select("msg_offset", "n_reviews", "n_positive", "document")
+    scored = sinks.read_appended(spark, f"{base}/scored").dropDuplicates(["msg_offset"])
+    return scored.select("msg_offset", "n_reviews", "n_positive", F.col("msg_value").alias("document"))
 
 
 def stream_positive_rate_by_language_year(spark: SparkSession, tables: str) -> DataFrame:

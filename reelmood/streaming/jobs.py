@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,47 +71,44 @@ def year_series(messages: DataFrame) -> DataFrame:
 
 def start_year_chart(messages: DataFrame, out: str, checkpoint: str, max_points: int = 200, **kw) -> StreamingQuery:
     """Publish the year series sorted by year, at most ``max_points`` points, after every batch."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        top = df.orderBy("year").limit(max_points).coalesce(1)
-        ranked = top.select(
-            F.row_number().over(Window.orderBy("year")).alias("rank"),
-            "year",
-            "positive_rate",
-        )
-        sinks.write_batch(ranked, out, batch_id, skip_empty=False)
-
-    w = year_series(messages).writeStream.outputMode("complete").foreachBatch(write)
+    series = year_series(messages).select("year", "positive_rate")
+    w = series.writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(out, ["year"], max_points, ranked=True))
     return _start(w, checkpoint, kw.get("available_now", True), kw.get("every", "2 seconds"))
 
 
 def start_scoring(
-    messages: DataFrame, model: DataFrame, out: str, rejected_out: str, checkpoint: str, **kw
+    messages: DataFrame, model: DataFrame, topic_out: str, rejected_out: str, checkpoint: str, **kw
 ) -> StreamingQuery:
-    """Score every review of each raw document and publish the scored documents.
-
-    The model table is loaded once when the query starts. When its counted
-    size allows, it is broadcast and every review is labelled inside its own
-    row (no shuffle per batch); a larger model is joined relationally.
-    Unscorable records go to ``rejected_out`` with a reason. With
-    ``kafka=(bootstrap_servers, topic)`` each batch is first sent, unkeyed, to
-    that Kafka topic and then committed (at least once: a batch that fails
-    before its commit is sent again).
+    """Score every review of each raw document and publish the scored documents, unkeyed, to a topic landing.
+
+    The landing has the topic's columns and, beside them, ``n_reviews`` and
+    ``n_positive``. A record keeps its offset, so that one published twice
+    counts once. Other streams read it through ``sinks.batch_files``. The model
+    is loaded once, when the query starts; its size has no limit, since reviews
+    meet it in a join. Unscorable records go to ``rejected_out`` with a reason.
+    With ``kafka=(bootstrap_servers, topic)`` each batch is first sent to that
+    Kafka topic and then committed (at least once: a batch that fails before
+    its commit is sent again).
     """
     model = model.cache()
     kafka = kw.get("kafka")
-    labeller = S.review_labeller(model) if model.count() <= S.IN_ROW_MAX_TERMS else None
 
     def write(df: DataFrame, batch_id: int) -> None:
-        batch = df.select("msg_offset", "msg_value")
-        if labeller is None:
-            batch = batch.repartition("msg_offset")
-        batch = batch.cache()
-        scored, rejected = S.score_messages(batch, model, labeller)
-        if kafka and not sinks.is_committed(df.sparkSession, out, batch_id):
-            publish_to_kafka(scored, kafka[0], kafka[1])
-        sinks.write_batch(scored, out, batch_id)
+        batch = df.select("msg_offset", "msg_value").repartition("msg_offset").dropDuplicates(["msg_offset"]).persist()
+        scored, rejected = S.score_messages(batch, model)
+        records = scored.select(
+            "msg_offset",
+            F.current_timestamp().alias("msg_ts"),
+            F.lit(None).cast("string").alias("msg_key"),
+            F.col("document").alias("msg_value"),
+            "n_reviews",
+            "n_positive",
+        ).persist()
+        if kafka and not sinks.is_committed(df.sparkSession, topic_out, batch_id):
+            publish_to_kafka(records, kafka[0], kafka[1], "msg_value")
+        sinks.write_batch(records, topic_out, batch_id)
         sinks.write_batch(rejected, rejected_out, batch_id)
+        records.unpersist()
         batch.unpersist()
 
     w = messages.writeStream.foreachBatch(write)
@@ -264,31 +261,3 @@ def start_drain(messages: DataFrame, out: str, checkpoint: str) -> StreamingQuer
     """Consume the backlog present at start, stop, and keep the counts of what was read."""
     w = drain_counts(messages).writeStream.outputMode("complete").foreachBatch(sinks.snapshot_writer(out))
     return _start(w, checkpoint, True, "0 seconds")
-
-
-def start_scoring_to_topic(
-    messages: DataFrame, model: DataFrame, topic_out: str, rejected_out: str, checkpoint: str, **kw
-) -> tuple:
-    """Score the raw stream into a scored-topic landing other streams can read.
-
-    One stateless, shuffle-free streaming plan: each review is labelled in its
-    own row by the broadcast model, and the scored documents are appended
-    with Spark's file sink, whose commit log makes every file visible exactly
-    once to a downstream ``stream_topic`` reader. Unscorable records go to
-    ``rejected_out`` through a second query. Returns both queries.
-    """
-    labeller = S.review_labeller(model)
-    parsed = S.with_scorable(messages.select("msg_offset", "msg_value"))
-    ok = parsed.where(F.col("reason").isNull()).select("msg_offset", "doc")
-    scored = S.score_nested_in_row(ok, labeller).select(
-        "msg_offset",
-        F.current_timestamp().alias("msg_ts"),
-        F.lit(None).cast("string").alias("msg_key"),
-        F.col("document").alias("msg_value"),
-    )
-    w = scored.writeStream.format("parquet").option("path", topic_out).outputMode("append")
-    q1 = _start(w, f"{checkpoint}/scored", kw.get("available_now", True), kw.get("every", "2 seconds"))
-    rejected = parsed.where(F.col("reason").isNotNull()).select("msg_offset", "reason", "msg_value")
-    w2 = rejected.writeStream.format("parquet").option("path", rejected_out).outputMode("append")
-    q2 = _start(w2, f"{checkpoint}/rejected", kw.get("available_now", True), kw.get("every", "2 seconds"))
-    return q1, q2

@@ -5,8 +5,8 @@ written to a fresh folder ``<out>/batch_id=N/attempt=<id>``; when the write
 has finished, a marker ``<out>/_commits/batch_id=N/attempt=<id>`` records it.
 If Spark replays batch ``N`` after a failure (it does so with the same id,
 from the checkpoint), the writer sees the marker and writes nothing; an
-attempt that died half-way has no marker and is never read. Nothing is ever
-deleted or overwritten.
+attempt that died half-way has no marker and is never read. Nothing is
+overwritten, and only a snapshot writer deletes: its own older snapshots.
 
 Readers rebuild the current table from the committed attempts:
 
@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.session import file_system, path_exists
@@ -32,14 +32,15 @@ from reelmood.session import file_system, path_exists
 BATCH_COL = "batch_id"
 ATTEMPT_COL = "attempt"
 COMMITS = "_commits"
+KEPT_SNAPSHOTS = 3
 
 
 def is_committed(spark: SparkSession, out: str, batch_id: int) -> bool:
     return path_exists(spark, f"{out.rstrip('/')}/{COMMITS}/{BATCH_COL}={batch_id}")
 
 
-def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", skip_empty: bool = True) -> bool:
-    """Write this batch once; a replayed batch writes nothing. Returns whether it wrote.
+def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", skip_empty: bool = True) -> str | None:
+    """Write this batch once; a replayed batch writes nothing. Returns the attempt if it wrote.
 
     An empty batch is skipped too, unless it is the first: then its columns are
     written, so that an output without rows can be read.
@@ -47,25 +48,55 @@ def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", sk
     spark = df.sparkSession
     out = out.rstrip("/")
     if is_committed(spark, out, batch_id):
-        return False
-    if skip_empty and df.isEmpty() and committed_attempts(spark, out):
-        return False
+        return None
+    if skip_empty and committed_attempts(spark, out) and df.isEmpty():
+        return None
     attempt = "a" + uuid.uuid4().hex
     df.write.format(fmt).save(f"{out}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")
     spark.createDataFrame([(attempt,)], "committed string").write.parquet(
         f"{out}/{COMMITS}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}"
     )
-    return True
+    return attempt
 
 
-def snapshot_writer(out: str, order_by: list | None = None, limit: int | None = None):
-    """foreachBatch function that publishes the whole (complete-mode) result of every batch."""
+def batch_files(out: str) -> str:
+    """A pattern of the folders that hold an output's rows, for a stream that reads it as its source.
+
+    After a crash a batch may have two attempts; such a stream sees both, so it must tell copies by a key.
+    """
+    return f"{out.rstrip('/')}/{BATCH_COL}=*/{ATTEMPT_COL}=*"
+
+
+def _remove_attempt(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
+    """Delete one written attempt, its marker first, and the folders that it leaves empty."""
+    for base in (f"{out.rstrip('/')}/{COMMITS}", out.rstrip("/")):
+        fs, batch = file_system(spark, f"{base}/{BATCH_COL}={batch_id}")
+        fs.delete(file_system(spark, f"{base}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={attempt}")[1], True)
+        if not fs.listStatus(batch):
+            fs.delete(batch, False)
+
+
+def snapshot_writer(out: str, order_by: list | None = None, limit: int | None = None, ranked: bool = False):
+    """foreachBatch function that publishes the whole (complete-mode) result of every batch.
+
+    ``ranked`` numbers the rows of a limited series from 1. Of the snapshots
+    that this writer wrote, the newest few stay, for readers that still use them.
+    """
+    written = []
 
     def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
         snap = df.orderBy(*order_by) if order_by else df
         if limit is not None:
             snap = snap.limit(limit).coalesce(1)
-        write_batch(snap, out, batch_id, skip_empty=False)
+        if ranked:
+            snap = snap.select(F.row_number().over(Window.orderBy(*order_by)).alias("rank"), "*")
+        attempt = write_batch(snap, out, batch_id, skip_empty=False)
+        df.unpersist()
+        if attempt:
+            written.append((batch_id, attempt))
+        while len(written) > KEPT_SNAPSHOTS:
+            _remove_attempt(df.sparkSession, out, *written.pop(0))
 
     return write
 
@@ -74,7 +105,9 @@ def append_writer(out: str, fmt: str = "parquet"):
     """foreachBatch function that appends each non-empty batch."""
 
     def write(df: DataFrame, batch_id: int) -> None:
+        df.persist()
         write_batch(df, out, batch_id, fmt)
+        df.unpersist()
 
     return write
 
@@ -122,8 +155,8 @@ def read_batch(spark: SparkSession, out: str, batch_id: int) -> DataFrame:
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
     """The newest complete snapshot written by ``snapshot_writer``."""
     chosen = committed_attempts(spark, out)
-    newest = max(chosen) if chosen else None
-    return read_appended(spark, out).where(F.col(BATCH_COL) == newest).drop(BATCH_COL)
+    newest = max(chosen)
+    return spark.read.parquet(f"{out.rstrip('/')}/{BATCH_COL}={newest}/{ATTEMPT_COL}={chosen[newest]}")
 
 
 def merged_latest(spark: SparkSession, out: str, keys: list) -> DataFrame:

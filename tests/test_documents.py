@@ -42,6 +42,7 @@ CASES = [
     (_with(id=1.5), "schema", "schema"),
     (_with(id=2147483648), "schema", "schema"),
     (_with(id=5.0), None, None),
+    (_with(id=1e-30), "schema", "schema"),
     (_with(vote_count=None), "schema", "schema"),
     (_with(adult="false"), "schema", "schema"),
     (_with(popularity="1"), "schema", "schema"),
@@ -79,6 +80,13 @@ def test_rule_cases(spark, scored):
         assert py == expected, (i, v)
 
 
+def test_no_digit_of_a_whole_number_is_rounded_away(spark):
+    values = {"5.0000000000000000000001": "schema", "5.0000000000000000000000": None, "-3": None, "1e3": None}
+    rows = [(v, _with().replace('"id": 7', f'"id": {v}')) for v in values]
+    df = spark.createDataFrame(rows, "msg_offset string, msg_value string")
+    assert {r.msg_offset: r.reason for r in M.with_documents(df, scored=True).collect()} == values
+
+
 def test_blank_values(spark):
     rows = [(0, None), (1, ""), (2, " \r\n "), (3, "\t"), (4, "x")]
     df = spark.createDataFrame(rows, "msg_offset bigint, msg_value string")

@@ -1,5 +1,7 @@
 """Streams and landings after a failure, over tables of many files, and without valid rows."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,20 @@ def test_a_replaced_table_gives_new_results(spark, data_root, scratch):
     table.toPandas().to_parquet(path)
     spark.catalog.refreshByPath(path)
     assert analytics.validate_scored_movies(spark, scratch).count() > before
+
+
+def test_a_named_run_continues_in_the_next_application(spark, data_root):
+    spark.conf.set("spark.reelmood.run", "nightly")
+    try:
+        assert spark.sparkContext.applicationId not in streams.job_dir(spark, "archive", data_root)
+    finally:
+        spark.conf.unset("spark.reelmood.run")
+
+
+def test_few_snapshots_stay_after_many_batches(spark, scratch):
+    write = sinks.snapshot_writer(scratch, ["n"])
+    for batch in range(6):
+        write(spark.range(batch + 1).toDF("n"), batch)
+    assert sorted(sinks.committed_attempts(spark, scratch)) == [3, 4, 5]
+    assert sorted(n for n in os.listdir(scratch) if n.startswith("batch_id")) == ["batch_id=3", "batch_id=4", "batch_id=5"]
+    assert sinks.latest_snapshot(spark, scratch).count() == 6

@@ -63,16 +63,3 @@ def test_scoring_twice_changes_nothing(spark):
     a = {r.msg_offset: json.loads(r.document) for r in once.collect()}
     b = {r.msg_offset: json.loads(r.document) for r in twice.collect()}
     assert a == b
-
-
-def test_in_row_scorer_agrees_with_relational(spark, data_root):
-    from reelmood.plans.corpus import trained_model
-
-    tables = f"{data_root}/sf0.01"
-    model = trained_model(spark, tables)
-    msgs = spark.read.parquet(f"{tables}/movie_messages.parquet").select("msg_offset", "msg_value")
-    rel, _ = S.score_messages(msgs, model)
-    inrow, _ = S.score_messages(msgs, model, S.review_labeller(model))
-    a = {r.msg_offset: json.loads(r.document) for r in rel.collect()}
-    b = {r.msg_offset: json.loads(r.document) for r in inrow.collect()}
-    assert a == b and len(a) > 0

@@ -145,14 +145,13 @@ def test_score_then_aggregate_across_a_restart(spark, data_root, scratch):
     topic, scored_topic, series = f"{scratch}/raw", f"{scratch}/scored", f"{scratch}/series"
     _land(spark, topic, "part1", rows[:half])
     for part in ("part2", None):
-        for q in JB.start_scoring_to_topic(_stream(spark, topic), model, scored_topic, f"{scratch}/rej", f"{scratch}/ck1"):
-            q.awaitTermination()
-        scored_stream = stream_topic(spark, scored_topic, max_files_per_trigger=1)
+        JB.start_scoring(_stream(spark, topic), model, scored_topic, f"{scratch}/rej", f"{scratch}/ck1").awaitTermination()
+        scored_stream = stream_topic(spark, sinks.batch_files(scored_topic), max_files_per_trigger=1)
         JB.start_metric(scored_stream, A.positive_rate_by_year, series, f"{scratch}/ck2", ["year"]).awaitTermination()
         if part:
             _land(spark, topic, part, rows[half:])
     final = {r.year: (r.n_positive, r.n_reviews) for r in sinks.latest_snapshot(spark, series).collect()}
-    landed = spark.read.parquet(scored_topic)
+    landed = sinks.read_appended(spark, scored_topic)
     assert landed.count() == landed.select("msg_offset").distinct().count()
     batch = {r.year: (r.n_positive, r.n_reviews) for r in A.positive_rate_by_year(M.movie_table(landed)).collect()}
     assert final == batch and final

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -122,7 +123,7 @@ def test_training_generalises_and_round_trips(spark, scratch, trainer):
     train = spark.createDataFrame([r for r in rows if r[0] % 5], "doc_id bigint, label string, text string")
     held = spark.createDataFrame([r for r in rows if r[0] % 5 == 0], "doc_id bigint, label string, text string")
     vocab = TX.fit_vocabulary(TX.term_counts(train), train.count())
-    model = trainer(TX.tfidf(TX.term_counts(train), vocab), train.select("doc_id", "label"), vocab, 1000.0, 100)
+    model = trainer(TX.tfidf(TX.term_counts(train), vocab), train.select("doc_id", "label"), vocab, 1000.0)
     model = model.cache()
     scored = ML.score_documents(held, TX.term_counts(held), model).withColumnRenamed("label", "predicted")
     recall = {r.label: r.recall for r in ML.recall_by_label(scored.join(held.select("doc_id", "label"), "doc_id")).collect()}
@@ -138,6 +139,33 @@ def test_training_generalises_and_round_trips(spark, scratch, trainer):
     assert model.where(F.col("term").isNull()).count() == 1
 
 
+def _least_objective(x, y, c):
+    """The minimum of the training objective, by damped Newton steps over dense features."""
+    loss = lambda w: 0.5 * w @ w + c * np.square(np.maximum(0, 1 - y * (x @ w))).sum()
+    w = np.zeros(x.shape[1])
+    for _ in range(100):
+        wrong = y * (x @ w) < 1
+        step = np.linalg.solve(np.eye(len(w)) + 2 * c * x[wrong].T @ x[wrong], 2 * c * x[wrong].T @ y[wrong]) - w
+        w = min((w + 0.5**k * step for k in range(20)), key=loss)
+    return loss(w), loss
+
+
+def test_training_reaches_the_least_objective(spark):
+    rows = _made_up_reviews(120, 3)
+    rows = [(i, "positive" if i % 7 == 0 else label, text) for i, label, text in rows]  # made-up wrong labels
+    docs = spark.createDataFrame(rows, "doc_id bigint, label string, text string")
+    vocab = TX.fit_vocabulary(TX.term_counts(docs), len(rows))
+    features = TX.tfidf(TX.term_counts(docs), vocab)
+    model = {r.term: r.weight for r in ML.train_svm(features, docs.select("doc_id", "label"), vocab).collect()}
+    terms = [*sorted(t for t in model if t), None]
+    x = np.zeros((len(rows), len(terms)))
+    x[:, -1] = 1
+    for r in features.collect():
+        x[r.doc_id, terms.index(r.term)] = r.x
+    least, loss = _least_objective(x, np.array([1.0 if label == "positive" else -1.0 for _, label, _ in rows]), 1000.0)
+    assert least * (1 - 1e-9) <= loss(np.array([model[t] for t in terms])) <= least * 1.001
+
+
 def test_text_without_known_terms_gets_the_intercept(spark):
     model = spark.createDataFrame(
         [("good", 3, 1.5, 2.0), (None, None, None, -0.25)], "term string, df bigint, idf double, weight double"
