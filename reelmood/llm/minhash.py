@@ -155,8 +155,8 @@ def components(links: DataFrame) -> DataFrame:
 def _rest(rows: pa.Table, threshold: float, best: int | None) -> pa.Table:
     """In each band, pairs of documents from different components whose bytes look alike, but for pairs within its largest one.
 
-    A pair that shares several bands is named in the first of them. With ``best``
-    each document outside the largest component only names its likeliest partners.
+    A pair is named in every band that it shares. With ``best`` each document
+    outside the largest component only names its likeliest partners.
     """
     frame = rows.to_pandas().sort_values(["band", "doc_id"])
     out = []
@@ -165,21 +165,19 @@ def _rest(rows: pa.Table, threshold: float, best: int | None) -> pa.Table:
         if (part == part[0]).all():
             continue
         different, which, size = np.unique(part, return_inverse=True, return_counts=True)
-        ids, low, nth = band["doc_id"].to_numpy(), _matrix(band["low"]), int(band["nth"].iloc[0])
+        ids, low = band["doc_id"].to_numpy(), _matrix(band["low"])
         outside = which != size.argmax()
         for i in np.flatnonzero(outside):
             others = np.flatnonzero((part != part[i]) & (~outside | (ids > ids[i])))
-            same = low[others] == low[i]
-            earlier = same.reshape(-1, BANDS, ROWS).all(2)[:, :nth].any(1)
-            likely = estimate(same.sum(1))
-            fits = np.flatnonzero((likely >= threshold - MARGIN) & ~earlier)
+            likely = estimate((low[others] == low[i]).sum(1))
+            fits = np.flatnonzero(likely >= threshold - MARGIN)
             close = others[fits if best is None else fits[np.argsort(-likely[fits], kind="stable")[:best]]]
             out += [(int(ids[i]), int(ids[j])) for j in close]
     return lookup.table_of_rows(out, "a bigint, b bigint")
 
 
 def _compare_bands(threshold: float, best: int | None) -> Callable[[pa.Table], pa.Table]:
-    return lambda rows: _rest(rows.select(["band", "nth", "doc_id", "component", "low"]), threshold, best)
+    return lambda rows: _rest(rows.select(["band", "doc_id", "component", "low"]), threshold, best)
 
 
 def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataFrame:
@@ -198,7 +196,7 @@ def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataF
     in_band = Window.partitionBy("band")
     chance = in_band.orderBy(F.xxhash64("doc_id", "band"), "doc_id")
     banded = (
-        one.select("doc_id", F.posexplode(key).alias("nth", "band"))
+        one.select("doc_id", F.explode(key).alias("band"))
         .withColumn("pivot", F.first("doc_id").over(chance))
         .withColumn("next", F.lead("doc_id").over(chance))
         .where((F.col("pivot") != F.col("doc_id")) | F.col("next").isNotNull())
@@ -216,7 +214,7 @@ def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataF
     for best in (LIKELIEST, None):  # the few likeliest partners connect most of a group; then no candidate is left out
         known = members.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
         known = known.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-        placed = banded.select("band", "nth", "doc_id").join(known, "doc_id")
+        placed = banded.select("band", "doc_id").join(known, "doc_id")
         split = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("split")).where("split")
         rest = (
             placed.join(split, "band", "left_semi")

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmood.llm import chat, identifiers, interpolation, minhash, mixture, outliers, pieces, shards, suffixes, topk
@@ -149,6 +150,12 @@ def test_near_duplicate_groups_match_brute_force(docs, texts):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_sketch_bytes_that_agree_in_other_bands_hide_no_pair():
+    low = bytes(minhash.HASHES)
+    rows = pa.table({"band": [b"k", b"k"], "nth": [3, 3], "doc_id": [1, 2], "component": [1, 2], "low": [low, low]})
+    assert [{r["a"], r["b"]} for r in minhash._compare_bands(0.8, None)(rows).to_pylist()] == [{1, 2}]
+
+
 def test_shortage_goes_to_siblings_before_ancestors(spark):
     leaves = [("d", "en", "small", 10), ("d", "en", "large", 1000), ("d", "fr", "only", 1000)]
     got = mixture.budgets(spark.createDataFrame(leaves, "domain string, lang string, source string, tokens bigint"), 400.0, 1)
