@@ -1,9 +1,10 @@
 """Find personal data in texts: fixed formats, and identifiers that stand in the same contexts.
 
 E-mail and IP addresses, card and phone numbers are found by their format. They
-then seed a bootstrap: the words beside them and the shapes of their values form
-lexical patterns; patterns and the values that they hold form a graph, scored in
-rounds; values that only high-confidence patterns hold count as identifiers too.
+then seed a bootstrap: the words beside them, with the exact shape of a value or
+only its loose form, are lexical patterns; patterns and the values that they hold
+form a graph, scored in rounds; values in high-confidence patterns count as
+identifiers too, such as "jo at example.com" where e-mail addresses usually stand.
 """
 
 from __future__ import annotations
@@ -33,6 +34,13 @@ FORMATS = {
 }
 #: Other tokens that may be identifiers: letters, digits and a few signs, with a digit, six characters or more.
 CANDIDATE = r"(?<![A-Za-z0-9_/-])[A-Za-z_/-]*+[0-9][A-Za-z0-9_/-]{5,}+"
+_AT, _DOT = r"(?i:\x20at\x20|\x20?[(\[]at[)\]]\x20?)", r"(?i:\.|\x20dot\x20|\x20?[(\[]dot[)\]]\x20?)"
+#: Forms that identifiers take when they miss their format: spelled-out or local addresses, version 6 or masked ones, numbers in groups.
+LOOSE = {
+    "email": rf"{_from_start(_LOCAL)}{_LOCAL}++(?:@{_DOMAIN}++|{_AT}{_DOMAIN}++{_DOT}{_DOMAIN}++)(?:{_DOT}{_DOMAIN}++)*+",
+    "ip": r"(?<![A-Za-z0-9:.])(?:[0-9]{1,3}+(?:\[?\.\]?[0-9xX*]{1,3}+){2,}+|(?=:*[0-9A-Fa-f])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+)(?![A-Za-z0-9:])",
+    "number": r"(?<![A-Za-z0-9_/+.-])\(?[0-9]{1,5}+\)?+(?:[\x20./-]{1,2}+\(?[0-9]{2,5}+\)?+){1,5}+(?![A-Za-z0-9_/-])",
+}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 NAMED = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -104,10 +112,30 @@ def find_formats(docs: DataFrame) -> DataFrame:
     return found
 
 
+def _candidates() -> Column:
+    """Spans of the text that may be identifiers, by their characters or by a loose form."""
+    text, digit = F.col("text"), F.col("text").rlike("[0-9]")
+    digits = lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
+    spans = [
+        F.when(digit, _matches(text, CANDIDATE)),
+        F.when(text.rlike(rf"@|{_AT}"), _matches(text, LOOSE["email"])),
+        F.when(text.rlike(r"[0-9]\]?[.\[]|:[0-9A-Fa-f]*:"), _matches(text, LOOSE["ip"])),
+        F.when(digit, F.filter(_matches(text, LOOSE["number"]), lambda s: digits(s).between(7, 15))),
+    ]
+    return F.array_distinct(F.concat(*[F.coalesce(s, F.array().cast(SPAN)) for s in spans]))
+
+
+def _form() -> Column:
+    """The loose form of a value, whether its format was met or not."""
+    value = F.col("value")
+    email = (F.col("kind") == "email") | value.rlike(rf"@|{_AT}")
+    ip = (F.col("kind") == "ip") | (F.col("kind").isNull() & value.rlike(rf"^{LOOSE['ip']}$"))
+    return F.when(email, "email").when(ip, "ip").when(~value.rlike("[A-Za-z]"), "number").otherwise("other")
+
+
 def _in_context(found: DataFrame) -> DataFrame:
     """Each identifier and each candidate of the texts with its lexical patterns; kind is null for candidates."""
-    other = F.when(F.col("text").rlike("[0-9]"), _matches(F.col("text"), CANDIDATE))
-    free = F.filter(other, lambda s: ~F.exists("base", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    free = F.filter(_candidates(), lambda s: ~F.exists("base", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     free = F.coalesce(F.transform(free, _named(None)).cast(NAMED), F.array().cast(NAMED))
     rows = (
         found.withColumn("all", F.concat("base", free))
@@ -120,7 +148,10 @@ def _in_context(found: DataFrame) -> DataFrame:
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[A-Z]+", "A"), "[a-z]+", "a")
     left = F.regexp_extract(F.lower(before), r"([^\W\d_]+[\W\d_]*)$", 1)
     right = F.regexp_extract(F.lower(after), r"^([\W\d_]*[^\W\d_]+)", 1)
-    patterns = F.array(F.concat(F.lit("<"), left, F.lit("|"), shape), F.concat(F.lit(">"), right, F.lit("|"), shape))
+    sides = (("<", left), (">", right))
+    exact = [F.concat(F.lit(side), word, F.lit("|"), shape) for side, word in sides]
+    loose = [F.when(word != "", F.concat(F.lit(side), word, F.lit("|"), _form())) for side, word in sides]
+    patterns = F.array_compact(F.array(*exact, *loose))
     return rows.select("doc_id", "kind", "start", "end", F.lower("value").alias("value"), patterns.alias("patterns"))
 
 
@@ -157,7 +188,9 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     contexts = _in_context(found.select("doc_id", "text", "base")).checkpoint()
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int").alias("rank")
     more = discover(contexts).groupBy("doc_id").agg(F.collect_set(F.struct("start", rank, "end", "kind", "value")).alias("more"))
-    every = F.array_sort(F.concat("base", F.coalesce(F.col("more").cast(NAMED), F.array().cast(NAMED))))
+    inside = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & (o["end"] - o["start"] > s["end"] - s["start"])
+    whole = F.filter("more", lambda s: ~F.exists("more", lambda o: inside(s, o)))
+    every = F.array_sort(F.concat("base", F.coalesce(whole.cast(NAMED), F.array().cast(NAMED))))
     return found.join(more, "doc_id", "left").withColumn("spans", every).drop("more")
 
 

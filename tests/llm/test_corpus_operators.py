@@ -103,6 +103,23 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     assert not got[50]["spans"] and not got[51]["spans"]
 
 
+def test_contexts_reveal_values_of_every_kind_that_miss_the_format(spark):
+    # Made-up contact data: addresses and numbers of ranges that are reserved for examples.
+    seeds = [t for i in range(40) for t in (f"please call +1 555 010 {1000 + i} today", f"send mail user{i}@example.com soon", f"the host 192.0.2.{i} answers")]
+    unseen = {
+        "please call (555) 010-1234 today": ("phone", "(555) 010-1234"),
+        "please call 555-010-1234 now": ("phone", "555-010-1234"),
+        "send mail jo at example.com soon": ("email", "jo at example.com"),
+        "the host 2001:db8::7 answers": ("ip", "2001:db8::7"),
+        "the host 192.0.2.x answers": ("ip", "192.0.2.x"),
+    }
+    other = ["we met jo at example.com yesterday", "part 555-010-9999 is sold out"]
+    texts = [*unseen, *other, *seeds]
+    got = _by_id(identifiers.find_identifiers(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    found = [[(s["kind"], s["value"]) for s in got[i]["spans"]] for i in range(len(unseen) + len(other))]
+    assert found == [[v] for v in unseen.values()] + [[], []]
+
+
 def test_outliers_are_rejected_and_the_rest_kept(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(3, 8)))
