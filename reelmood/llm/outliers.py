@@ -27,7 +27,7 @@ CORE, STEPS = 0.75, 4
 LEAST_DEVIATION = 0.05
 #: Squared distance from which a document is an outlier, where 2.37 is the median for clean normal data.
 CUTOFF, MEDIAN_DISTANCE = 150.0, 2.37
-#: Groups with fewer documents are judged together with the rest of their language.
+#: Documents of smaller groups are judged by their whole language, and those of smaller languages by all documents.
 LEAST_ROWS = 50
 
 
@@ -131,40 +131,50 @@ def robust_distances(vectors: DataFrame, group: str, dims: int, starts: int = 3,
     return fit.drop("start").join(typical, group)
 
 
+def _with_peers(named: DataFrame) -> DataFrame:
+    """Each document once for every set of peers that it belongs to and that some document is judged by; ``own`` marks the set that judges it."""
+    sources = named.groupBy("g_lang", "g_source").agg(F.count("*").alias("n"))
+    small = F.col("n") < LEAST_ROWS
+    langs = sources.groupBy("g_lang").agg(F.sum("n").alias("n_lang"), F.max(small).alias("by_lang"))
+    rare = F.col("n_lang") < LEAST_ROWS
+    corpus = langs.agg(F.max(rare).alias("by_all"))
+    sizes = sources.join(langs, "g_lang").crossJoin(F.broadcast(corpus))
+    source, lang, every = F.to_json(F.struct("g_lang", "g_source")), F.to_json(F.struct("g_lang")), F.lit("{}")
+    sets = F.array_compact(F.array(F.when(~small, source), F.when(F.col("by_lang") & ~rare, lang), F.when(F.col("by_all"), every)))
+    judge = F.when(~small, source).when(~rare, lang).otherwise(every)
+    placed = named.join(sizes.select("g_lang", "g_source", judge.alias("judge"), sets.alias("sets")), ["g_lang", "g_source"])
+    return placed.withColumn("peers", F.explode("sets")).withColumn("own", F.col("peers") == F.col("judge")).drop("sets", "judge")
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Statistics of each document, base_failed, distance and kept.
 
     Null languages and sources are groups of their own. Rows with no text fail
-    the plain rules. A group of fewer than LEAST_ROWS judged documents is pooled
-    per language, and all documents of a pool that is still smaller are kept.
+    the plain rules. The documents of a group with fewer than LEAST_ROWS are
+    measured by all of their language, and if that has fewer too, by the corpus.
     """
     stats = text_statistics(docs).checkpoint()
     lang, source = F.coalesce("lang", F.lit("")), F.coalesce("source", F.lit(""))
     judged = stats.where(~F.col("base_failed"))
-    sizes = judged.groupBy(lang.alias("g_lang"), source.alias("g_source")).count().where(F.col("count") >= LEAST_ROWS)
     ratio = {
         "symbols": F.col("n_symbols") / F.col("n_words"),
         "capitals": F.col("n_capitals") / F.col("word_chars"),
         "word_length": F.col("word_chars") / F.col("n_words"),
     }
     named = judged.select("doc_id", "n_words", lang.alias("g_lang"), source.alias("g_source"), *[ratio[k].alias(k) for k in FEATURES])
-    grouped = named.join(sizes, ["g_lang", "g_source"], "left").withColumn(
-        "peers", F.to_json(F.struct("g_lang", F.when(F.col("count").isNotNull(), F.col("g_source")).alias("source")))
-    )
-    usual = grouped.groupBy("peers").agg(
-        F.count("*").alias("n_peers"), *[F.percentile_approx(k, 0.5, 1000).alias(f"usual_{k}") for k in FEATURES]
-    )
+    grouped = _with_peers(named)
+    usual = grouped.groupBy("peers").agg(*[F.percentile_approx(k, 0.5, 1000).alias(f"usual_{k}") for k in FEATURES])
     share = F.col("n_words") / (F.col("n_words") + PRIOR_WORDS)
     mixed = {k: F.col(f"usual_{k}") + share * (F.col(k) - F.col(f"usual_{k}")) for k in FEATURES}
     scaled = (F.log1p(10 * mixed["symbols"]), F.log(mixed["capitals"] + 0.01), F.log(mixed["word_length"]))
     vectors = (
-        grouped.join(usual.where(F.col("n_peers") >= LEAST_ROWS), "peers")
-        .select("peers", F.col("doc_id").alias("id"), *[x.alias(f"x{i}") for i, x in enumerate(scaled)])
+        grouped.join(usual, "peers")
+        .select("peers", "own", F.col("doc_id").alias("id"), *[x.alias(f"x{i}") for i, x in enumerate(scaled)])
         .checkpoint()
     )
     fit = robust_distances(vectors, "peers", len(FEATURES))
     scale = MEDIAN_DISTANCE / F.greatest("typical", F.lit(1e-9))
-    far = vectors.join(fit, "peers").select(F.col("id").alias("doc_id"), (_distance(len(FEATURES)) * F.least(scale, F.lit(1.0))).alias("distance"))
+    far = vectors.where("own").join(fit, "peers").select(F.col("id").alias("doc_id"), (_distance(len(FEATURES)) * F.least(scale, F.lit(1.0))).alias("distance"))
     far = far.where(F.col("distance") > CUTOFF).groupBy("doc_id").agg(F.max("distance").alias("distance"))
     return stats.join(far, "doc_id", "left").withColumn("kept", ~F.col("base_failed") & F.col("distance").isNull())
 

@@ -130,6 +130,15 @@ def test_outliers_are_rejected_and_the_rest_kept(spark):
     assert not got[500]["base_failed"]
 
 
+def test_small_groups_are_judged_by_their_language_or_the_corpus(spark):
+    rng = random.Random(6)
+    text = lambda mark: "A " + " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 8))) + mark for _ in range(80))
+    rows = [(i, text(""), "en", "web") for i in range(150)]
+    rows += [(500, text("###"), "en", "rare"), (501, text(""), "en", "rare"), (502, text("###"), None, None), (503, text(""), None, None)]
+    got = _by_id(outliers.judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")))
+    assert {i for i, r in got.items() if not r["kept"]} == {500, 502}
+
+
 def test_pieces_match_the_models_own_encoder(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
