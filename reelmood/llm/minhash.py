@@ -8,7 +8,8 @@ full sets confirm it.
 
 A large group of near copies has too many pairs to compare. So each document
 first meets one member of every band that it is in. Most of a group is connected
-then, and only documents outside a band's largest part meet its other members.
+then, and only documents outside a band's largest part meet its other members,
+by their full sets. Large bands are cut into blocks that meet in many tasks.
 """
 
 from __future__ import annotations
@@ -27,14 +28,12 @@ from reelmood.sources.tables import read_table
 #: With 32 bands of 4, two sets of similarity 0.8 share no band once in 20 million times.
 BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
-#: How far below the threshold an estimate may fall: four standard deviations at a similarity of 0.8.
+#: How far below the threshold an estimate may fall for a first link. Pairs that miss it still meet in their bands.
 MARGIN = 0.14
 #: Shingles whose hashes are taken together, so that the arrays stay in the processor's cache.
 CHUNK = 1 << 15
-#: Rows of bands that one task compares, unless a single band has more.
-ROWS_PER_TASK = 50_000
-#: Partners that a document meets in each band before all that are left.
-LIKELIEST = 3
+#: Shingles of a band's documents that meet in one block, and of all blocks in one task, on average.
+BLOCK, TASK = 1 << 20, 1 << 22
 _FACTORS = lookup.mixed(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -152,32 +151,73 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _rest(rows: pa.Table, threshold: float, best: int | None) -> pa.Table:
-    """In each band, pairs of documents from different components whose bytes look alike, but for pairs within its largest one.
-
-    A pair is named in every band that it shares. With ``best`` each document
-    outside the largest component only names its likeliest partners.
-    """
-    frame = rows.to_pandas().sort_values(["band", "doc_id"])
-    out = []
-    for _, band in frame.groupby("band"):
-        part = band["component"].to_numpy()
-        if (part == part[0]).all():
+def _link_block(ids: np.ndarray, part: np.ndarray, asks: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join the documents that ask to similar ones of other components; none where links before it already lead."""
+    _, shingle = np.unique(shingles, return_inverse=True)
+    begins = np.cumsum(sizes) - sizes
+    _, part = np.unique(part, return_inverse=True)
+    mine = np.zeros(shingle.max() + 1, dtype=bool)
+    links = []
+    for i in np.flatnonzero(asks):
+        if (part == part[i]).all():
             continue
-        different, which, size = np.unique(part, return_inverse=True, return_counts=True)
-        ids, low = band["doc_id"].to_numpy(), _matrix(band["low"])
-        outside = which != size.argmax()
-        for i in np.flatnonzero(outside):
-            others = np.flatnonzero((part != part[i]) & (~outside | (ids > ids[i])))
-            likely = estimate((low[others] == low[i]).sum(1))
-            fits = np.flatnonzero(likely >= threshold - MARGIN)
-            close = others[fits if best is None else fits[np.argsort(-likely[fits], kind="stable")[:best]]]
-            out += [(int(ids[i]), int(ids[j])) for j in close]
-    return lookup.table_of_rows(out, "a bigint, b bigint")
-
-
-def _compare_bands(threshold: float, best: int | None) -> Callable[[pa.Table], pa.Table]:
-    return lambda rows: _rest(rows.select(["band", "doc_id", "component", "low"]), threshold, best)
+        own = shingle[begins[i] : begins[i] + sizes[i]]
+        mine[own] = True
+        common = np.add.reduceat(mine[shingle], begins, dtype=np.int64)
+        mine[own] = False
+        close = np.flatnonzero((part != part[i]) & (100 * common >= percent * (sizes + sizes[i] - common)))
+        joined, first = np.unique(part[close], return_index=True)
+        links += [(int(ids[i]), int(ids[j])) for j in close[first]]
+        part[np.isin(part, joined)] = part[i]
+    return links
+
+
+def _link_blocks(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Links of all blocks of a task; each document's set comes once, however many blocks it is in."""
+
+    def link(rows: pa.Table, sets: pa.Table) -> pa.Table:
+        if not rows.num_rows:
+            return lookup.table_of_rows([], "a bigint, b bigint")
+        sets = sets.sort_by("id")
+        known = [lookup.unpack_keys(k, n) for k, n in zip(sets["keys"].to_pylist(), sets["n"].to_pylist(), strict=True)]
+        rows = rows.sort_by([("band", "ascending"), ("block", "ascending"), ("asking", "ascending")])
+        ids, part, asks = (rows[c].to_numpy() for c in ("doc_id", "component", "asks"))
+        at = np.searchsorted(sets["id"].to_numpy(), ids)
+        place = list(zip(*[rows[c].to_pylist() for c in ("band", "block", "asking")], strict=True))
+        new = [i for i in range(1, len(ids)) if place[i] != place[i - 1]]
+        out = []
+        for a, b in zip([0, *new], [*new, len(ids)], strict=True):
+            keys = [known[i] for i in at[a:b]]
+            out += _link_block(ids[a:b], part[a:b], asks[a:b], np.array([len(k) for k in keys]), np.concatenate(keys), percent)
+        return lookup.table_of_rows(out, "a bigint, b bigint")
+
+    return link
+
+
+def _meetings(placed: DataFrame, every: bool) -> DataFrame:
+    """The documents (band, doc_id, component, n) of bands with several components, in the blocks where they meet.
+
+    Those outside a band's largest component ask, in blocks numbered ``asking``;
+    all are asked, in blocks numbered ``block``. With ``every`` each block that
+    asks meets each that is asked, otherwise only the one with its own number.
+    """
+    parts = placed.groupBy("band", "component").agg(F.sum("n").alias("n"))
+    bands = parts.groupBy("band").agg(F.count("*").alias("parts"), F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+    blocks = lambda n: F.floor(n / BLOCK).cast("int") + 1
+    bands = bands.where("parts > 1").select(
+        "band", F.col("main.component").alias("main"), blocks(F.col("all")).alias("blocks"), blocks(F.col("all") - F.col("main.n")).alias("askings")
+    )
+    rows = placed.join(bands, "band").withColumn("outside", F.col("component") != F.col("main"))
+    place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    if not every:
+        return rows.select("band", "doc_id", "component", F.col("outside").alias("asks"), place("blocks").alias("block"), F.lit(0).alias("asking"), "n")
+    meet = lambda asks, block, asking: F.struct(F.lit(asks).alias("asks"), block.alias("block"), asking.alias("asking"))
+    asked = F.transform(upto("askings"), lambda k: meet(False, place("blocks"), k))
+    asking = F.transform(upto("blocks"), lambda k: meet(True, k, place("askings")))
+    others = F.filter(asked, lambda m: m["asking"] != place("askings"))  # where a document would meet itself, it only asks
+    both = F.when(F.col("outside"), F.concat(others, asking)).otherwise(asked)
+    return rows.select("band", "doc_id", "component", "n", F.explode(both).alias("m")).select("band", "doc_id", "component", "m.*", "n")
 
 
 def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataFrame:
@@ -210,19 +250,16 @@ def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataF
     members = banded.select("doc_id").distinct()
     sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, size), "doc_id bigint, n int, keys binary").checkpoint()
     links = _confirm(first, sets, threshold).checkpoint()
-    parts = banded.count() // ROWS_PER_TASK + 1
-    for best in (LIKELIEST, None):  # the few likeliest partners connect most of a group; then no candidate is left out
+    sizes = sets.select("doc_id", "n")
+    for every in (False, True):  # meeting in one block each connects most of a large band; then no candidate is left out
         known = members.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        known = known.select("doc_id", F.coalesce("component", "doc_id").alias("component"))
-        placed = banded.select("band", "doc_id").join(known, "doc_id")
-        split = placed.groupBy("band").agg((F.min("component") != F.max("component")).alias("split")).where("split")
-        rest = (
-            placed.join(split, "band", "left_semi")
-            .join(low, "doc_id")
-            .groupBy(F.pmod(F.xxhash64("band"), F.lit(parts)).alias("task"))
-            .applyInArrow(_compare_bands(threshold, best), "a bigint, b bigint")
-        )
-        links = links.union(_confirm(rest.distinct(), sets, threshold)).checkpoint()
+        known = known.select("doc_id", F.coalesce("component", "doc_id").alias("component")).join(sizes, "doc_id")
+        meetings = _meetings(banded.select("band", "doc_id").join(known, "doc_id"), every).checkpoint()
+        tasks = meetings.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // TASK + 1
+        dealt = meetings.withColumn("task", F.pmod(F.xxhash64("band", "block", "asking"), F.lit(tasks)))
+        needed = dealt.select(F.col("task").alias("to"), F.col("doc_id").alias("id")).distinct().join(sets.withColumnRenamed("doc_id", "id"), "id")
+        met = dealt.groupBy("task").cogroup(needed.groupBy("to"))
+        links = links.union(met.applyInArrow(_link_blocks(round(threshold * 100)), "a bigint, b bigint")).checkpoint()
     groups = components(links)
     grouped = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelmood.llm import chat, identifiers, interpolation, minhash, mixture, outliers, pieces, shards, suffixes, topk
+from reelmood.llm import chat, identifiers, interpolation, lookup, minhash, mixture, outliers, pieces, shards, suffixes, topk
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, size int, key string"
@@ -161,7 +161,10 @@ def test_top_k_is_exact_with_ties(spark, monkeypatch):
     assert topk.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
-def test_near_duplicate_groups_match_brute_force(docs, texts):
+@pytest.mark.parametrize("block", [minhash.BLOCK, 60])
+def test_near_duplicate_groups_match_brute_force(docs, texts, block, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", block)
+
     def shingles(text):
         w = WORD.findall((text or "").lower())
         return {tuple(w[i : i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
@@ -176,10 +179,25 @@ def test_near_duplicate_groups_match_brute_force(docs, texts):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
-def test_sketch_bytes_that_agree_in_other_bands_hide_no_pair():
-    low = bytes(minhash.HASHES)
-    rows = pa.table({"band": [b"k", b"k"], "nth": [3, 3], "doc_id": [1, 2], "component": [1, 2], "low": [low, low]})
-    assert [{r["a"], r["b"]} for r in minhash._compare_bands(0.8, None)(rows).to_pylist()] == [{1, 2}]
+def test_documents_that_share_only_one_band_are_linked():
+    keys = lookup.pack_keys(np.arange(10, dtype=np.uint64))
+    rows = pa.table({"band": [b"k", b"k"], "block": [0, 0], "asking": [0, 0], "doc_id": [1, 2], "component": [1, 2], "asks": [False, True]})
+    sets = pa.table({"id": [1, 2], "n": [10, 10], "keys": [keys, keys]})
+    assert [{r["a"], r["b"]} for r in minhash._link_blocks(80)(rows, sets).to_pylist()] == [{1, 2}]
+
+
+def test_a_large_band_meets_in_blocks_without_losing_pairs(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 100)
+    part = [0] * 40 + list(range(40, 80))
+    rows = [(b"k", i, p, 10) for i, p in enumerate(part)]
+    met = minhash._meetings(spark.createDataFrame(rows, "band binary, doc_id bigint, component bigint, n int"), True).collect()
+    blocks = {}
+    for r in met:
+        blocks.setdefault((r["block"], r["asking"]), []).append((r["doc_id"], r["asks"]))
+    assert max(map(len, blocks.values())) < 40
+    assert all(len({i for i, _ in b}) == len(b) for b in blocks.values())
+    pairs = {frozenset((i, j)) for b in blocks.values() for i, asks in b if asks for j, _ in b if i != j}
+    assert pairs >= {frozenset(p) for p in itertools.combinations(range(80), 2) if part[p[0]] != part[p[1]]}
 
 
 def test_shortage_goes_to_siblings_before_ancestors(spark):
