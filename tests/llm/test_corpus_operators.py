@@ -186,6 +186,13 @@ def test_documents_that_share_only_one_band_are_linked():
     assert [{r["a"], r["b"]} for r in minhash._link_blocks(80)(rows, sets).to_pylist()] == [{1, 2}]
 
 
+def test_a_link_stays_though_its_sketches_look_too_different(spark):
+    common = " ".join(f"8554w{k}" for k in range(8))  # words whose sketches agree far less often than the sets do
+    rows = [(1, f"{common} 8554a"), (2, f"{common} 8554b")]
+    got = _by_id(minhash.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), size=1))
+    assert got[2]["component_id"] == 1
+
+
 def test_a_large_band_meets_in_blocks_without_losing_pairs(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", 100)
     part = [0] * 40 + list(range(40, 80))
