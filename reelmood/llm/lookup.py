@@ -89,7 +89,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def lower_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Words between ASCII white space with A-Z in lower case, and how many each text has; a null text has none."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())))
+    return split_words(pc.ascii_lower(texts))
+
+
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words between ASCII white space, and how many each text has; a null text has none."""
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     flat = words.flatten()
     filled = pc.not_equal(flat, "")
     text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
