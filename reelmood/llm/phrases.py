@@ -104,7 +104,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     Frequencies are those of the whole corpus, per language. A phrase stands within a piece.
     """
     slices = docs.select("text", "lang").mapInArrow(_slices, "lang string, keys array<string>, counts array<bigint>, n int, units binary")
-    slices = slices.withColumn("slice", F.expr("uuid()")).checkpoint()
+    slices = slices.withColumn("slice", F.monotonically_increasing_id()).checkpoint()
     totals = slices.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (a, x) -> a + x)")).alias("n"))
     found, last = [], None
     for words in range(1, longest + 1):
@@ -123,7 +123,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
         if words < longest:
             ranks = places.join(ranked.withColumnRenamed("key", "keys"), ["lang", "keys"]).groupBy("slice").agg(F.collect_list(F.struct("place", "rank")).alias("ranks"))
             sized = slices.select("slice", "lang", F.size("keys").alias("size"), "n", "units").join(ranks, "slice", "left")
-            slices = sized.mapInArrow(_pairs, "lang string, keys array<bigint>, counts array<bigint>, n int, units binary").withColumn("slice", F.expr("uuid()")).checkpoint()
+            slices = sized.mapInArrow(_pairs, "lang string, keys array<bigint>, counts array<bigint>, n int, units binary").withColumn("slice", F.monotonically_increasing_id()).checkpoint()
     out = found[0]
     for more in found[1:]:
         out = out.union(more)
