@@ -92,7 +92,7 @@ def page_records(page: dict, date: str, segment: int) -> Iterator[bytes]:
 
 
 def write_archives(pages: DataFrame, folder: str, least: int = 0, segment: int = SEGMENT) -> None:
-    """Write pages (page_id, url, html) as uncompressed WARC files to a new folder.
+    """Write pages (page_id, url, html) as WARC files, each compressed as a whole, to a new folder.
 
     Of pages with equal payloads of at least ``least`` bytes, the one with the
     largest page_id is the response. Null html is an empty payload; a null url has
@@ -121,7 +121,7 @@ def write_archives(pages: DataFrame, folder: str, least: int = 0, segment: int =
             yield pa.record_batch({"file": [END.join(records)]})
 
     out = kept.select("page_id", "url", "html", "sha1", same_as).mapInArrow(files, "file binary")
-    out.select(F.col("file").cast("string")).write.option("lineSep", END.decode()).option("maxRecordsPerFile", 1).text(folder)
+    out.select(F.col("file").cast("string")).write.option("lineSep", END.decode()).option("maxRecordsPerFile", 1).option("compression", "gzip").text(folder)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
