@@ -1,33 +1,36 @@
 """Find the phrases of a corpus: neighbouring words that occur together more often than apart.
 
-Texts are kept in slices: per slice and language the different units and how often
-they occur, and the sequence of units. Words are the first units. Those that occur
-often enough are ranked by frequency over the whole corpus, and the slices get the
-ranks back. Neighbouring ranks form a pair, a cell in a square whose corner holds
-the most frequent words. The square is cut into tiles. Within a slice, tiles with
-many pairs are counted with one counter for each cell, all others by sorting their
-pairs. Pairs are the next units: ranked in the same way, neighbouring ones form
-phrases of three words, and so on.
+Texts are kept in slices: per slice and language the different words, how often each
+occurs, and their sequence. Words that occur often enough are ranked by frequency
+over the whole corpus, and the slices get the ranks back. Neighbouring ranks form a
+pair, a cell in a square whose corner holds the most frequent words. The square is
+cut into tiles. Within a slice, tiles with many pairs are counted with one counter
+for each cell, all others by sorting their pairs. Pairs are then ranked by frequency
+themselves: neighbouring ones form phrases of three words, counted in the same way,
+and so on. Spark adds up what the slices counted.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.llm import lookup
 from reelmood.operators.model import dense_index
+from reelmood.session import run_dir
 from reelmood.sources.tables import read_table
 
 #: Ranks along a tile's side, and pairs in a slice from which a tile has a counter for each cell.
 SIDE, DENSE = 1024, 1 << 17
 #: Bytes of text in a slice.
-SLICE = 16 << 20
+SLICE = 8 << 20
 #: Marks a place where no unit stands: between pieces, or where a unit is too rare.
 NONE = -1
 
@@ -57,12 +60,29 @@ def count_tiles(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.concatenate([*keys, key]), np.concatenate([*counts, count]), place
 
 
-def _sequence(units: np.ndarray) -> bytes:
-    return lookup.squeeze(units.astype(np.int32))
+_SLICE = "slice bigint, lang string, place int, word string, count int, size int, n int, units binary"
+
+
+def _rows(number: int, lang: str, words: pa.Array, counts: np.ndarray, units: np.ndarray) -> pa.RecordBatch:
+    """A slice as rows: one with its sequence and sizes, then one for each of its words."""
+    own = lambda value, kind: pa.concat_arrays([pa.array([value], kind), pa.nulls(len(words), kind)])
+    each = lambda values: pa.concat_arrays([pa.nulls(1, values.type), values])
+    columns = {
+        "slice": pa.array(np.full(len(words) + 1, (TaskContext.get().partitionId() << 32) + number)),
+        "lang": pa.array([lang]).take(pa.array(np.zeros(len(words) + 1, dtype=np.int32))),
+        "place": each(pa.array(np.arange(len(words), dtype=np.int32))),
+        "word": each(words),
+        "count": each(pa.array(counts, pa.int32())),
+        "size": own(len(words), pa.int32()),
+        "n": own(len(units), pa.int32()),
+        "units": own(lookup.squeeze(units.astype(np.int32)), pa.binary()),
+    }
+    return pa.record_batch(columns)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice and language the different words, their counts, and the words' places among them, piece after piece."""
+    number = itertools.count()
     for batch in lookup.small_batches(batches, SLICE):
         langs = pc.fill_null(batch["lang"], "und")
         for lang in pc.unique(langs):
@@ -76,58 +96,67 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(units, minlength=len(known))
             counts[stop] = 0
             units[units == stop] = NONE
-            columns = {"lang": lang.as_py(), "keys": known.cast(pa.string()).to_pylist(), "counts": counts.tolist(), "n": len(units), "units": _sequence(units)}
-            yield pa.RecordBatch.from_pylist([columns], pa.schema([("lang", pa.string()), ("keys", pa.list_(pa.string())), ("counts", pa.list_(pa.int64())), ("n", pa.int32()), ("units", pa.binary())]))
-
-
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slices of the next units: pairs of neighbours that both have a rank."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            r = {name: batch[name][row] for name in batch.schema.names}
-            rank = np.full(r["size"].as_py() + 1, NONE, dtype=np.int64)  # the last place is that of NONE
-            found = r["ranks"].values
-            if found is not None and len(found):
-                rank[found.field("place").to_numpy()] = found.field("rank").to_numpy()
-            units = rank[lookup.unsqueeze(r["units"].as_py(), r["n"].as_py(), np.int32)]
-            both = np.flatnonzero((units[:-1] >= 0) & (units[1:] >= 0))
-            keys, counts, place = count_tiles(units[both], units[both + 1])
-            pairs = np.full(max(0, len(units) - 1), NONE)
-            pairs[both] = place
-            lists = [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), pa.array(a, pa.int64())) for a in (keys, counts)]
-            yield pa.record_batch([pa.array([r["lang"].as_py()]), *lists, pa.array([len(pairs)], pa.int32()), pa.array([_sequence(pairs)])], ["lang", "keys", "counts", "n", "units"])
+            yield _rows(next(number), lang.as_py(), known.cast(pa.string()), counts, units)
+
+
+def _count_slice(units: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different phrases of 2, 3... words, as rows of word ranks, and how often each occurs."""
+    last = units
+    for words in range(2, longest + 1):
+        both = np.flatnonzero((last[:-1] >= 0) & (last[1:] >= 0))
+        _, counts, place = count_tiles(last[both], last[both + 1])
+        first = np.empty(len(counts), dtype=np.int64)
+        first[place] = both
+        yield units[first[:, None] + np.arange(words)], counts
+        rank = np.empty(len(counts), dtype=np.int64)
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+        last = np.full(max(0, len(last) - 1), NONE)
+        last[both] = rank[place]
 
 
 def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases (lang, phrase, words, f) of up to ``longest`` words that occur ``least`` times, and the words (lang, n) of each language.
 
-    Frequencies are those of the whole corpus, per language. A phrase stands within a piece.
+    Frequencies are those of the whole corpus, per language. A phrase stands within
+    a piece. Slices and ranks are kept as tables below the shared folder.
     """
-    slices = docs.select("text", "lang").mapInArrow(_slices, "lang string, keys array<string>, counts array<bigint>, n int, units binary")
-    slices = slices.withColumn("slice", F.monotonically_increasing_id()).checkpoint()
-    totals = slices.groupBy("lang").agg(F.sum(F.expr("aggregate(counts, 0L, (a, x) -> a + x)")).alias("n"))
-    found, last = [], None
-    for words in range(1, longest + 1):
-        places = slices.select("lang", "slice", F.posexplode(F.arrays_zip("keys", "counts")).alias("place", "u")).select("lang", "slice", "place", "u.*")
-        frequent = places.groupBy("lang", F.col("keys").alias("key")).agg(F.sum("counts").alias("f")).where(F.col("f") >= least)
-        ranked = dense_index(frequent.withColumn("order", F.struct(-F.col("f"), "lang", "key")), "order").select("lang", "key", "f", F.col("index").alias("rank")).checkpoint()
-        if words == 1:
-            named = ranked.select("rank", "lang", F.col("key").alias("phrase"), "f")
-        else:
-            part = lambda name: last.select(F.col("rank").alias(name), F.col("phrase").alias(f"{name}_phrase"))
-            cells = ranked.select("rank", "lang", "f", F.shiftright("key", 32).cast("int").alias("left"), F.expr("int(key & 4294967295)").alias("right"))
-            phrase = F.concat_ws(" ", "left_phrase", F.substring_index("right_phrase", " ", -1))
-            named = cells.join(part("left"), "left").join(part("right"), "right").select("rank", "lang", phrase.alias("phrase"), "f")
-        last = named.checkpoint()
-        found.append(last.select("lang", "phrase", F.lit(words).alias("words"), "f"))
-        if words < longest:
-            ranks = places.join(ranked.withColumnRenamed("key", "keys"), ["lang", "keys"]).groupBy("slice").agg(F.collect_list(F.struct("place", "rank")).alias("ranks"))
-            sized = slices.select("slice", "lang", F.size("keys").alias("size"), "n", "units").join(ranks, "slice", "left")
-            slices = sized.mapInArrow(_pairs, "lang string, keys array<bigint>, counts array<bigint>, n int, units binary").withColumn("slice", F.monotonically_increasing_id()).checkpoint()
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out, totals
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrases")
+    columns = [f"w{i}" for i in range(longest)]
+
+    def kept(table: DataFrame, name: str) -> DataFrame:
+        table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                r = {name: batch[name][row] for name in batch.schema.names}
+                rank = np.full(r["size"].as_py() + 1, NONE, dtype=np.int64)  # the last place is that of NONE
+                found = r["ranks"].values
+                if found is not None and len(found):
+                    rank[found.field("place").to_numpy()] = found.field("rank").to_numpy()
+                for ranks, counts in _count_slice(rank[lookup.unsqueeze(r["units"].as_py(), r["n"].as_py(), np.int32)], longest):
+                    known = [pa.array(ranks[:, i], pa.int32()) for i in range(ranks.shape[1])]
+                    known += [pa.nulls(len(ranks), pa.int32())] * (longest - len(known))
+                    yield pa.record_batch([*known, pa.array(counts, pa.int32())], [*columns, "count"])
+
+    slices = kept(docs.select("text", "lang").mapInArrow(_slices, _SLICE), "slices")
+    counts = slices.where("word IS NOT NULL")
+    frequent = counts.groupBy("lang", "word").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
+    ranked = dense_index(frequent.withColumn("order", F.struct(-F.col("f"), "lang", "word")), "order")
+    ranked = kept(ranked.select("lang", "word", "f", F.col("index").alias("rank")), "words")
+    ranks = counts.join(ranked, ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("place", "rank")).alias("ranks"))
+    sized = slices.where("n IS NOT NULL").select("slice", "size", "n", "units").join(ranks, "slice", "left")
+    schema = ", ".join(f"{c} int" for c in [*columns, "count"])
+    found = sized.select("size", "n", "units", "ranks").mapInArrow(grams, schema).groupBy(*columns).agg(F.sum("count").alias("f")).where(F.col("f") >= least)
+    for i, c in enumerate(columns):
+        named = ranked.select(F.col("rank").alias(c), F.col("word").alias(f"word{i}"), *(["lang"] if i == 0 else []))
+        found = found.join(named, c, "left" if i > 1 else "inner")
+    words = [F.col(f"word{i}") for i in range(longest)]
+    length = sum(w.isNotNull().cast("int") for w in words)
+    several = kept(found.select("lang", F.concat_ws(" ", *words).alias("phrase"), length.alias("words"), "f"), "phrases")
+    single = ranked.select("lang", F.col("word").alias("phrase"), F.lit(1).alias("words"), "f")
+    return single.union(several), counts.groupBy("lang").agg(F.sum("count").alias("n"))
 
 
 def mine_phrases(docs: DataFrame, top: int, longest: int = 3, least: int = 10) -> DataFrame:
