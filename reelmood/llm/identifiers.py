@@ -45,8 +45,9 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 NAMED = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 #: A pattern needs so many different seeds, and this share of its values must be known identifiers.
-LEAST_SEEDS, CONFIDENCE, ROUNDS = 5, 0.9, 3
-CONTEXT_CHARS = 24
+LEAST_SEEDS, CONFIDENCE = 5, 0.9
+#: Where the neighbouring word lies within so many characters, no more are searched for it.
+NEAR = 24
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -133,6 +134,11 @@ def _form() -> Column:
     return F.when(email, "email").when(ip, "ip").when(~value.rlike("[A-Za-z]"), "number").otherwise("other")
 
 
+def _neighbour(near: Column, far: Column, pattern: str, whole: Column) -> Column:
+    """The word that a pattern finds in ``near``, or in all of ``far`` where the word may go on or lie farther off."""
+    return F.when(whole | near.rlike(pattern.format(r"[\W\d_]")), F.regexp_extract(near, pattern.format(""), 1)).otherwise(F.regexp_extract(far, pattern.format(""), 1))
+
+
 def _in_context(found: DataFrame) -> DataFrame:
     """Each identifier and each candidate of the texts with its lexical patterns; kind is null for candidates."""
     free = F.filter(_candidates(), lambda s: ~F.exists("base", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
@@ -143,11 +149,11 @@ def _in_context(found: DataFrame) -> DataFrame:
         .select("doc_id", "text", F.explode("all").alias("s"))
         .select("doc_id", "text", "s.*")
     )
-    before = F.substr("text", F.greatest(F.col("start") - CONTEXT_CHARS, F.lit(0)) + 1, F.least("start", F.lit(CONTEXT_CHARS)))
-    after = F.substr("text", F.col("end") + 1, F.lit(CONTEXT_CHARS))
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[A-Z]+", "A"), "[a-z]+", "a")
-    left = F.regexp_extract(F.lower(before), r"([^\W\d_]+[\W\d_]*)$", 1)
-    right = F.regexp_extract(F.lower(after), r"^([\W\d_]*[^\W\d_]+)", 1)
+    text, start, end = F.lower("text"), F.col("start"), F.col("end")
+    before = F.substr(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
+    left = _neighbour(before, F.substr(text, F.lit(1), start), r"{}(?<![^\W\d_])([^\W\d_]++[\W\d_]*+)$", start <= NEAR)
+    right = _neighbour(F.substr(text, end + 1, F.lit(NEAR)), F.substr(text, end + 1), r"^([\W\d_]*+[^\W\d_]++){}", F.length(text) - end <= NEAR)
     sides = (("<", left), (">", right))
     exact = [F.concat(F.lit(side), word, F.lit("|"), shape) for side, word in sides]
     loose = [F.when(word != "", F.concat(F.lit(side), word, F.lit("|"), _form())) for side, word in sides]
@@ -158,14 +164,14 @@ def _in_context(found: DataFrame) -> DataFrame:
 def discover(contexts: DataFrame) -> DataFrame:
     """Spans (doc_id, kind, start, end) of candidates that trusted patterns hold.
 
-    Each round scores a pattern by the share of its different values that are
+    Rounds go on until one finds nothing new. Each scores a pattern by the share of its different values that are
     known identifiers of a kind, and a value by its best pattern; values of
     trusted patterns are known in the next round. Counting different values, not
     rows, keeps copied documents from making a pattern look sure.
     """
     edges = contexts.select("kind", "value", F.explode("patterns").alias("pattern")).groupBy("pattern", "value").agg(F.max("kind").alias("kind")).checkpoint()
     known = edges.where("kind is not null").groupBy("value").agg(F.min("kind").alias("known"))
-    for _ in range(ROUNDS):
+    while True:
         scored = edges.join(known, "value", "left").groupBy("pattern", "known").count()
         total = scored.groupBy("pattern").agg(
             F.sum("count").alias("n"), F.max(F.when(F.col("known").isNotNull(), F.struct("count", "known"))).alias("best")
@@ -173,7 +179,10 @@ def discover(contexts: DataFrame) -> DataFrame:
         trusted = total.where((F.col("best.count") >= LEAST_SEEDS) & (F.col("best.count") >= CONFIDENCE * F.col("n")))
         trusted = trusted.select("pattern", F.col("best.known").alias("known"), (F.col("best.count") / F.col("n")).alias("score"))
         reached = edges.join(trusted, "pattern").groupBy("value").agg(F.max_by("known", F.struct("score", "known")).alias("known"))
-        known = known.unionByName(reached.join(known, "value", "left_anti")).checkpoint()
+        new = reached.join(known, "value", "left_anti").checkpoint()
+        if new.isEmpty():
+            break
+        known = known.unionByName(new)
     rows = contexts.where("kind is null").select("doc_id", "start", "end", "value", F.explode("patterns").alias("pattern"))
     return rows.join(trusted, "pattern").groupBy("doc_id", "start", "end", "value").agg(F.max_by("known", F.struct("score", "known")).alias("kind"))
 
@@ -196,7 +205,7 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
 
 def mask_identifiers(docs: DataFrame) -> DataFrame:
     """The documents with each identifier replaced by its kind in brackets; overlapping ones by the first. Null texts stay."""
-    columns = docs.columns
+    others = F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")], F.lit(0)).alias("others")
     state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def cut(s: Column, span: Column) -> Column:
@@ -206,7 +215,8 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
 
     rest = lambda s: F.concat(s["text"], F.substr("text", s["at"] + 1, F.length("text")))
     masked = F.when(F.size("spans") > 0, F.aggregate("spans", state, cut, rest)).otherwise(F.col("text"))
-    return find_identifiers(docs).withColumn("text", masked).select(*columns)
+    kept = {"doc_id": F.col("doc_id"), "text": masked.alias("text")}
+    return find_identifiers(docs.select("doc_id", "text", others)).select(*[kept.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
 
 
 def _listed(spans: str) -> Column:

@@ -7,9 +7,11 @@ bytes, less what chance makes equal, estimates how similar two sets are, and the
 full sets confirm it.
 
 A large group of near copies has too many pairs to compare. So each document
-first meets one member of every band that it is in. Most of a group is connected
-then, and only documents outside a band's largest part meet its other members,
-by their full sets. Large bands are cut into blocks that meet in many tasks.
+first meets one other: of the members of its bands that come first in one random
+order, the foremost that looks alike. Most of a group is connected then, and only
+documents outside a band's largest part meet its other members, by their full sets.
+Large bands are cut into blocks that meet in many tasks. What they link are whole
+parts, so that no link between documents is followed twice.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.llm import lookup
@@ -151,11 +153,11 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _link_block(ids: np.ndarray, part: np.ndarray, asks: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join the documents that ask to similar ones of other components; none where links before it already lead."""
+def _link_block(component: np.ndarray, asks: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Components to join, as documents that ask are similar to ones of other components; none where links before it already lead."""
     _, shingle = np.unique(shingles, return_inverse=True)
     begins = np.cumsum(sizes) - sizes
-    _, part = np.unique(part, return_inverse=True)
+    _, part = np.unique(component, return_inverse=True)
     mine = np.zeros(shingle.max() + 1, dtype=bool)
     links = []
     for i in np.flatnonzero(asks):
@@ -167,13 +169,13 @@ def _link_block(ids: np.ndarray, part: np.ndarray, asks: np.ndarray, sizes: np.n
         mine[own] = False
         close = np.flatnonzero((part != part[i]) & (100 * common >= percent * (sizes + sizes[i] - common)))
         joined, first = np.unique(part[close], return_index=True)
-        links += [(int(ids[i]), int(ids[j])) for j in close[first]]
+        links += [(int(component[i]), int(component[j])) for j in close[first]]
         part[np.isin(part, joined)] = part[i]
     return links
 
 
 def _link_blocks(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Links of all blocks of a task; each document's set comes once, however many blocks it is in."""
+    """Links between components from all blocks of a task; each document's set comes once, however many blocks it is in."""
 
     def link(rows: pa.Table, sets: pa.Table) -> pa.Table:
         if not rows.num_rows:
@@ -188,8 +190,8 @@ def _link_blocks(percent: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
         out = []
         for a, b in zip([0, *new], [*new, len(ids)], strict=True):
             keys = [known[i] for i in at[a:b]]
-            out += _link_block(ids[a:b], part[a:b], asks[a:b], np.array([len(k) for k in keys]), np.concatenate(keys), percent)
-        return lookup.table_of_rows(out, "a bigint, b bigint")
+            out += _link_block(part[a:b], asks[a:b], np.array([len(k) for k in keys]), np.concatenate(keys), percent)
+        return lookup.table_of_rows(sorted(set(out)), "a bigint, b bigint")
 
     return link
 
@@ -233,35 +235,29 @@ def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataF
     classes = filled.groupBy("digest").agg(F.min("doc_id").alias("first"))
     one = filled.join(classes, (filled["digest"] == classes["digest"]) & (filled["doc_id"] == classes["first"]), "left_semi")
     key = F.expr("transform(sequence(0, length(bands) div 8 - 1), i -> substring(bands, i * 8 + 1, 8))")
-    in_band = Window.partitionBy("band")
-    chance = in_band.orderBy(F.xxhash64("doc_id", "band"), "doc_id")
-    banded = (
-        one.select("doc_id", F.explode(key).alias("band"))
-        .withColumn("pivot", F.first("doc_id").over(chance))
-        .withColumn("next", F.lead("doc_id").over(chance))
-        .where((F.col("pivot") != F.col("doc_id")) | F.col("next").isNotNull())
-        .drop("next")
-        .checkpoint()
-    )
+    bands = one.select("doc_id", F.explode(key).alias("band"))
+    order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
+    pivots = bands.groupBy("band").agg(F.min(order)["doc_id"].alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    banded = bands.join(pivots.drop("members"), "band").checkpoint()
     low = filled.select("doc_id", "low")
     side = lambda s: low.select(F.col("doc_id").alias(s), F.col("low").alias(f"low_{s}"))
     first = banded.where("pivot != doc_id").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    first = first.join(side("a"), "a").join(side("b"), "b").where(_alike(threshold)("low_a", "low_b")).select("a", "b")
+    first = first.join(side("a"), "a").join(side("b"), "b").where(_alike(threshold)("low_a", "low_b"))
+    first = first.groupBy("b").agg(F.min(F.struct(F.xxhash64("a").alias("order"), "a"))["a"].alias("a"))
     members = banded.select("doc_id").distinct()
     sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, size), "doc_id bigint, n int, keys binary").checkpoint()
-    links = _confirm(first, sets, threshold).checkpoint()
-    sizes = sets.select("doc_id", "n")
+    joined = components(_confirm(first, sets, threshold)).withColumnRenamed("id", "doc_id")
+    groups = sets.select("doc_id", "n").join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
     for every in (False, True):  # meeting in one block each connects most of a large band; then no candidate is left out
-        known = members.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        known = known.select("doc_id", F.coalesce("component", "doc_id").alias("component")).join(sizes, "doc_id")
-        meetings = _meetings(banded.select("band", "doc_id").join(known, "doc_id"), every).checkpoint()
+        meetings = _meetings(banded.select("band", "doc_id").join(groups, "doc_id"), every).checkpoint()
         tasks = meetings.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // TASK + 1
         dealt = meetings.withColumn("task", F.pmod(F.xxhash64("band", "block", "asking"), F.lit(tasks)))
         needed = dealt.select(F.col("task").alias("to"), F.col("doc_id").alias("id")).distinct().join(sets.withColumnRenamed("doc_id", "id"), "id")
         met = dealt.groupBy("task").cogroup(needed.groupBy("to"))
-        links = links.union(met.applyInArrow(_link_blocks(round(threshold * 100)), "a bigint, b bigint")).checkpoint()
-    groups = components(links)
-    grouped = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
+        parts = components(met.applyInArrow(_link_blocks(round(threshold * 100)), "a bigint, b bigint")).toDF("component", "whole")
+        groups = groups.join(parts, "component", "left").select("doc_id", "n", F.coalesce("whole", "component").alias("component")).checkpoint()
+    groups = groups.select(F.col("doc_id").alias("first"), "component")
+    grouped = classes.join(groups, "first", "left").select("digest", F.coalesce("component", "first").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return sketches.join(grouped, "digest", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 

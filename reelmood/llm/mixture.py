@@ -117,8 +117,8 @@ def mix(docs: DataFrame, share: float, epochs: int, weights: dict[str, float] |
     """The documents of a mixture with ``share`` of the corpus's tokens, each as often as planned."""
     total = docs.agg(F.coalesce(F.sum(count_tokens(F.col("text"))), F.lit(0))).first()[0]
     plan = plan_mixture(docs, share * total, epochs, weights).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(plan.withColumnRenamed("doc_id", "planned"), F.col("doc_id") == F.col("planned"))
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("document"))
+    return rows.join(plan, "doc_id").select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:

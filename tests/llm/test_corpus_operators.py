@@ -120,6 +120,20 @@ def test_contexts_reveal_values_of_every_kind_that_miss_the_format(spark):
     assert found == [[v] for v in unseen.values()] + [[], []]
 
 
+def test_a_long_neighbouring_word_counts_whole_and_columns_keep_their_names(spark):
+    # Made-up numbers after words that differ only in their first letters, far from the number.
+    long = "verbindungsinformationsnummernverzeichnis"
+    rows = [(i, f"a{long}{' ' * 30}+1 555 010 {1000 + i}") for i in range(20)] + [(50, f"a{long}{' ' * 30}555-010-9999"), (51, f"b{long}{' ' * 30}555-010-9998")]
+    docs = spark.createDataFrame([(*r, "x", 7, "s", None) for r in rows], "doc_id bigint, text string, email string, more int, spans string, copies int")
+    assert [len(_by_id(identifiers.find_identifiers(docs.select("doc_id", "text")))[i]["spans"]) for i in (50, 51)] == [1, 0]
+    masked = identifiers.mask_identifiers(docs)
+    assert masked.columns == docs.columns
+    got = _by_id(masked)
+    assert tuple(got[50]) == (50, f"a{long}{' ' * 30}<PHONE>", "x", 7, "s", None) and got[51]["text"] == rows[-1][1]
+    placed = docs.selectExpr("*", "'en' AS lang", "'web' AS source").fillna(0)
+    assert sorted(map(tuple, mixture.mix(placed, 1.0, 1).collect())) == sorted(map(tuple, placed.collect()))
+
+
 def test_outliers_are_rejected_and_the_rest_kept(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(3, 8)))
