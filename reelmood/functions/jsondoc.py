@@ -83,6 +83,42 @@ def with_document(df: DataFrame, value_col: str, name: str = "doc") -> DataFrame
     return tmp.select(*[F.col(c) for c in df.columns], unwrap_object(F.col("_wrapped")).alias(name))
 
 
+def _plain_number(number: Column) -> Column:
+    """A number that is written as a double (``-1.25E-7``, ``100.0``), written out in digits, as decimals are."""
+    part = lambda i: F.regexp_extract(number, r"^-?([0-9]+)\.([0-9]+?)0*(?:E(-?[0-9]+))?$", i)
+    whole, fraction = part(1), F.when(part(2) == "0", "").otherwise(part(2))
+    digits = F.concat(whole, fraction)
+    point = F.length(whole) + F.coalesce(part(3).try_cast("int"), F.lit(0))
+    written = (
+        F.when(digits == "0", "0")
+        .when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits))))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1)))
+    )
+    return F.concat(F.when(number.startswith("-") & (digits != "0"), "-").otherwise(""), written)
+
+
+def canonical(doc: Column) -> Column:
+    """Text that is equal for parsed documents with equal contents, to be compared or hashed.
+
+    Key order, spacing and escapes make no difference, and numbers count by value;
+    list order and the difference between null and absent stay. VARIANT sorts keys
+    and writes whole numbers and decimals alike; only doubles need to be rewritten.
+    The escape signs of strings are replaced, so the text itself isn't JSON.
+    """
+    text = F.to_json(doc)
+    number = r"-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?"
+
+    def rewritten(part: Column) -> Column:
+        found = F.regexp_extract(part, number, 0)
+        return F.when(found == "", part).otherwise(F.replace(part, found, _plain_number(found)))
+
+    outside = lambda s: F.array_join(F.transform(F.split(s, ","), rewritten), ",")
+    marked = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\u0001")), F.lit('\\"'), F.lit("\u0002"))
+    parts = F.transform(F.split(marked, '"'), lambda s, i: F.when(i % 2 == 0, outside(s)).otherwise(s))
+    return F.when(text.rlike(r"\.0[,}\]]|[0-9]E-?[0-9]"), F.array_join(parts, '"')).otherwise(marked)
+
+
 def vtype(v: Column, path: str = "$") -> Column:
     """Type name of the value at ``path`` (``BIGINT``, ``STRING``, ``VOID``...), null if absent."""
     return F.schema_of_variant(F.variant_get(v, path, "variant"))

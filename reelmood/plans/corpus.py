@@ -175,6 +175,18 @@ def trained_model(spark: SparkSession, tables: str) -> DataFrame:
     return reloaded
 
 
+def pinned_model(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+    """The model that a job began with, kept in the job's own folder; the first call puts the current one there.
+
+    A job that is resumed later, by another application or another version of the
+    library, goes on with the same weights instead of training anew.
+    """
+    if not ML.is_saved(spark, folder):
+        model = trained_model(spark, tables)
+        ML.save_model(model, folder, ML.load_params(spark, model_path(spark, tables)))
+    return ML.load_model(spark, folder)
+
+
 def train_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
     """The trained model table: one row per vocabulary term plus the intercept row."""
     return trained_model(spark, tables)

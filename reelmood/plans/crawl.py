@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.functions import jsondoc as J
@@ -103,14 +103,17 @@ def movie_documents(catalog_pages: DataFrame, review_pages: DataFrame) -> DataFr
         F.col("movie_id").alias("rid"), "results", F.col("n_results").alias("n_reviews")
     )
     joined = listed.join(latest, listed["movie_id"].cast("bigint") == latest["rid"], "inner")
-    fields = F.map_filter(F.variant_get("entry", "$", "map<string,variant>"), lambda k, v: k != "comments")
-    comments = F.create_map(F.lit("comments"), F.to_variant_object("results"))
-    document = F.to_json(F.map_concat(fields, comments))
     return joined.select(
-        "release_year", "page", "position", "movie_id", F.col("n_reviews").cast("int"), document.alias("document")
+        "release_year", "page", "position", "movie_id", F.col("n_reviews").cast("int"), with_comments("entry", "results").alias("document")
     )
 
 
+def with_comments(entry: str, results: str) -> Column:
+    """A catalog entry's fields and the movie's reviews as one JSON document."""
+    fields = F.map_filter(F.variant_get(entry, "$", "map<string,variant>"), lambda k, v: k != "comments")
+    return F.to_json(F.map_concat(fields, F.create_map(F.lit("comments"), F.to_variant_object(results))))
+
+
 def ingest_movies_from_api_responses(spark: SparkSession, tables: str) -> DataFrame:
     """Publish movie documents to a new raw-topic landing, report failed responses beside it, and return the documents."""
     out = run_dir(spark, "ingest")

@@ -70,7 +70,8 @@ def stream_positive_rate_by_month(spark: SparkSession, tables: str) -> DataFrame
 
 
 def stream_positive_rate_by_year(spark: SparkSession, tables: str) -> DataFrame:
-    """Running positive rate per release year."""
+    """Running positive rate per release year; invalid records are set aside by a second stream, with a reason."""
+    stream_rejected_messages(spark, tables)
     return _metric(spark, tables, "positive_rate_by_year", A.positive_rate_by_year, ["year"])
 
 
@@ -178,10 +179,10 @@ def stream_analyzed_movies(spark: SparkSession, tables: str) -> DataFrame:
 
 def score_movie_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Raw documents scored as they arrive, read back from the scored topic that the stream publishes."""
-    from reelmood.plans.corpus import trained_model
+    from reelmood.plans.corpus import pinned_model
 
     base = job_dir(spark, "score_stream", tables)
-    model = trained_model(spark, tables)
+    model = pinned_model(spark, tables, f"{base}/model")
     q = JB.start_scoring(_raw_stream(spark, tables), model, f"{base}/scored", f"{base}/rejected", f"{base}/checkpoint")
     q.awaitTermination()
     scored = sinks.read_appended(spark, f"{base}/scored").dropDuplicates(["msg_offset"])
@@ -193,3 +194,8 @@ def stream_positive_rate_by_language_year(spark: SparkSession, tables: str) -> D
     return _metric(
         spark, tables, "positive_rate_by_language_year", A.positive_rate_by_language_year, ["original_language", "year"]
     )
+
+
+def stream_positive_rate_by_decade(spark: SparkSession, tables: str) -> DataFrame:
+    """Running positive rate per release decade, for the live chart."""
+    return _metric(spark, tables, "positive_rate_by_decade", A.positive_rate_by_decade, ["decade"])

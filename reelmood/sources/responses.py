@@ -58,10 +58,22 @@ def latest_successful(responses: DataFrame, keys: list, id_col: str, keep: dict)
     return picked.select(*keys, "_latest.*")
 
 
+def latest_results(responses: DataFrame, keys: list, id_col: str, keep: dict) -> DataFrame:
+    """As ``latest_successful``, for expressions as large as the bodies.
+
+    The winning ids are found from narrow rows. Then only the winners' bodies are
+    joined and parsed, so no aggregate carries or sorts a body.
+    """
+    won = with_body(responses).where("ok").groupBy(*keys).agg(F.max(F.struct("fetched_at", id_col))[id_col].alias(id_col))
+    winners = with_body(responses.join(won.select(id_col), id_col, "left_semi"))
+    return winners.select(*keys, id_col, *[e.alias(n) for n, e in keep.items()])
+
+
 def latest_catalog_pages(catalog_pages: DataFrame) -> DataFrame:
-    """In-range (year, page) with the latest successful response: ``response_id, results``."""
+    """In-range (year, page) with the latest successful response: ``response_id, fetched_at, results``."""
     in_range = catalog_pages.where(in_crawl_range())
-    return latest_successful(in_range, ["release_year", "page"], "response_id", {"results": F.col("results")})
+    keep = {"fetched_at": F.col("fetched_at"), "results": F.col("results")}
+    return latest_results(in_range, ["release_year", "page"], "response_id", keep)
 
 
 def latest_review_pages(review_pages: DataFrame, with_results: bool = True) -> DataFrame:
@@ -77,14 +89,14 @@ def latest_review_pages(review_pages: DataFrame, with_results: bool = True) -> D
         ),
     }
     if with_results:
-        keep["results"] = F.col("results")
+        return latest_results(review_pages, ["movie_id"], "request_id", keep | {"results": F.col("results")})
     return latest_successful(review_pages, ["movie_id"], "request_id", keep)
 
 
 def listings(catalog_pages: DataFrame) -> DataFrame:
     """One row per result entry of the latest in-range catalog pages (``position`` zero-based)."""
     pages = latest_catalog_pages(catalog_pages)
-    return pages.select("release_year", "page", "response_id", F.posexplode("results").alias("position", "entry"))
+    return pages.select("release_year", "page", "response_id", "fetched_at", F.posexplode("results").alias("position", "entry"))
 
 
 def entry_movie_id(entry: Column) -> Column:

@@ -79,10 +79,13 @@ def publish_to_kafka(values: DataFrame, bootstrap_servers: str, topic: str, valu
     )
 
 
-def publish_to_landing(values: DataFrame, path: str, value_col: str = "document", order_col: str | None = None) -> None:
+def publish_to_landing(
+    values: DataFrame, path: str, value_col: str = "document", order_col: str | None = None, after: int = -1
+) -> None:
     """Append values to a Parquet topic landing as unkeyed records.
 
-    Offsets continue after the landing's current maximum, ascending in
+    Offsets continue after the landing's current maximum and after ``after``, the
+    last offset of what the topic holds elsewhere. They are ascending in
     ``order_col`` order (a distributed sort) with gaps between partitions, as
     topic offsets may have; no single task numbers all rows.
     """
@@ -90,13 +93,17 @@ def publish_to_landing(values: DataFrame, path: str, value_col: str = "document"
     start = None
     if path_exists(spark, path):
         start = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("msg_offset")).first()[0]
-    base = 0 if start is None else start + 1
+    base = max(after, -1 if start is None else start) + 1
     if order_col:
         values = values.orderBy(order_col)
-    out = values.select(
-        (F.lit(base) + F.monotonically_increasing_id()).cast("bigint").alias("msg_offset"),
+    as_records(values, value_col, base).write.mode("append").parquet(path)
+
+
+def as_records(values: DataFrame, value_col: str = "document", first_offset: int = 0) -> DataFrame:
+    """Values as unkeyed topic records, with offsets that ascend in the order of the rows."""
+    return values.select(
+        (F.lit(first_offset) + F.monotonically_increasing_id()).cast("bigint").alias("msg_offset"),
         F.current_timestamp().alias("msg_ts"),
         F.lit(None).cast("string").alias("msg_key"),
         F.col(value_col).cast("string").alias("msg_value"),
     )
-    out.write.mode("append").parquet(path)

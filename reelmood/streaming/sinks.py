@@ -67,6 +67,11 @@ def batch_files(out: str) -> str:
     return f"{out.rstrip('/')}/{BATCH_COL}=*/{ATTEMPT_COL}=*"
 
 
+def committed_folder(spark: SparkSession, out: str, batch_id: int) -> str:
+    """The folder with the rows of one committed batch, for a stream that reads that batch alone as its source."""
+    return f"{out.rstrip('/')}/{BATCH_COL}={batch_id}/{ATTEMPT_COL}={committed_attempts(spark, out)[batch_id]}"
+
+
 def _remove_attempt(spark: SparkSession, out: str, batch_id: int, attempt: str) -> None:
     """Delete one written attempt, its marker first, and the folders that it leaves empty."""
     for base in (f"{out.rstrip('/')}/{COMMITS}", out.rstrip("/")):
