@@ -153,40 +153,51 @@ def _blocks(rows: DataFrame):
     return packed.rdd.map(lambda r: tuple(np.frombuffer(a, k) for a, k in zip(r, kinds, strict=True))).cache()
 
 
-def _loss_and_gradient(blocks, w, c: float):
-    """Squared-hinge loss and gradient at ``w`` (last entry: intercept), reduced across executors."""
+def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
+    """Squared-hinge loss and gradient at each of several weight vectors (last entry: intercept), in one pass.
+
+    ``blocks`` are pairs (problem, block); a problem's vector meets its own blocks only.
+    """
     import numpy as np
 
-    bw = blocks.context.broadcast(w)
-    n_features = len(w) - 1
+    shared = blocks.context.broadcast(weights)
 
-    def partial(block):
-        y, idx, val, lens = block
-        wv = bw.value
+    def partial(tagged):
+        problem, (y, idx, val, lens) = tagged
+        w = shared.value.get(problem)
+        if w is None:
+            return {}
+        n_features = len(w) - 1
         doc = np.repeat(np.arange(len(y)), lens)
-        margin = np.bincount(doc, weights=wv[idx] * val, minlength=len(y)) + wv[n_features]
+        margin = np.bincount(doc, weights=w[idx] * val, minlength=len(y)) + w[n_features]
         a = np.maximum(0.0, 1.0 - y * margin)
         coef = -2.0 * c * a * y
         grad = np.bincount(idx, weights=np.repeat(coef, lens) * val, minlength=n_features + 1)
         grad[n_features] += coef.sum()
-        return c * float(a @ a), grad
+        return {problem: (c * float(a @ a), grad)}
+
+    def merged(p, q):
+        both = {k: (p[k][0] + q[k][0], p[k][1] + q[k][1]) for k in p.keys() & q.keys()}
+        return {**p, **q, **both}
 
     depth = 2 if blocks.getNumPartitions() > 16 else 1
-    loss, grad = blocks.map(partial).treeReduce(lambda p, q: (p[0] + q[0], p[1] + q[1]), depth=depth)
-    bw.unpersist()
-    return loss + 0.5 * float(w @ w), grad + w
+    sums = blocks.map(partial).treeReduce(merged, depth=depth)
+    shared.unpersist()
+    return {k: (sums[k][0] + 0.5 * float(w @ w), sums[k][1] + w) if k in sums else (0.5 * float(w @ w), w) for k, w in weights.items()}
 
 
-def _lbfgs(fg, x, gap: float, memory: int = 60):
-    """Limited-memory BFGS with a backtracking (Armijo) line search.
+def _lbfgs(x, gap: float, memory: int = 60):
+    """Limited-memory BFGS with a backtracking (Armijo) line search, as a generator.
 
-    Stops when ``f`` is proven to exceed its minimum by ``gap`` of its value at
-    most: the objective curves by 1 or more in every direction, so the excess
-    is never above half the squared gradient.
+    It yields points and is sent the loss and gradient there, so that several
+    problems can share each pass over the data; it returns the minimum. It stops
+    when ``f`` is proven to exceed its minimum by ``gap`` of its value at most: the
+    objective curves by 1 or more in every direction, so the excess is never above
+    half the squared gradient.
     """
     import numpy as np
 
-    f, g = fg(x)
+    f, g = yield x
     hist = []
     while 0.5 * (g @ g) > gap * f:
         q = g.copy()
@@ -202,13 +213,13 @@ def _lbfgs(fg, x, gap: float, memory: int = 60):
             r += s * (a - rho * (y @ r))
         t, slope = 1.0, -(g @ r)
         xn = x - r
-        fn, gn = fg(xn)
+        fn, gn = yield xn
         while not fn <= f + 1e-4 * t * slope:
             t *= 0.5
             if t < 1e-12:
                 raise ArithmeticError(f"training found no descent at objective {f}")
             xn = x - t * r
-            fn, gn = fg(xn)
+            fn, gn = yield xn
         s, y = xn - x, gn - g
         if y @ s > 1e-12:
             hist = [*hist, (s, y)][-memory:]
@@ -216,6 +227,20 @@ def _lbfgs(fg, x, gap: float, memory: int = 60):
     return x
 
 
+def minimise(blocks, starts: dict, c: float, gap: float) -> dict:
+    """The weights of every problem in ``starts``, all trained at once: each pass serves every problem that is not done."""
+    running = {k: _lbfgs(w, gap) for k, w in starts.items()}
+    asked, done = {k: next(steps) for k, steps in running.items()}, {}
+    while asked:
+        answers, asked = _losses_and_gradients(blocks, asked, c), {}
+        for k, answer in answers.items():
+            try:
+                asked[k] = running[k].send(answer)
+            except StopIteration as end:
+                done[k] = end.value
+    return done
+
+
 def train_svm(
     features: DataFrame, labelled: DataFrame, vocabulary: DataFrame, c: float = 1000.0, gap: float = 1e-3
 ) -> DataFrame:
@@ -232,7 +257,7 @@ def train_svm(
     indexed = dense_index(vocabulary).cache()
     size = indexed.count()
     blocks = _blocks(_sparse_rows(features, labelled, indexed))
-    w = _lbfgs(lambda v: _loss_and_gradient(blocks, v, c), np.zeros(size + 1), gap)
+    w = minimise(blocks.map(lambda block: (0, block)), {0: np.zeros(size + 1)}, c, gap)[0]
     blocks.unpersist()
     weights = spark.createDataFrame(pa.table({"index": np.arange(size, dtype=np.int32), "weight": w[:size]}))
     terms = indexed.join(weights, "index").select("term", "df", "idf", "weight")

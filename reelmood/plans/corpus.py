@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators import model as ML
 from reelmood.operators import text as TX
+from reelmood.operators.tuning import cross_validate
 from reelmood.session import code_fingerprint, content_key, shared_dir
 from reelmood.sources import corpus as C
 from reelmood.sources.tables import read_table
@@ -28,6 +29,10 @@ MAX_DF = 0.95
 SVM_C = 1000.0
 SVM_GAP = 1e-3
 
+# Penalties to choose from, and the folds that judge them.
+CANDIDATE_C = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
+FOLDS = 5
+
 # Hand-set cue words for the fixed-weight scorer: +1 for the first list, -1 for the second.
 POSITIVE_CUES = ("good", "great", "brilliant", "wonderful", "superb")
 NEGATIVE_CUES = ("bad", "boring", "dull", "awful", "terrible")
@@ -130,15 +135,15 @@ def score_corpus_with_fixed_weights(spark: SparkSession, tables: str) -> DataFra
     return ML.score_documents(_documents(spark, tables, EVAL_SPLIT), _counts(spark, tables, EVAL_SPLIT), model)
 
 
-def train_model(spark: SparkSession, tables: str) -> DataFrame:
+def train_model(spark: SparkSession, tables: str, c: float = SVM_C) -> DataFrame:
     """Train the sentiment model on the training split."""
     vocab = vocabulary_of(spark, tables).cache()
     features = TX.tfidf(_counts(spark, tables, TRAIN_SPLIT), vocab)
-    return ML.train_svm(features, _documents(spark, tables, TRAIN_SPLIT), vocab, SVM_C, SVM_GAP)
+    return ML.train_svm(features, _documents(spark, tables, TRAIN_SPLIT), vocab, c, SVM_GAP)
 
 
-def model_params(n_train: int) -> dict:
-    return {"min_df": MIN_DF, "max_df": MAX_DF, "c": SVM_C, "gap": SVM_GAP, "n_train_docs": n_train}
+def model_params(n_train: int, c: float = SVM_C) -> dict:
+    return {"min_df": MIN_DF, "max_df": MAX_DF, "c": c, "gap": SVM_GAP, "n_train_docs": n_train}
 
 
 def model_path(spark: SparkSession, tables: str) -> str:
@@ -192,6 +197,23 @@ def train_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
     return trained_model(spark, tables)
 
 
+def tune_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each penalty does in cross-validation, and the one chosen.
+
+    The model with the chosen penalty, trained on all training documents, is saved
+    with its parameters in the folder ``tuned`` beside the default model.
+    """
+    labels = _documents(spark, tables, TRAIN_SPLIT).checkpoint()
+    n_train = labels.count()
+    found = cross_validate(_counts(spark, tables, TRAIN_SPLIT), labels, CANDIDATE_C, FOLDS, MIN_DF, MAX_DF, SVM_GAP / SVM_C)
+    best = max(found, key=lambda c: (found[c], -c))
+    path = f"{model_path(spark, tables)}/tuned"
+    if not ML.is_saved(spark, path):
+        ML.save_model(train_model(spark, tables, best), path, model_params(n_train, best))
+    rows = [(c, n, n_train, n / n_train if n_train else None, c == best) for c, n in found.items()]
+    return spark.createDataFrame(rows, "c double, n_correct bigint, n_total bigint, accuracy double, chosen boolean")
+
+
 def evaluate_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
     """Per-label recall of the saved model on the evaluation split."""
     model = trained_model(spark, tables)
