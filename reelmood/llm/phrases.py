@@ -118,10 +118,11 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     """Phrases (lang, phrase, words, f) of up to ``longest`` words that occur ``least`` times, and the words (lang, n) of each language.
 
     Frequencies are those of the whole corpus, per language. A phrase stands within
-    a piece. Slices and ranks are kept as tables below the shared folder.
+    a piece. Slices and ranks are kept as tables below the shared folder. Counts meet
+    by keys that hold two word ranks each, plus one, so that 0 means no word.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrases")
-    columns = [f"w{i}" for i in range(longest)]
+    columns = [f"k{i}" for i in range((longest + 1) // 2)]
 
     def kept(table: DataFrame, name: str) -> DataFrame:
         table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
@@ -136,9 +137,10 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
                 if found is not None and len(found):
                     rank[found.field("place").to_numpy()] = found.field("rank").to_numpy()
                 for ranks, counts in _count_slice(rank[lookup.unsqueeze(r["units"].as_py(), r["n"].as_py(), np.int32)], longest):
-                    known = [pa.array(ranks[:, i], pa.int32()) for i in range(ranks.shape[1])]
-                    known += [pa.nulls(len(ranks), pa.int32())] * (longest - len(known))
-                    yield pa.record_batch([*known, pa.array(counts, pa.int32())], [*columns, "count"])
+                    packed = np.zeros((len(ranks), len(columns) * 2), dtype=np.int64)
+                    packed[:, : ranks.shape[1]] = ranks + 1
+                    keys = packed[:, ::2] << 32 | packed[:, 1::2]
+                    yield pa.record_batch([*(pa.array(k) for k in keys.T), pa.array(counts, pa.int32())], [*columns, "count"])
 
     slices = kept(docs.select("text", "lang").mapInArrow(_slices, _SLICE), "slices")
     counts = slices.where("word IS NOT NULL")
@@ -146,12 +148,15 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     ranked = dense_index(frequent.withColumn("order", F.struct(-F.col("f"), "lang", "word")), "order")
     ranked = kept(ranked.select("lang", "word", "f", F.col("index").alias("rank")), "words")
     ranks = counts.join(ranked, ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("place", "rank")).alias("ranks"))
-    sized = slices.where("n IS NOT NULL").select("slice", "size", "n", "units").join(ranks, "slice", "left")
-    schema = ", ".join(f"{c} int" for c in [*columns, "count"])
-    found = sized.select("size", "n", "units", "ranks").mapInArrow(grams, schema).groupBy(*columns).agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-    for i, c in enumerate(columns):
-        named = ranked.select(F.col("rank").alias(c), F.col("word").alias(f"word{i}"), *(["lang"] if i == 0 else []))
-        found = found.join(named, c, "left" if i > 1 else "inner")
+    sized = slices.where("n IS NOT NULL").select("slice", "lang", "size", "n", "units").join(ranks, "slice", "left")
+    # A slice grows when it is counted, so a task gets few; those of one language have most phrases in common.
+    tasks = slices.where("n IS NOT NULL").count() // 8 + 1
+    counted = sized.repartitionByRange(tasks, "lang", "slice").select("size", "n", "units", "ranks").mapInArrow(grams, "".join(f"{c} bigint, " for c in columns) + "count int")
+    found = counted.groupBy(*columns).agg(F.sum("count").alias("f")).where(F.col("f") >= least)
+    for i in range(longest):
+        half = F.shiftright(columns[i // 2], 32) if i % 2 == 0 else F.col(columns[i // 2]).bitwiseAND(F.lit(0xFFFFFFFF))
+        named = ranked.select((F.col("rank") + 1).cast("bigint").alias(f"w{i}"), F.col("word").alias(f"word{i}"), *(["lang"] if i == 0 else []))
+        found = found.withColumn(f"w{i}", half).join(named, f"w{i}", "left" if i > 1 else "inner")
     words = [F.col(f"word{i}") for i in range(longest)]
     length = sum(w.isNotNull().cast("int") for w in words)
     several = kept(found.select("lang", F.concat_ws(" ", *words).alias("phrase"), length.alias("words"), "f"), "phrases")
