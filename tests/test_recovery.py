@@ -16,6 +16,12 @@ def test_stream_reads_a_table_of_many_files(spark, data_root, scratch):
     assert got and got == {tuple(r) for r in analytics.movies_by_language(spark, scratch).collect()}
 
 
+def test_streamed_decades_equal_the_batch_answer(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    got = {r.decade: (r.n_positive, r.n_reviews) for r in streams.stream_positive_rate_by_decade(spark, tables).collect()}
+    assert got and got == {r.decade: (r.n_positive, r.n_reviews) for r in analytics.review_sentiment_by_release_decade(spark, tables).collect()}
+
+
 def test_invalid_records_alone_give_an_empty_stream_result(spark, scratch):
     rows = spark.createDataFrame([(1, None, None, "{")], topics.TOPIC_SCHEMA)
     rows.write.parquet(f"{scratch}/scored_messages.parquet")
