@@ -7,7 +7,8 @@ pair, a cell in a square whose corner holds the most frequent words. The square
 cut into tiles. Within a slice, tiles with many pairs are counted with one counter
 for each cell, all others by sorting their pairs. Pairs are then ranked by frequency
 themselves: neighbouring ones form phrases of three words, counted in the same way,
-and so on. Spark adds up what the slices counted.
+and so on. Each slice sends what it counted, packed, to the parts of all phrases,
+which add it up.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from reelmood.sources.tables import read_table
 SIDE, DENSE = 1024, 1 << 17
 #: Bytes of text in a slice.
 SLICE = 8 << 20
+#: Phrases of all slices that one part adds up, on average, and bits of a whole number that holds word ranks.
+PART, KEY_BITS = 4 << 20, 63
 #: Marks a place where no unit stands: between pieces, or where a unit is too rare.
 NONE = -1
 
@@ -114,20 +117,80 @@ def _count_slice(units: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray,
         last[both] = rank[place]
 
 
+def _keys(ranks: np.ndarray, longest: int, bits: int) -> np.ndarray:
+    """Phrases as whole numbers: ``bits`` for each word's rank plus one, and 0 where a phrase has no more words."""
+    fit = KEY_BITS // bits
+    keys = np.zeros((-(-longest // fit), len(ranks)), dtype=np.int64)
+    for word in range(longest):
+        keys[word // fit] <<= bits
+        if word < ranks.shape[1]:
+            keys[word // fit] |= ranks[:, word] + 1
+    return keys
+
+
+def _words(keys: np.ndarray, longest: int, bits: int) -> list[np.ndarray]:
+    """Each word's rank plus one, or 0: what ``_keys`` was given."""
+    fit, words = KEY_BITS // bits, []
+    for word in reversed(range(longest)):
+        words.append(keys[word // fit] & (1 << bits) - 1)
+        keys[word // fit] >>= bits
+    return words[::-1]
+
+
+_BLOCK = "part int, size int, keys binary, counts binary"
+
+
+def _blocks(keys: np.ndarray, counts: np.ndarray, parts: int) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """Phrases by the part that counts them, sorted there and kept by their distances."""
+    owner = np.zeros(len(counts), dtype=np.uint64)
+    for key in keys:
+        owner = lookup.mixed(owner ^ key.view(np.uint64))
+    owner = (owner % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    order = np.lexsort([*keys[::-1], owner])
+    keys, counts, owner = keys[:, order], counts[order].astype(np.int32), owner[order]
+    edges = [0, *(np.flatnonzero(owner[1:] != owner[:-1]) + 1), len(owner)]
+    for a, b in itertools.pairwise(edges if len(owner) else []):
+        yield int(owner[a]), b - a, lookup.squeeze(np.diff(keys[:, a:b], prepend=0).ravel()), lookup.squeeze(counts[a:b])
+
+
+def _add_up(blocks: pa.Table, longest: int, bits: int, least: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The phrases of one part that occur ``least`` times in all its blocks together, and how often."""
+    keys, counts = [], []
+    for size, packed, many in zip(*(blocks[c].to_pylist() for c in ("size", "keys", "counts")), strict=True):
+        columns = -(-longest // (KEY_BITS // bits))
+        keys.append(np.cumsum(lookup.unsqueeze(packed, size * columns, np.int64).reshape(columns, size), axis=1))
+        counts.append(lookup.unsqueeze(many, size, np.int32))
+    key, count = np.concatenate(keys, axis=1), np.concatenate(counts)
+    order = np.lexsort(key[::-1])
+    key = key[:, order]
+    first = np.flatnonzero(np.concatenate([[True], (key[:, 1:] != key[:, :-1]).any(axis=0)]))
+    total = np.add.reduceat(count[order], first, dtype=np.int64)
+    return _words(key[:, first[total >= least]], longest, bits), total[total >= least]
+
+
 def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases (lang, phrase, words, f) of up to ``longest`` words that occur ``least`` times, and the words (lang, n) of each language.
 
     Frequencies are those of the whole corpus, per language. A phrase stands within
-    a piece. Slices and ranks are kept as tables below the shared folder. Counts meet
-    by keys that hold two word ranks each, plus one, so that 0 means no word.
+    a piece. Slices and ranks are kept as tables below the shared folder. A slice
+    sends each of its phrases once, packed in blocks, to the part that adds them up.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "phrases")
-    columns = [f"k{i}" for i in range((longest + 1) // 2)]
 
     def kept(table: DataFrame, name: str) -> DataFrame:
         table.write.option("compression", "zstd").parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    slices = kept(docs.select("text", "lang").mapInArrow(_slices, _SLICE), "slices")
+    counts = slices.where("word IS NOT NULL")
+    frequent = counts.groupBy("lang", "word").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
+    ranked = dense_index(frequent.withColumn("order", F.struct(-F.col("f"), "lang", "word")), "order")
+    ranked = kept(ranked.select("lang", "word", "f", F.col("index").alias("rank")), "words")
+    sequences = slices.where("n IS NOT NULL").select("slice", "size", "n", "units")
+    many, units = sequences.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    bits = (ranked.count() + 1).bit_length()
+    parts = units * (longest - 1) // PART + 1
+
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -136,27 +199,24 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
                 found = r["ranks"].values
                 if found is not None and len(found):
                     rank[found.field("place").to_numpy()] = found.field("rank").to_numpy()
-                for ranks, counts in _count_slice(rank[lookup.unsqueeze(r["units"].as_py(), r["n"].as_py(), np.int32)], longest):
-                    packed = np.zeros((len(ranks), len(columns) * 2), dtype=np.int64)
-                    packed[:, : ranks.shape[1]] = ranks + 1
-                    keys = packed[:, ::2] << 32 | packed[:, 1::2]
-                    yield pa.record_batch([*(pa.array(k) for k in keys.T), pa.array(counts, pa.int32())], [*columns, "count"])
+                sequence = rank[lookup.unsqueeze(r["units"].as_py(), r["n"].as_py(), np.int32)]
+                keys, each = zip(*((_keys(ranks, longest, bits), c) for ranks, c in _count_slice(sequence, longest)), strict=True)
+                blocks = list(_blocks(np.concatenate(keys, axis=1), np.concatenate(each), parts))
+                yield from lookup.table_of_rows(blocks, _BLOCK).to_batches()
+
+    places = [f"w{i}" for i in range(longest)]
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        words, total = _add_up(blocks, longest, bits, least)
+        return pa.table([*words, total], names=[*places, "f"])
 
-    slices = kept(docs.select("text", "lang").mapInArrow(_slices, _SLICE), "slices")
-    counts = slices.where("word IS NOT NULL")
-    frequent = counts.groupBy("lang", "word").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-    ranked = dense_index(frequent.withColumn("order", F.struct(-F.col("f"), "lang", "word")), "order")
-    ranked = kept(ranked.select("lang", "word", "f", F.col("index").alias("rank")), "words")
     ranks = counts.join(ranked, ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("place", "rank")).alias("ranks"))
-    sized = slices.where("n IS NOT NULL").select("slice", "lang", "size", "n", "units").join(ranks, "slice", "left")
-    # A slice grows when it is counted, so a task gets few; those of one language have most phrases in common.
-    tasks = slices.where("n IS NOT NULL").count() // 8 + 1
-    counted = sized.repartitionByRange(tasks, "lang", "slice").select("size", "n", "units", "ranks").mapInArrow(grams, "".join(f"{c} bigint, " for c in columns) + "count int")
-    found = counted.groupBy(*columns).agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-    for i in range(longest):
-        half = F.shiftright(columns[i // 2], 32) if i % 2 == 0 else F.col(columns[i // 2]).bitwiseAND(F.lit(0xFFFFFFFF))
-        named = ranked.select((F.col("rank") + 1).cast("bigint").alias(f"w{i}"), F.col("word").alias(f"word{i}"), *(["lang"] if i == 0 else []))
-        found = found.withColumn(f"w{i}", half).join(named, f"w{i}", "left" if i > 1 else "inner")
+    # A slice grows when it is counted, so a task gets few.
+    sized = sequences.repartition(many // 4 + 1, "slice").join(ranks, "slice", "left").select("size", "n", "units", "ranks")
+    found = sized.mapInArrow(grams, _BLOCK).groupBy("part").applyInArrow(add_up, ", ".join(f"{c} bigint" for c in [*places, "f"]))
+    for i, place in enumerate(places):
+        named = ranked.select((F.col("rank") + 1).cast("bigint").alias(place), F.col("word").alias(f"word{i}"), *(["lang"] if i == 0 else []))
+        found = found.join(named, place, "left" if i > 1 else "inner")
     words = [F.col(f"word{i}") for i in range(longest)]
     length = sum(w.isNotNull().cast("int") for w in words)
     several = kept(found.select("lang", F.concat_ws(" ", *words).alias("phrase"), length.alias("words"), "f"), "phrases")

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelmood.llm import phrases
+from reelmood.llm import lookup, phrases
 
 
 def brute(rows, top, longest=3, least=10):
@@ -33,11 +33,13 @@ def brute(rows, top, longest=3, least=10):
     }
 
 
-@pytest.mark.parametrize("dense", [phrases.DENSE, 50])
+@pytest.mark.parametrize("dense", [phrases.DENSE, 50])  # the second also has many parts
 @pytest.mark.parametrize("longest", [3, 4])
 def test_phrases_match_brute_force(spark, dense, longest, monkeypatch):
     monkeypatch.setattr(phrases, "DENSE", dense)
     monkeypatch.setattr(phrases, "SIDE", 8)
+    if dense == 50:
+        monkeypatch.setattr(phrases, "PART", 500)
     rng = random.Random(2)
     words = ["New", "york", "é", "A", "a", "ab", "x y", "中文", *(f"w{i}" for i in range(30))]
     glue = [" ", "  ", "\t", ". ", ",", "\n", "\r\n", "!?"]
@@ -61,3 +63,22 @@ def test_tiles_count_as_sorting_does():
 
 def test_no_documents_give_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "text string, lang string"), 5).count() == 0
+
+
+@pytest.mark.parametrize("key_bits", [63, 21, 10])
+def test_packed_blocks_add_up(key_bits, monkeypatch):
+    monkeypatch.setattr(phrases, "KEY_BITS", key_bits)
+    rng = np.random.default_rng(4)
+    rows, want = [], {}
+    for size in (900, 0, 1, 400):
+        ranks = np.unique(rng.integers(0, 12, (size, 3)), axis=0)
+        counts = rng.integers(1, 9, len(ranks))
+        rows += phrases._blocks(phrases._keys(ranks, 4, 10), counts, 7)
+        for phrase, count in zip(ranks.tolist(), counts.tolist(), strict=True):
+            want[tuple(phrase)] = want.get(tuple(phrase), 0) + count
+    got = {}
+    for part in range(7):
+        words, total = phrases._add_up(lookup.table_of_rows([r for r in rows if r[0] == part], phrases._BLOCK), 4, 10, 6)
+        assert not words[3].any()
+        got |= {tuple(w - 1 for w in phrase[:3]): f for *phrase, f in zip(*(x.tolist() for x in words), total.tolist(), strict=True)}
+    assert got == {phrase: f for phrase, f in want.items() if f >= 6}
