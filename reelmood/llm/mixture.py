@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from reelmood.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
+#: Target weights of the training mixture beside 1 for all other values: articles carry most, and English twice any other language.
+TARGETS = {"article": 3.0, "book": 2.0, "en": 2.0}
 #: Parts that the documents of a leaf are dealt to by their place in the epoch, so that no task sorts a whole leaf.
 SLICES = 4096
 
@@ -122,7 +124,7 @@ def mix(docs: DataFrame, share: float, epochs: int, weights: dict[str, float] |
 
 
 def mixed_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Copies of each document in a mixture as large as the corpus, with equal weights and up to four epochs."""
+    """Copies of each document in a mixture as large as the corpus, with the weights of TARGETS and up to four epochs."""
     docs = read_table(spark, folder, "documents")
     total = docs.agg(F.coalesce(F.sum(count_tokens(F.col("text"))), F.lit(0))).first()[0]
-    return plan_mixture(docs, total, epochs=4)
+    return plan_mixture(docs, total, 4, TARGETS)

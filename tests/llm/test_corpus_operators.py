@@ -231,3 +231,17 @@ def test_mixture_fills_its_budget(docs):
     plan = mixture.plan_mixture(docs, 2000.0, 3).collect()
     assert len(plan) == docs.count()
     assert 1000 < sum(r["tokens"] * r["copies"] for r in plan) <= 2000
+
+
+def test_mixture_meets_unequal_target_weights(spark):
+    # Each language has 300 notes and 300 articles; fr has too few articles for its share, so en and de get what is left.
+    size = {"note": 40, "article": 1200}
+    rows = [(lang, kind) for lang in ("en", "de", "fr") for kind in size for _ in range(10 if (lang, kind) == ("fr", "article") else 300)]
+    docs = spark.createDataFrame([(i, "x" * size[kind], lang, "web") for i, (lang, kind) in enumerate(rows)], "doc_id bigint, text string, lang string, source string")
+    total, got = 80_000, {}
+    for r in mixture.plan_mixture(docs, total, 1, {"article": 19.0, "en": 2.0}).collect():
+        got[r["domain"], r["lang"]] = got.get((r["domain"], r["lang"]), 0) + r["tokens"] * r["copies"]
+    want = {("article", "fr"): 10 * 301}
+    want |= {("article", "en"): (total * 0.95 - 3010) * 2 / 3, ("article", "de"): (total * 0.95 - 3010) / 3}
+    want |= {("note", "en"): total * 0.05 / 2, ("note", "de"): total * 0.05 / 4, ("note", "fr"): total * 0.05 / 4}
+    assert all(want[leaf] - 301 <= got[leaf] <= want[leaf] + 1 for leaf in want)
