@@ -36,8 +36,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in equal shares of kinds of text, languages and sources, each once at most."""
-    return mixture.mix(docs, SHARE, epochs=1)
+    """Documents by the target weights of kinds of text, languages and sources, each once at most."""
+    return mixture.mix(docs, SHARE, 1, mixture.TARGETS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
