@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -116,15 +116,22 @@ def start_scoring(
 
 
 def start_archive(messages: DataFrame, out: str, counts_out: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Archive every record of each non-empty batch, and its record count, per batch folder."""
+    """Archive every record of each non-empty batch, and its record count, per batch folder.
+
+    The records are counted while they are written. Only a batch that was written
+    by a run that stopped before its count is read again.
+    """
     run_id = run_id_for(checkpoint)
 
     def write(df: DataFrame, batch_id: int) -> None:
         if sinks.is_committed(df.sparkSession, counts_out, batch_id) or df.isEmpty():
             return
+        written = Observation()
         rows = df.select("msg_offset", "msg_ts", "msg_value").dropDuplicates(["msg_offset"])
-        sinks.write_batch(rows, out, batch_id, skip_empty=False)
-        n_rows = sinks.read_batch(df.sparkSession, out, batch_id).count()
+        if sinks.write_batch(rows.observe(written, F.count(F.lit(1)).alias("n_rows")), out, batch_id, skip_empty=False):
+            n_rows = written.get["n_rows"]
+        else:
+            n_rows = sinks.read_batch(df.sparkSession, out, batch_id).count()
         stats = df.sparkSession.createDataFrame(
             [(run_id, batch_id, n_rows)], "run_id string, batch bigint, n_rows bigint"
         ).select("run_id", "batch", F.current_timestamp().alias("ts"), "n_rows")

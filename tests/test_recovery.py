@@ -38,6 +38,24 @@ def test_archive_count_is_written_after_a_crash_between_both(spark, scratch):
     assert jobs.read_archive(spark, f"{scratch}/archive").count() == 2
 
 
+def test_archive_counts_each_batch_while_writing_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "read_batch", None)  # no batch is read again
+    for batch in ([1, 2, 2], [3, 4, 5, 6]):
+        rows = spark.createDataFrame([(n, None, None, f"{n}") for n in batch], topics.TOPIC_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        stream = topics.stream_topic(spark, f"{scratch}/topic")
+        jobs.start_archive(stream, f"{scratch}/archive", f"{scratch}/counts", f"{scratch}/check").awaitTermination()
+    counts = sinks.read_appended(spark, f"{scratch}/counts").orderBy("batch").collect()
+    assert [(r["batch"], r["n_rows"]) for r in counts] == [(0, 2), (1, 4)]
+
+
+def test_batch_counts_add_up_to_the_topic(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    counts = streams.stream_batch_counts(spark, tables).collect()
+    assert sum(r["n_records"] for r in counts) == spark.read.parquet(f"{tables}/scored_messages.parquet").count()
+    assert len({(r["run_id"], r["batch_id"]) for r in counts}) == len(counts)
+
+
 def test_a_landing_that_cannot_be_read_keeps_its_offsets(spark, scratch):
     with open(f"{scratch}/part.parquet", "w") as f:
         f.write("not parquet")
