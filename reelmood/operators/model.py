@@ -32,9 +32,11 @@ def dense_index(vocabulary: DataFrame, order_col: str = "term") -> DataFrame:
 
     Rows are range-partitioned and numbered inside each partition; a small
     table of per-partition counts (one row per partition) gives each
-    partition's offset.
+    partition's offset. The ranges come from a sample, so the dealt rows are
+    checkpointed: dealt twice, they could be numbered by one set of ranges and
+    counted by another.
     """
-    parts = vocabulary.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
+    parts = vocabulary.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local = parts.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col)) - 1)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

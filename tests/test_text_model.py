@@ -102,6 +102,14 @@ def test_dense_index_is_dense_and_ordered(spark):
     assert got == list(enumerate(sorted(terms)))
 
 
+def test_dense_index_numbers_every_term_of_a_large_vocabulary_once(spark):
+    n = 250_000
+    numbers = spark.range(2 * n).select((F.col("id") % n).alias("n"))
+    terms = numbers.groupBy("n").agg(F.count("*").alias("f")).select(F.format_string("t%09d", "n").alias("term"), "n", "f")
+    got = ML.dense_index(terms.withColumn("order", F.struct(-F.col("f"), "term")), "order")
+    assert got.agg(F.count("*"), F.count_if(F.col("index") == F.col("n"))).first() == (n, n)
+
+
 def _made_up_reviews(n, seed):
     """Made-up review texts: positives lean on one word set, negatives on another."""
     rnd = random.Random(seed)
