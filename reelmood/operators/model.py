@@ -12,20 +12,30 @@ Two trainers are provided:
   is a feature with constant value 1, so it is penalised like a weight).
   Spark computes the loss and gradient in every iteration: documents stay
   cached on the executors as sparse blocks, each task reduces its block with
-  NumPy, and the partial sums are combined by a tree reduction. Only the
-  model-sized weight vector lives on the driver, where L-BFGS updates it.
+  NumPy, and the executors add up the partial sums, so that the driver gets
+  one gradient a step however large the corpus is. Only model-sized vectors
+  live on the driver, where L-BFGS updates the weights.
 * ``train_linear_svm`` uses ``pyspark.ml.classification.LinearSVC`` (hinge
   loss) with ``regParam = 1 / (C * N)``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelmood.operators.text import sublinear_weight
 
+#: Steps that the optimizer remembers: as many as fit the bytes, within these bounds.
+LEAST_STEPS, MOST_STEPS, STEPS_BYTES = 60, 400, 64 << 20
+#: Bytes of features that a task reads in each step, on average.
+TASK_BYTES = 16 << 20
+#: Partitions whose gradients one task adds up; more are added up in groups first.
+MOST_SUMMED = 64
+
 
 def dense_index(vocabulary: DataFrame, order_col: str = "term") -> DataFrame:
     """Add a dense zero-based ``index`` in ``order_col`` order without a single-task sort.
@@ -140,19 +150,21 @@ def _pack(batches):
 def _blocks(rows: DataFrame):
     """Cache the documents as sparse blocks of NumPy arrays.
 
-    Adaptive execution sizes the partitions by their bytes, and each Arrow
-    batch is one block, so blocks are bounded however large the corpus is.
+    Each Arrow batch is one block, so blocks are bounded however large the
+    corpus is. A task gets TASK_BYTES of them: starting more tasks would take
+    longer than their work, as there are hundreds of steps.
     The packed rows are checkpointed in the shared folder: every optimizer
     step reads them, so a lost executor re-reads its blocks instead of
     computing all features again. This is the one place the library uses the
     RDD API: each step reduces the blocks with NumPy and combines the partial
-    sums with ``treeReduce``, the same scheme Spark's own ML optimizers use.
+    sums on the executors, the same scheme Spark's own ML optimizers use.
     """
     import numpy as np
 
     packed = rows.hint("rebalance").mapInArrow(_pack, "y binary, idx binary, val binary, sizes binary").checkpoint()
+    size = packed.agg(F.coalesce(F.sum(F.length("idx") + F.length("val")), F.lit(0))).first()[0]
     kinds = (np.float64, np.int32, np.float64, np.int32)
-    return packed.rdd.map(lambda r: tuple(np.frombuffer(a, k) for a, k in zip(r, kinds, strict=True))).cache()
+    return packed.rdd.coalesce(size // TASK_BYTES + 1).map(lambda r: tuple(np.frombuffer(a, k) for a, k in zip(r, kinds, strict=True))).cache()
 
 
 def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
@@ -168,7 +180,7 @@ def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
         problem, (y, idx, val, lens) = tagged
         w = shared.value.get(problem)
         if w is None:
-            return {}
+            return []
         n_features = len(w) - 1
         doc = np.repeat(np.arange(len(y)), lens)
         margin = np.bincount(doc, weights=w[idx] * val, minlength=len(y)) + w[n_features]
@@ -176,40 +188,48 @@ def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
         coef = -2.0 * c * a * y
         grad = np.bincount(idx, weights=np.repeat(coef, lens) * val, minlength=n_features + 1)
         grad[n_features] += coef.sum()
-        return {problem: (c * float(a @ a), grad)}
-
-    def merged(p, q):
-        both = {k: (p[k][0] + q[k][0], p[k][1] + q[k][1]) for k in p.keys() & q.keys()}
-        return {**p, **q, **both}
-
-    depth = 2 if blocks.getNumPartitions() > 16 else 1
-    sums = blocks.map(partial).treeReduce(merged, depth=depth)
+        return [(problem, (c * float(a @ a), grad))]
+
+    def added(p, q):
+        return p[0] + q[0], p[1] + q[1]
+
+    parts, n = blocks.flatMap(partial), blocks.getNumPartitions()
+    if n > MOST_SUMMED:
+        groups = math.isqrt(n)
+        grouped = parts.mapPartitionsWithIndex(lambda i, sums: (((i % groups, k), part) for k, part in sums))
+        parts = grouped.reduceByKey(added, groups).map(lambda item: (item[0][1], item[1]))
+    if n > len(weights):
+        parts = parts.reduceByKey(added, len(weights))
+    sums = {}
+    for k, part in parts.collect():
+        sums[k] = added(sums[k], part) if k in sums else part
     shared.unpersist()
     return {k: (sums[k][0] + 0.5 * float(w @ w), sums[k][1] + w) if k in sums else (0.5 * float(w @ w), w) for k, w in weights.items()}
 
 
-def _lbfgs(x, gap: float, memory: int = 60):
+def _lbfgs(x, gap: float):
     """Limited-memory BFGS with a backtracking (Armijo) line search, as a generator.
 
     It yields points and is sent the loss and gradient there, so that several
     problems can share each pass over the data; it returns the minimum. It stops
     when ``f`` is proven to exceed its minimum by ``gap`` of its value at most: the
     objective curves by 1 or more in every direction, so the excess is never above
-    half the squared gradient.
+    half the squared gradient. The more steps it remembers, the fewer passes it
+    takes; a large vocabulary leaves room for fewer.
     """
     import numpy as np
 
+    memory = max(LEAST_STEPS, min(MOST_STEPS, STEPS_BYTES // (2 * x.nbytes)))
     f, g = yield x
     hist = []
     while 0.5 * (g @ g) > gap * f:
         q = g.copy()
         alphas = []
-        for s, y in reversed(hist):
-            rho = 1.0 / (y @ s)
+        for rho, s, y in reversed(hist):
             a = rho * (s @ q)
             q -= a * y
             alphas.append((rho, a, s, y))
-        gamma = (hist[-1][0] @ hist[-1][1]) / (hist[-1][1] @ hist[-1][1]) if hist else 1.0 / max(1.0, np.linalg.norm(g))
+        gamma = 1.0 / (hist[-1][0] * (hist[-1][2] @ hist[-1][2])) if hist else 1.0 / max(1.0, np.linalg.norm(g))
         r = gamma * q
         for rho, a, s, y in reversed(alphas):
             r += s * (a - rho * (y @ r))
@@ -224,7 +244,7 @@ def _lbfgs(x, gap: float, memory: int = 60):
             fn, gn = yield xn
         s, y = xn - x, gn - g
         if y @ s > 1e-12:
-            hist = [*hist, (s, y)][-memory:]
+            hist = [*hist, (1.0 / (y @ s), s, y)][-memory:]
         x, f, g = xn, fn, gn
     return x
 

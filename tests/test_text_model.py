@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import regex
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from reelmood.operators import model as ML
@@ -197,3 +198,16 @@ def test_corpus_files_from_disk(spark, scratch):
     docs = {r.file_path: r.text for r in C.labelled_documents(C.read_corpus_files(spark, scratch)).select("doc_id", "text", F.lit(1)).join(
         C.read_corpus_files(spark, scratch).select("doc_id", "file_path"), "doc_id").collect()}
     assert docs == {"corpus/train/pos/1_9.txt": "great film", "corpus/train/neg/2_1.txt": "dull  film"}
+
+
+@pytest.mark.parametrize("together", [64, 4])  # the second adds up in groups first
+def test_executors_add_up_the_gradients(spark, together, monkeypatch):
+    monkeypatch.setattr(ML, "MOST_SUMMED", together)
+    seen, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: seen.append(collect(rdd)) or seen[-1])
+    block = (np.array([1.0, -1.0]), np.array([0, 1, 1], dtype=np.int32), np.array([0.6, 0.8, 1.0]), np.array([2, 1]))
+    blocks = spark.sparkContext.parallelize([(k % 2, block) for k in range(18)], 9)
+    got = ML._losses_and_gradients(blocks, {0: np.zeros(3), 1: np.array([0.0, 0.0, 1.0])}, 0.5)
+    assert [len(found) for found in seen] == [2]
+    assert got[0][0] == pytest.approx(9) and got[0][1] == pytest.approx([-5.4, 1.8, 0])
+    assert got[1][0] == pytest.approx(18.5) and got[1][1] == pytest.approx([0, 18, 19])
