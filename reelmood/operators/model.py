@@ -171,16 +171,13 @@ def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
     """Squared-hinge loss and gradient at each of several weight vectors (last entry: intercept), in one pass.
 
     ``blocks`` are pairs (problem, block); a problem's vector meets its own blocks only.
+    Each task adds up its blocks, so that no block's gradient leaves it alone.
     """
     import numpy as np
 
     shared = blocks.context.broadcast(weights)
 
-    def partial(tagged):
-        problem, (y, idx, val, lens) = tagged
-        w = shared.value.get(problem)
-        if w is None:
-            return []
+    def partial(w, y, idx, val, lens):
         n_features = len(w) - 1
         doc = np.repeat(np.arange(len(y)), lens)
         margin = np.bincount(doc, weights=w[idx] * val, minlength=len(y)) + w[n_features]
@@ -188,12 +185,20 @@ def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
         coef = -2.0 * c * a * y
         grad = np.bincount(idx, weights=np.repeat(coef, lens) * val, minlength=n_features + 1)
         grad[n_features] += coef.sum()
-        return [(problem, (c * float(a @ a), grad))]
+        return c * float(a @ a), grad
 
     def added(p, q):
         return p[0] + q[0], p[1] + q[1]
 
-    parts, n = blocks.flatMap(partial), blocks.getNumPartitions()
+    def summed(tagged):
+        sums = {}
+        for problem, block in tagged:
+            if problem in shared.value:
+                part = partial(shared.value[problem], *block)
+                sums[problem] = added(sums[problem], part) if problem in sums else part
+        return sums.items()
+
+    parts, n = blocks.mapPartitions(summed), blocks.getNumPartitions()
     if n > MOST_SUMMED:
         groups = math.isqrt(n)
         grouped = parts.mapPartitionsWithIndex(lambda i, sums: (((i % groups, k), part) for k, part in sums))

@@ -211,3 +211,12 @@ def test_executors_add_up_the_gradients(spark, together, monkeypatch):
     assert [len(found) for found in seen] == [2]
     assert got[0][0] == pytest.approx(9) and got[0][1] == pytest.approx([-5.4, 1.8, 0])
     assert got[1][0] == pytest.approx(18.5) and got[1][1] == pytest.approx([0, 18, 19])
+
+
+def test_a_task_sends_one_gradient_for_all_its_blocks(spark, monkeypatch):
+    seen, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: seen.append(collect(rdd)) or seen[-1])
+    block = (np.array([1.0, -1.0]), np.array([0, 1, 1], dtype=np.int32), np.array([0.6, 0.8, 1.0]), np.array([2, 1]))
+    got = ML._losses_and_gradients(spark.sparkContext.parallelize([(0, block)] * 9, 1), {0: np.zeros(3)}, 0.5)
+    assert [len(found) for found in seen] == [1]
+    assert got[0][0] == pytest.approx(9) and got[0][1] == pytest.approx([-5.4, 1.8, 0])
