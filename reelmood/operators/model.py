@@ -167,25 +167,15 @@ def _blocks(rows: DataFrame):
     return packed.rdd.coalesce(size // TASK_BYTES + 1).map(lambda r: tuple(np.frombuffer(a, k) for a, k in zip(r, kinds, strict=True))).cache()
 
 
-def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
-    """Squared-hinge loss and gradient at each of several weight vectors (last entry: intercept), in one pass.
+def _sums(blocks, values: dict, part) -> dict:
+    """For each problem in ``values``, the sum of ``part(value, *block)``, a number and a vector, over its blocks.
 
-    ``blocks`` are pairs (problem, block); a problem's vector meets its own blocks only.
-    Each task adds up its blocks, so that no block's gradient leaves it alone.
+    ``blocks`` are pairs (problem, block). Each task adds up its blocks, so that no
+    block's vector leaves it alone.
     """
     import numpy as np
 
-    shared = blocks.context.broadcast(weights)
-
-    def partial(w, y, idx, val, lens):
-        n_features = len(w) - 1
-        doc = np.repeat(np.arange(len(y)), lens)
-        margin = np.bincount(doc, weights=w[idx] * val, minlength=len(y)) + w[n_features]
-        a = np.maximum(0.0, 1.0 - y * margin)
-        coef = -2.0 * c * a * y
-        grad = np.bincount(idx, weights=np.repeat(coef, lens) * val, minlength=n_features + 1)
-        grad[n_features] += coef.sum()
-        return c * float(a @ a), grad
+    shared = blocks.context.broadcast(values)
 
     def added(p, q):
         return p[0] + q[0], p[1] + q[1]
@@ -194,48 +184,83 @@ def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
         sums = {}
         for problem, block in tagged:
             if problem in shared.value:
-                part = partial(shared.value[problem], *block)
-                sums[problem] = added(sums[problem], part) if problem in sums else part
+                one = part(shared.value[problem], *block)
+                sums[problem] = added(sums[problem], one) if problem in sums else one
         return sums.items()
 
     parts, n = blocks.mapPartitions(summed), blocks.getNumPartitions()
     if n > MOST_SUMMED:
         groups = math.isqrt(n)
-        grouped = parts.mapPartitionsWithIndex(lambda i, sums: (((i % groups, k), part) for k, part in sums))
+        grouped = parts.mapPartitionsWithIndex(lambda i, sums: (((i % groups, k), one) for k, one in sums))
         parts = grouped.reduceByKey(added, groups).map(lambda item: (item[0][1], item[1]))
-    if n > len(weights):
-        parts = parts.reduceByKey(added, len(weights))
-    sums = {}
-    for k, part in parts.collect():
-        sums[k] = added(sums[k], part) if k in sums else part
+    if n > len(values):
+        parts = parts.reduceByKey(added, len(values))
+    sums = {k: (0.0, np.zeros(len(v))) for k, v in values.items()}
+    for k, (number, vector) in parts.collect():
+        sums[k] = added(sums[k], (number, vector))
     shared.unpersist()
-    return {k: (sums[k][0] + 0.5 * float(w @ w), sums[k][1] + w) if k in sums else (0.5 * float(w @ w), w) for k, w in weights.items()}
+    return sums
+
+
+def _losses_and_gradients(blocks, weights: dict, c: float) -> dict:
+    """Squared-hinge loss and gradient at each problem's weight vector (last entry: intercept), in one pass."""
+    import numpy as np
+
+    def partial(w, y, idx, val, lens):
+        n_features = len(w) - 1
+        doc = np.repeat(np.arange(len(y)), lens)
+        margin = np.bincount(doc, weights=w[idx] * val, minlength=len(y)) + w[n_features]
+        a = np.maximum(0.0, 1.0 - y * margin)
+        coef = -2.0 * c * a * y
+        grad = np.bincount(idx, weights=np.repeat(coef, lens) * val, minlength=n_features + 1)
+        grad[n_features] += coef.sum()
+        return c * float(a @ a), grad
+
+    return {k: (loss + 0.5 * float(weights[k] @ weights[k]), grad + weights[k]) for k, (loss, grad) in _sums(blocks, weights, partial).items()}
 
 
-def _lbfgs(x, gap: float):
+def squares(blocks, starts: dict) -> dict:
+    """For each problem, the sum of every feature's squared values: how strongly the loss can curve along it."""
+    import numpy as np
+
+    def partial(w, y, idx, val, lens):
+        sums = np.bincount(idx, weights=val * val, minlength=len(w))
+        sums[-1] += len(y)
+        return 0.0, sums
+
+    return {k: sums for k, (_, sums) in _sums(blocks, starts, partial).items()}
+
+
+def _lbfgs(x, scale, gap: float):
     """Limited-memory BFGS with a backtracking (Armijo) line search, as a generator.
 
     It yields points and is sent the loss and gradient there, so that several
-    problems can share each pass over the data; it returns the minimum. It stops
-    when ``f`` is proven to exceed its minimum by ``gap`` of its value at most: the
-    objective curves by 1 or more in every direction, so the excess is never above
-    half the squared gradient. The more steps it remembers, the fewer passes it
-    takes; a large vocabulary leaves room for fewer.
+    problems can share each pass over the data; it returns the minimum. ``scale``
+    is the length of a first step along each feature relative to the others. The
+    more steps it remembers, the fewer passes it takes; a large vocabulary leaves
+    room for fewer.
+
+    It stops when ``f`` is proven to exceed its minimum by ``gap`` of its value at
+    most. Each point seen gives a solution of the dual problem, with ``x - g`` as
+    its weights, whose value ``f - g.g/2`` is never above the minimum. The dual
+    value is concave, so a mixture of these solutions bounds the minimum too, and
+    more closely than any one, as their errors cancel out.
     """
     import numpy as np
 
     memory = max(LEAST_STEPS, min(MOST_STEPS, STEPS_BYTES // (2 * x.nbytes)))
     f, g = yield x
     hist = []
-    while 0.5 * (g @ g) > gap * f:
+    mixed, gain = x - g, f - 0.5 * (g @ g) + 0.5 * ((x - g) @ (x - g))
+    while f - (gain - 0.5 * (mixed @ mixed)) > gap * f:
         q = g.copy()
         alphas = []
         for rho, s, y in reversed(hist):
             a = rho * (s @ q)
             q -= a * y
             alphas.append((rho, a, s, y))
-        gamma = 1.0 / (hist[-1][0] * (hist[-1][2] @ hist[-1][2])) if hist else 1.0 / max(1.0, np.linalg.norm(g))
-        r = gamma * q
+        gamma = 1.0 / (hist[-1][0] * (hist[-1][2] @ (scale * hist[-1][2]))) if hist else 1.0 / max(1.0, math.sqrt(g @ (scale * g)))
+        r = gamma * scale * q
         for rho, a, s, y in reversed(alphas):
             r += s * (a - rho * (y @ r))
         t, slope = 1.0, -(g @ r)
@@ -251,12 +276,20 @@ def _lbfgs(x, gap: float):
         if y @ s > 1e-12:
             hist = [*hist, (1.0 / (y @ s), s, y)][-memory:]
         x, f, g = xn, fn, gn
+        step = x - g - mixed
+        more = f - 0.5 * (g @ g) + 0.5 * ((x - g) @ (x - g)) - gain
+        share = min(1.0, max(0.0, (more - mixed @ step) / max(step @ step, 1e-300)))
+        mixed, gain = mixed + share * step, gain + share * more
     return x
 
 
-def minimise(blocks, starts: dict, c: float, gap: float) -> dict:
-    """The weights of every problem in ``starts``, all trained at once: each pass serves every problem that is not done."""
-    running = {k: _lbfgs(w, gap) for k, w in starts.items()}
+def minimise(blocks, starts: dict, curving: dict, c: float, gap: float) -> dict:
+    """The weights of every problem in ``starts``, all trained at once: each pass serves every problem that is not done.
+
+    ``curving`` are the problems' ``squares``. Steps along common terms are shortened by the
+    root of their curvature, which saves about half of the passes that steps of one length take.
+    """
+    running = {k: _lbfgs(w, (1.0 + 2.0 * c * curving[k]) ** -0.5, gap) for k, w in starts.items()}
     asked, done = {k: next(steps) for k, steps in running.items()}, {}
     while asked:
         answers, asked = _losses_and_gradients(blocks, asked, c), {}
@@ -284,7 +317,8 @@ def train_svm(
     indexed = dense_index(vocabulary).cache()
     size = indexed.count()
     blocks = _blocks(_sparse_rows(features, labelled, indexed))
-    w = minimise(blocks.map(lambda block: (0, block)), {0: np.zeros(size + 1)}, c, gap)[0]
+    tagged, start = blocks.map(lambda block: (0, block)), {0: np.zeros(size + 1)}
+    w = minimise(tagged, start, squares(tagged, start), c, gap)[0]
     blocks.unpersist()
     weights = spark.createDataFrame(pa.table({"index": np.arange(size, dtype=np.int32), "weight": w[:size]}))
     terms = indexed.join(weights, "index").select("term", "df", "idf", "weight")

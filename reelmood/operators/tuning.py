@@ -8,8 +8,9 @@ after another, each from the weights of the one before.
 
 from __future__ import annotations
 
-import functools
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,18 +31,20 @@ def cross_validate(
     import numpy as np
 
     fold = F.pmod("doc_id", F.lit(folds))
-    size, training, held_out = {}, [], []
-    for k in range(folds):
+    context = counts.sparkSession.sparkContext
+
+    @inheritable_thread_target(counts.sparkSession)
+    def prepared(k: int) -> tuple:
         inside = counts.where(fold != k)
         vocabulary = TX.fit_vocabulary(inside, labelled.where(fold != k).count(), min_df, max_df)
         indexed = ML.dense_index(vocabulary).checkpoint()
-        size[k] = indexed.count()
         features = TX.tfidf(counts, indexed)
-        for part, blocks in ((fold != k, training), (fold == k, held_out)):
-            rows = ML._blocks(ML._sparse_rows(features.where(part), labelled.where(part), indexed))
-            blocks.append(rows.map(functools.partial(lambda problem, block: (problem, block), k)))
-    context = counts.sparkSession.sparkContext
-    training, held_out = context.union(training), context.union(held_out)
+        parts = (ML._blocks(ML._sparse_rows(features.where(part), labelled.where(part), indexed)) for part in (fold != k, fold == k))
+        return indexed.count(), *(blocks.map(lambda block: (k, block)) for blocks in parts)
+
+    with ThreadPoolExecutor(folds) as pool:  # the jobs of one fold alone leave most cores idle
+        sizes, training, held_out = zip(*pool.map(prepared, range(folds)), strict=True)
+    training, held_out = context.union(list(training)), context.union(list(held_out))
 
     def right(weights: dict) -> int:
         def correct(tagged):
@@ -52,8 +55,9 @@ def cross_validate(
 
         return held_out.map(correct).sum()
 
-    found, weights = {}, {k: np.zeros(n + 1) for k, n in size.items()}
+    found, weights = {}, {k: np.zeros(n + 1) for k, n in enumerate(sizes)}
+    curving = ML.squares(training, weights)
     for c in sorted(penalties):
-        weights = ML.minimise(training, weights, c, gap * c)
+        weights = ML.minimise(training, weights, curving, c, gap * c)
         found[c] = right(weights)
     return found

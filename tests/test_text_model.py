@@ -220,3 +220,22 @@ def test_a_task_sends_one_gradient_for_all_its_blocks(spark, monkeypatch):
     got = ML._losses_and_gradients(spark.sparkContext.parallelize([(0, block)] * 9, 1), {0: np.zeros(3)}, 0.5)
     assert [len(found) for found in seen] == [1]
     assert got[0][0] == pytest.approx(9) and got[0][1] == pytest.approx([-5.4, 1.8, 0])
+
+
+def test_training_stops_as_soon_as_its_points_together_prove_the_gap():
+    rng = np.random.default_rng(5)
+    x = rng.random((300, 81)) * (rng.random((300, 81)) < 0.2)
+    x[:, -1] = 1
+    y = rng.choice([-1.0, 1.0], 300)
+    least, loss = _least_objective(x, y, 1000.0)
+    steps = ML._lbfgs(np.zeros(81), (1 + 2000 * (x**2).sum(0)) ** -0.5, 1e-3)
+    w, found = next(steps), None
+    while found is None:
+        a = np.maximum(0, 1 - y * (x @ w))
+        f, g = 1000 * a @ a + 0.5 * w @ w, w - 2000 * x.T @ (a * y)
+        try:
+            w = steps.send((f, g))
+        except StopIteration as end:
+            found = end.value
+    assert loss(found) <= least * 1.001
+    assert 0.5 * g @ g > 1e-3 * f  # the last point alone would not prove it
