@@ -202,24 +202,34 @@ def _meetings(placed: DataFrame, every: bool) -> DataFrame:
     Those outside a band's largest component ask, in blocks numbered ``asking``;
     all are asked, in blocks numbered ``block``. With ``every`` each block that
     asks meets each that is asked, otherwise only the one with its own number.
+    That is every pair of a band with one block, so ``every`` leaves such bands out.
+
+    ``near`` is the member that comes first in one random order, for small bands.
+    Copies share most of their bands and so their first member: where bands with
+    the same one meet in one task, that task needs each copy's set only once.
     """
-    parts = placed.groupBy("band", "component").agg(F.sum("n").alias("n"))
-    bands = parts.groupBy("band").agg(F.count("*").alias("parts"), F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"))
+    order = F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")
+    parts = placed.groupBy("band", "component").agg(F.sum("n").alias("n"), F.min(order).alias("first"))
+    bands = parts.groupBy("band").agg(
+        F.count("*").alias("parts"), F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("main"), F.min("first")["doc_id"].alias("first")
+    )
     blocks = lambda n: F.floor(n / BLOCK).cast("int") + 1
     bands = bands.where("parts > 1").select(
-        "band", F.col("main.component").alias("main"), blocks(F.col("all")).alias("blocks"), blocks(F.col("all") - F.col("main.n")).alias("askings")
+        "band", F.col("main.component").alias("main"), blocks(F.col("all")).alias("blocks"), blocks(F.col("all") - F.col("main.n")).alias("askings"),
+        F.when(F.col("all") <= BLOCK // BANDS, F.col("first")).alias("near"),
     )
+    bands = bands.where("blocks > 1") if every else bands
     rows = placed.join(bands, "band").withColumn("outside", F.col("component") != F.col("main"))
     place = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
     upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     if not every:
-        return rows.select("band", "doc_id", "component", F.col("outside").alias("asks"), place("blocks").alias("block"), F.lit(0).alias("asking"), "n")
+        return rows.select("band", "doc_id", "component", F.col("outside").alias("asks"), place("blocks").alias("block"), F.lit(0).alias("asking"), "n", "near")
     meet = lambda asks, block, asking: F.struct(F.lit(asks).alias("asks"), block.alias("block"), asking.alias("asking"))
     asked = F.transform(upto("askings"), lambda k: meet(False, place("blocks"), k))
     asking = F.transform(upto("blocks"), lambda k: meet(True, k, place("askings")))
     others = F.filter(asked, lambda m: m["asking"] != place("askings"))  # where a document would meet itself, it only asks
     both = F.when(F.col("outside"), F.concat(others, asking)).otherwise(asked)
-    return rows.select("band", "doc_id", "component", "n", F.explode(both).alias("m")).select("band", "doc_id", "component", "m.*", "n")
+    return rows.select("band", "doc_id", "component", "n", "near", F.explode(both).alias("m")).select("band", "doc_id", "component", "m.*", "n", "near")
 
 
 def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataFrame:
@@ -248,10 +258,11 @@ def near_duplicates(docs: DataFrame, size: int, threshold: float = 0.8) -> DataF
     sets = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").mapInArrow(lambda b: _sets(b, size), "doc_id bigint, n int, keys binary").checkpoint()
     joined = components(_confirm(first, sets, threshold)).withColumnRenamed("id", "doc_id")
     groups = sets.select("doc_id", "n").join(joined, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).checkpoint()
-    for every in (False, True):  # meeting in one block each connects most of a large band; then no candidate is left out
+    for every in (False, True):  # meeting in one block each connects most of a large band; then no candidate of it is left out
         meetings = _meetings(banded.select("band", "doc_id").join(groups, "doc_id"), every).checkpoint()
         tasks = meetings.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // TASK + 1
-        dealt = meetings.withColumn("task", F.pmod(F.xxhash64("band", "block", "asking"), F.lit(tasks)))
+        place = F.when(F.col("near").isNotNull(), F.xxhash64("near")).otherwise(F.xxhash64("band", "block", "asking"))
+        dealt = meetings.withColumn("task", F.pmod(place, F.lit(tasks)))
         needed = dealt.select(F.col("task").alias("to"), F.col("doc_id").alias("id")).distinct().join(sets.withColumnRenamed("doc_id", "id"), "id")
         met = dealt.groupBy("task").cogroup(needed.groupBy("to"))
         parts = components(met.applyInArrow(_link_blocks(round(threshold * 100)), "a bigint, b bigint")).toDF("component", "whole")

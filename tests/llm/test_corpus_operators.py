@@ -221,6 +221,15 @@ def test_a_large_band_meets_in_blocks_without_losing_pairs(spark, monkeypatch):
     assert pairs >= {frozenset(p) for p in itertools.combinations(range(80), 2) if part[p[0]] != part[p[1]]}
 
 
+def test_small_bands_meet_once_and_beside_those_of_the_same_documents(spark):
+    rows = [(band, i, i, 10) for band in (b"j", b"k", b"l") for i in (1, 2, 3)]
+    placed = spark.createDataFrame(rows, "band binary, doc_id bigint, component bigint, n int")
+    first = minhash._meetings(placed, False).collect()
+    assert sorted((r["band"], r["doc_id"]) for r in first) == [(band, i) for band, i, _, _ in rows]
+    assert len({r["near"] for r in first}) == 1 and first[0]["near"] in (1, 2, 3)
+    assert minhash._meetings(placed, True).isEmpty()
+
+
 def test_shortage_goes_to_siblings_before_ancestors(spark):
     leaves = [("d", "en", "small", 10), ("d", "en", "large", 1000), ("d", "fr", "only", 1000)]
     got = mixture.budgets(spark.createDataFrame(leaves, "domain string, lang string, source string, tokens bigint"), 400.0, 1)
