@@ -171,7 +171,8 @@ def _sums(blocks, values: dict, part) -> dict:
     """For each problem in ``values``, the sum of ``part(value, *block)``, a number and a vector, over its blocks.
 
     ``blocks`` are pairs (problem, block). Each task adds up its blocks, so that no
-    block's vector leaves it alone.
+    block's vector leaves it alone. Sums reach the driver in single precision: their
+    rounding is far below what the optimizer has to tell apart.
     """
     import numpy as np
 
@@ -196,7 +197,7 @@ def _sums(blocks, values: dict, part) -> dict:
     if n > len(values):
         parts = parts.reduceByKey(added, len(values))
     sums = {k: (0.0, np.zeros(len(v))) for k, v in values.items()}
-    for k, (number, vector) in parts.collect():
+    for k, (number, vector) in parts.mapValues(lambda one: (one[0], one[1].astype(np.float32))).collect():
         sums[k] = added(sums[k], (number, vector))
     shared.unpersist()
     return sums

@@ -222,6 +222,16 @@ def test_a_task_sends_one_gradient_for_all_its_blocks(spark, monkeypatch):
     assert got[0][0] == pytest.approx(9) and got[0][1] == pytest.approx([-5.4, 1.8, 0])
 
 
+def test_sums_reach_the_driver_in_single_precision(spark, monkeypatch):
+    seen, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: seen.append(collect(rdd)) or seen[-1])
+    block = (np.array([1.0, -1.0]), np.array([0, 1, 1], dtype=np.int32), np.array([0.6, 0.8, 1.0]), np.array([2, 1]))
+    blocks = spark.sparkContext.parallelize([(0, block)] * 4, 2)
+    assert ML.squares(blocks, {0: np.zeros(3)})[0] == pytest.approx([1.44, 6.56, 8])
+    ML._losses_and_gradients(blocks, {0: np.zeros(3)}, 0.5)
+    assert [vector.dtype for found in seen for _, (_, vector) in found] == [np.float32] * 2
+
+
 def test_training_stops_as_soon_as_its_points_together_prove_the_gap():
     rng = np.random.default_rng(5)
     x = rng.random((300, 81)) * (rng.random((300, 81)) < 0.2)
