Search each text for personal data once (op5_pii)

Symptom: Finding personal data took 736 CPU seconds per GB of text, nearly all of it in the stage that collects identifiers with their contexts.
Evidence: The plan ran every regular expression of that stage twice, once in a filter for texts without spans and once for the spans themselves. The search for spelled-out e-mail addresses also ran over every text with the word "at", and the whole text was put in lower case again for each span.
Fix: The spans are exploded without that filter, each text is lowered once, and a text is only searched for a form if it holds a part that the form can't do without. The results are the same.
Effect: at 0.6 GB of input CPU 588 -> 476 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 3829 -> 2234 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 75 -> 42 s, peak JVM execution memory of a task 108 -> 108 MB; with hot keys, at 0.6 GB of input CPU 344 -> 290 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -41,6 +41,17 @@ LOOSE = {
     "ip": r"(?<![A-Za-z0-9:.])(?:[0-9]{1,3}+(?:\[?\.\]?[0-9xX*]{1,3}+){2,}+|(?=:*[0-9A-Fa-f])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,7}+)(?![A-Za-z0-9:])",
     "number": r"(?<![A-Za-z0-9_/+.-])\(?[0-9]{1,5}+\)?+(?:[\x20./-]{1,2}+\(?[0-9]{2,5}+\)?+){1,5}+(?![A-Za-z0-9_/-])",
 }
+#: Parts that a text must hold for a match of the formats and forms above. They begin with a character that few texts hold, so
+#: most texts are passed over at little cost. A card has 14 digits or more.
+NEEDED = {
+    "ip": r"\.[0-9]++\.[0-9]++\.[0-9]",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13}",
+    "candidate": r"[0-9][A-Za-z0-9_/-]{5}",
+    "spelled_email": rf"[\x20(\[][aA][tT][\x20)\]]\x20?{_DOMAIN}++{_DOT}{_DOMAIN}",
+    "loose_ip": r"\.\]?[0-9xX*]{1,3}\[?\.\]?[0-9xX*]",
+    "ip_v6": r":[0-9A-Fa-f]{0,4}:",
+    "number": r"[0-9]\)?[\x20./-]{1,2}\(?[0-9]{2}",
+}
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 SPAN = "array<struct<start:int,end:int,value:string>>"
 NAMED = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
@@ -103,25 +114,25 @@ def _named(kind: str | None) -> Callable[[Column], Column]:
 
 
 def find_formats(docs: DataFrame) -> DataFrame:
-    """Add one array column of spans per kind. Texts without a digit or an @ are not searched; a null text has none."""
-    may_hold = {"email": F.contains("text", F.lit("@")), "phone": F.contains("text", F.lit("+"))}
-    digit = F.col("text").rlike("[0-9]")
+    """Add one array column of spans per kind. Only texts that hold what a kind needs are searched for it; a null text has none."""
+    text = F.col("text")
+    may_hold = {"email": text.contains("@"), "ip": text.rlike(NEEDED["ip"]), "card": text.rlike(NEEDED["card"]), "phone": text.contains("+")}
     found = docs
     for kind in KINDS:
-        spans = F.filter(_matches(F.col("text"), FORMATS[kind]), _valid(kind))
-        found = found.withColumn(kind, F.coalesce(F.when(may_hold.get(kind, digit), spans), F.array().cast(SPAN)))
+        spans = F.filter(_matches(text, FORMATS[kind]), _valid(kind))
+        found = found.withColumn(kind, F.coalesce(F.when(may_hold[kind], spans), F.array().cast(SPAN)))
     return found
 
 
 def _candidates() -> Column:
     """Spans of the text that may be identifiers, by their characters or by a loose form."""
-    text, digit = F.col("text"), F.col("text").rlike("[0-9]")
+    text = F.col("text")
     digits = lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", ""))
     spans = [
-        F.when(digit, _matches(text, CANDIDATE)),
-        F.when(text.rlike(rf"@|{_AT}"), _matches(text, LOOSE["email"])),
-        F.when(text.rlike(r"[0-9]\]?[.\[]|:[0-9A-Fa-f]*:"), _matches(text, LOOSE["ip"])),
-        F.when(digit, F.filter(_matches(text, LOOSE["number"]), lambda s: digits(s).between(7, 15))),
+        F.when(text.rlike(NEEDED["candidate"]), _matches(text, CANDIDATE)),
+        F.when(text.contains("@") | text.rlike(NEEDED["spelled_email"]), _matches(text, LOOSE["email"])),
+        F.when(text.rlike(NEEDED["loose_ip"]) | (text.contains(":") & text.rlike(NEEDED["ip_v6"])), _matches(text, LOOSE["ip"])),
+        F.when(text.rlike(NEEDED["number"]), F.filter(_matches(text, LOOSE["number"]), lambda s: digits(s).between(7, 15))),
     ]
     return F.array_distinct(F.concat(*[F.coalesce(s, F.array().cast(SPAN)) for s in spans]))
 
@@ -143,22 +154,19 @@ def _in_context(found: DataFrame) -> DataFrame:
     """Each identifier and each candidate of the texts with its lexical patterns; kind is null for candidates."""
     free = F.filter(_candidates(), lambda s: ~F.exists("base", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     free = F.coalesce(F.transform(free, _named(None)).cast(NAMED), F.array().cast(NAMED))
-    rows = (
-        found.withColumn("all", F.concat("base", free))
-        .where(F.size("all") > 0)
-        .select("doc_id", "text", F.explode("all").alias("s"))
-        .select("doc_id", "text", "s.*")
-    )
+    # Exploded as an expression: as a column, it would be computed a second time by a filter for texts without spans.
+    lowered = found.withColumn("lower", F.lower("text"))
+    rows = lowered.select("doc_id", "lower", F.explode(F.concat("base", free)).alias("s")).select("doc_id", "lower", "s.*")
     shape = F.regexp_replace(F.regexp_replace(F.regexp_replace("value", "[0-9]+", "0"), "[A-Z]+", "A"), "[a-z]+", "a")
-    text, start, end = F.lower("text"), F.col("start"), F.col("end")
+    text, start, end = F.col("lower"), F.col("start"), F.col("end")
     before = F.substr(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR)))
     left = _neighbour(before, F.substr(text, F.lit(1), start), r"{}(?<![^\W\d_])([^\W\d_]++[\W\d_]*+)$", start <= NEAR)
     right = _neighbour(F.substr(text, end + 1, F.lit(NEAR)), F.substr(text, end + 1), r"^([\W\d_]*+[^\W\d_]++){}", F.length(text) - end <= NEAR)
-    sides = (("<", left), (">", right))
-    exact = [F.concat(F.lit(side), word, F.lit("|"), shape) for side, word in sides]
-    loose = [F.when(word != "", F.concat(F.lit(side), word, F.lit("|"), _form())) for side, word in sides]
+    words = rows.select("doc_id", "kind", "start", "end", "value", left.alias("<"), right.alias(">"), shape.alias("shape"), _form().alias("form"))
+    exact = [F.concat(F.lit(side), side, F.lit("|"), "shape") for side in "<>"]
+    loose = [F.when(F.col(side) != "", F.concat(F.lit(side), side, F.lit("|"), "form")) for side in "<>"]
     patterns = F.array_compact(F.array(*exact, *loose))
-    return rows.select("doc_id", "kind", "start", "end", F.lower("value").alias("value"), patterns.alias("patterns"))
+    return words.select("doc_id", "kind", "start", "end", F.lower("value").alias("value"), patterns.alias("patterns"))
 
 
 def discover(contexts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelmood.llm import chat, identifiers, interpolation, lookup, minhash, mixture, outliers, pieces, shards, suffixes, topk
 
@@ -134,6 +135,44 @@ def test_a_long_neighbouring_word_counts_whole_and_columns_keep_their_names(spar
     assert sorted(map(tuple, mixture.mix(placed, 1.0, 1).collect())) == sorted(map(tuple, placed.collect()))
 
 
+def test_texts_passed_over_hold_no_identifiers(spark):
+    # Made-up strings of the characters and words that identifiers consist of.
+    rng = random.Random(9)
+    bits = [*"0123456789" * 2, *".-:/[]()@+ xXaF_", " at ", "(AT)", " dot ", "[.]", "192.0.2.7", "4539 5787 ", "jo", ". ", " "]
+    texts = spark.createDataFrame([("".join(rng.choices(bits, k=rng.randint(1, 25))),) for _ in range(20_000)], "text string")
+    needed, loose = identifiers.NEEDED, identifiers.LOOSE
+    searched = {
+        identifiers.FORMATS["ip"]: needed["ip"],
+        identifiers.CANDIDATE: needed["candidate"],
+        loose["email"]: f"@|{needed['spelled_email']}",
+        loose["ip"]: f"{needed['loose_ip']}|{needed['ip_v6']}",
+        loose["number"]: needed["number"],
+    }
+    text = texts["text"]
+    counts = [F.count_if(text.rlike(p) & with_part) for p, part in searched.items() for with_part in (text.rlike(part), ~text.rlike(part))]
+    got = texts.select(*[c.alias(str(i)) for i, c in enumerate(counts)]).first()
+    assert all(got[::2]) and not any(got[1::2])
+    cards = F.filter(identifiers._matches(text, identifiers.FORMATS["card"]), lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 14)
+    long = texts.where(F.size(cards) > 0)
+    assert not long.isEmpty() and long.where(~text.rlike(needed["card"])).isEmpty()
+
+
+def test_texts_are_searched_once_for_candidates(spark):
+    found = spark.createDataFrame([(1, "x", [])], f"doc_id bigint, text string, base {identifiers.NAMED}")
+    plan = identifiers._in_context(found)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f"{identifiers.CANDIDATE}, 0)") == 1
+
+
+def test_repeated_ids_share_discovered_identifiers_and_empty_texts_have_none(spark):
+    # Made-up numbers of a range that is reserved for examples.
+    rows = [(i, f"please call +1 555 010 {1000 + i} today") for i in range(20)]
+    rows += [(50, "please call 555-010-1234 today"), (50, "please call 555-010-1234 today"), (50, None), (51, ""), (None, "please call 555-010-1234 today")]
+    out = identifiers.find_identifiers(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id is null or doc_id >= 50")
+    got = sorted((r["doc_id"] or 0, r["text"] or "", [s["value"] for s in r["spans"]]) for r in out.collect())
+    number, text = ["555-010-1234"], rows[20][1]
+    assert got == [(0, text, []), (50, "", number), (50, text, number), (50, text, number), (51, "", [])]
+
+
 def test_outliers_are_rejected_and_the_rest_kept(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(3, 8)))
