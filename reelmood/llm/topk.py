Compare each block of vectors with all its queries at once (op8_exact_top_k)

Symptom: The search for the nearest embeddings took 451 CPU seconds per GB, 301 of them in Python.
Evidence: Each query went through the blocks in an order of its own. A slab of 101 blocks was so compared in about 9,000 small steps, and each step sorted all scores of the block, though few of them were among the best.
Fix: Each query meets its most promising block first. Then each block meets all queries that it can still improve, in one step, and only queries with a new score among their best are sorted. The results are the same, ties included.
Effect: at 0.6 GB of input CPU 113 -> 120 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1163 -> 382 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 87 -> 21 s, peak JVM execution memory of a task 212 -> 212 MB; with hot keys, at 0.6 GB of input CPU 121 -> 99 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -1,9 +1,9 @@
 """Exact inner-product search that skips blocks of vectors which can't reach the best results.
 
 Vectors are dealt to slabs. In each, similar vectors lie together in blocks that
-keep the largest and smallest value of every dimension. A query takes the
-blocks in order of the score that they could reach at most, and stops when that
-falls below its k-th best.
+keep the largest and smallest value of every dimension. They bound the score that
+a block could reach. A query meets its most promising block first, then only
+those that could still reach its k-th best.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from reelmood.sources.tables import read_table
 
-#: Rows of a slab, of a block in it, and of a group of queries that one task answers.
-SLAB, BLOCK, GROUP = 16_384, 128, 4_096
+#: Rows of a slab, of a block in it, and of a group of queries that one task answers; queries that meet a block at once.
+SLAB, BLOCK, GROUP, AT_ONCE = 16_384, 128, 4_096, 1_024
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -49,21 +49,26 @@ def search_slab(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, querie
     starts = np.arange(0, len(rows), BLOCK)
     high, low = np.maximum.reduceat(rows, starts), np.minimum.reduceat(rows, starts)
     bound = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
-    turn = np.argsort(-bound, axis=1, kind="stable")
+    first = bound.argmax(1)
     best = np.full((len(queries), k), -np.inf)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
-    for step in range(len(starts)):
-        block = turn[:, step]
-        open_ = np.flatnonzero(bound[np.arange(len(queries)), block] >= best[:, -1])
-        if not len(open_):
-            break
-        for b in np.unique(block[open_]):
-            mine = open_[block[open_] == b]
-            here = slice(starts[b], starts[b] + BLOCK)
-            scores = queries[mine] @ rows[here].T
-            scores[query_ids[mine, None] == ids[None, here]] = -np.inf
+
+    def meet(block: int, asking: np.ndarray) -> None:
+        here = slice(starts[block], starts[block] + BLOCK)
+        for part in np.split(asking, range(AT_ONCE, len(asking), AT_ONCE)):
+            scores = queries[part] @ rows[here].T
+            scores[query_ids[part, None] == ids[None, here]] = -np.inf
+            better = (scores >= best[part, -1:]).any(1)
+            some, scores = part[better], scores[better]
             near = np.broadcast_to(ids[here], scores.shape)
-            best[mine], found[mine] = _keep_best(np.hstack([best[mine], scores]), np.hstack([found[mine], near]), k)
+            best[some], found[some] = _keep_best(np.hstack([best[some], scores]), np.hstack([found[some], near]), k)
+
+    for block in np.unique(first):
+        meet(block, np.flatnonzero(first == block))
+    for block in np.argsort(-bound.max(0), kind="stable"):
+        asking = np.flatnonzero((bound[:, block] >= best[:, -1]) & (first != block))
+        if len(asking):
+            meet(block, asking)
     hit = np.isfinite(best)
     yield np.repeat(query_ids, hit.sum(1)), found[hit], best[hit]
 

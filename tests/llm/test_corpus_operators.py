@@ -214,6 +214,25 @@ def test_top_k_is_exact_with_ties(spark, monkeypatch):
     assert topk.top_k(vectors.limit(0), vectors.limit(0), 5).count() == 0
 
 
+def test_each_block_meets_its_queries_together(monkeypatch):
+    rng = np.random.default_rng(4)
+    group = np.repeat(np.arange(20), 30)
+    rows = np.eye(20)[group] * 50 + rng.integers(0, 3, (600, 20))
+    rows[::50] = 0
+    ids = np.arange(600) // 2  # each id comes twice, with different vectors
+    asked = rng.permutation(600)[:200]
+    monkeypatch.setattr(topk, "BLOCK", 10)
+    calls, keep = [], topk._keep_best
+    monkeypatch.setattr(topk, "_keep_best", lambda *given: calls.append(1) or keep(*given))
+    query_ids, near, scores = next(topk.search_slab(ids, rows, ids[asked], rows[asked], 4))
+    want = []
+    for q in asked:
+        best = sorted((-float(s), int(i)) for s, i in zip(rows @ rows[q], ids, strict=True) if i != ids[q])[:4]
+        want += [(int(ids[q]), i, -s) for s, i in best]
+    assert list(zip(query_ids.tolist(), near.tolist(), scores.tolist(), strict=True)) == want
+    assert len(calls) <= 2 * 60
+
+
 @pytest.mark.parametrize("block", [minhash.BLOCK, 60])
 def test_near_duplicate_groups_match_brute_force(docs, texts, block, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", block)
